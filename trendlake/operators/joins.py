@@ -1,0 +1,24 @@
+"""Joins against small lookup tables, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup (in rows) that is shipped whole to every executor. A category
+# dimension holds one row per category and region, far below this.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def lookup_join(facts: DataFrame, lookup: DataFrame, keys, how: str = "left",
+                max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join ``facts`` to ``lookup`` on ``keys``.
+
+    The lookup is counted first (one small job); it is broadcast when it has at
+    most ``max_broadcast_rows`` rows, so the fact side is never shuffled.
+    Beyond that the join falls back to a shuffled join, where AQE handles
+    skewed keys.
+    """
+    if lookup.count() <= max_broadcast_rows:
+        return facts.join(F.broadcast(lookup), keys, how)
+    return facts.join(lookup, keys, how)
