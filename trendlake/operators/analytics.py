@@ -319,3 +319,160 @@ def heavy_hitter_channels(lines: DataFrame, min_share: float = 0.01) -> DataFram
     joined = lookup_join(per_channel, totals, ["region"], "inner")
     return (joined.where(F.col("approx_lines") >= F.lit(min_share) * F.col("_n"))
             .select("region", "channel_title", "approx_lines"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+def _over_latest(body: str) -> str:
+    from trendlake.operators.cleaning import LATEST_SNAPSHOTS_SQL
+    return f"WITH S AS ({LATEST_SNAPSHOTS_SQL}), SD AS (SELECT * FROM S WHERE trending_date_parsed IS NOT NULL) {body}"
+
+
+def _over_named(body: str) -> str:
+    from trendlake.operators.categories import with_named_inputs
+    return with_named_inputs(body)
+
+
+VIDEO_TRENDING_LIFETIME_SQL = _over_latest("""
+SELECT video_id, region, min(trending_date_parsed) AS first_date, max(trending_date_parsed) AS last_date,
+       count(DISTINCT trending_date_parsed) AS days_trending, max(views) AS peak_views,
+       arg_max(views, trending_date_parsed) - arg_min(views, trending_date_parsed) AS views_gained,
+       arg_max(channel_title, trending_date_parsed) AS last_channel_title
+FROM SD GROUP BY video_id, region
+""")
+
+TRENDING_STREAKS_SQL = _over_latest("""
+, I AS (SELECT video_id, region, trending_date_parsed,
+               trending_date_parsed - CAST(row_number() OVER (PARTITION BY video_id, region
+                                          ORDER BY trending_date_parsed) AS INTEGER) AS island FROM SD),
+R AS (SELECT video_id, region, island, min(trending_date_parsed) AS s, count(*) AS n FROM I
+      GROUP BY video_id, region, island)
+SELECT video_id, region, arg_min(s, (-n, s)) AS streak_start, CAST(max(n) AS INTEGER) AS streak_days,
+       CAST(count(*) AS INTEGER) AS runs
+FROM R GROUP BY video_id, region
+""")
+
+DAY_OVER_DAY_VIEW_GROWTH_SQL = _over_latest("""
+SELECT video_id, region, trending_date_parsed, views,
+       lag(trending_date_parsed) OVER w AS prev_date,
+       CAST(trending_date_parsed - lag(trending_date_parsed) OVER w AS INTEGER) AS gap_days,
+       views - lag(views) OVER w AS views_delta, likes - lag(likes) OVER w AS likes_delta,
+       comment_count - lag(comment_count) OVER w AS comments_delta
+FROM SD WINDOW w AS (PARTITION BY video_id, region ORDER BY trending_date_parsed)
+""")
+
+COUNTER_REGRESSIONS_SQL = _over_latest("""
+, G AS (SELECT video_id, region, trending_date_parsed, lag(trending_date_parsed) OVER w AS prev_date,
+               views - lag(views) OVER w AS dv, likes - lag(likes) OVER w AS dl,
+               comment_count - lag(comment_count) OVER w AS dc
+        FROM SD WINDOW w AS (PARTITION BY video_id, region ORDER BY trending_date_parsed))
+SELECT video_id, region, trending_date_parsed, prev_date,
+       list_filter([CASE WHEN dv < 0 THEN 'views' END, CASE WHEN dl < 0 THEN 'likes' END,
+                    CASE WHEN dc < 0 THEN 'comment_count' END], lambda x: x IS NOT NULL) AS decreased
+FROM G WHERE prev_date IS NOT NULL AND (dv < 0 OR dl < 0 OR dc < 0)
+""")
+
+NEW_ENTRIES_PER_DAY_SQL = _over_latest("""
+, F AS (SELECT *, min(trending_date_parsed) OVER (PARTITION BY video_id, region) AS first FROM SD)
+SELECT region, trending_date_parsed, count(DISTINCT video_id) AS videos,
+       count(DISTINCT video_id) FILTER (WHERE trending_date_parsed = first) AS new_videos,
+       count(DISTINCT video_id) - count(DISTINCT video_id) FILTER (WHERE trending_date_parsed = first)
+         AS returning_videos
+FROM F GROUP BY region, trending_date_parsed
+""")
+
+CROSS_REGION_TRENDING_VIDEOS_SQL = _over_latest("""
+SELECT video_id, trending_date_parsed, list_sort(list(DISTINCT region)) AS regions,
+       CAST(count(DISTINCT region) AS INTEGER) AS region_count, CAST(sum(views) AS BIGINT) AS total_views
+FROM SD GROUP BY video_id, trending_date_parsed HAVING count(DISTINCT region) >= 2
+""")
+
+TOP_VIDEOS_PER_REGION_DAY_SQL = _over_latest("""
+SELECT region, trending_date_parsed, rank, video_id, channel_title, views FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY region, trending_date_parsed
+                                    ORDER BY views DESC NULLS LAST, video_id ASC NULLS LAST) AS INTEGER) AS rank
+  FROM S) WHERE rank <= 5
+""")
+
+DISABLED_FLAGS_SUMMARY_SQL = _over_latest("""
+SELECT region, trending_date_parsed, count(*) AS snapshots,
+       count(*) FILTER (WHERE comments_disabled) AS comments_disabled,
+       count(*) FILTER (WHERE ratings_disabled) AS ratings_disabled,
+       count(*) FILTER (WHERE video_error_or_removed) AS removed
+FROM S GROUP BY region, trending_date_parsed
+""")
+
+CHANNEL_WEEKLY_ROLLUP_SQL = _over_latest("""
+SELECT channel_title, region, CAST(date_trunc('week', trending_date_parsed) AS DATE) AS week_start,
+       count(DISTINCT video_id) AS videos, count(DISTINCT trending_date_parsed) AS trending_days,
+       count(*) AS snapshots, CAST(sum(views) AS BIGINT) AS total_views, max(views) AS peak_views
+FROM SD GROUP BY channel_title, region, week_start
+""")
+
+VIDEO_LATEST_ATTRIBUTES_SQL = _over_latest("""
+, L AS (SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY trending_date_parsed DESC NULLS LAST,
+                                     _processed_at DESC, region ASC) AS _r FROM S),
+A AS (SELECT video_id, list_sort(list(DISTINCT region)) AS regions, count(*) AS snapshots FROM S GROUP BY video_id)
+SELECT L.video_id, title, channel_title, category_id, trending_date_parsed AS last_seen_date, regions, snapshots
+FROM L JOIN A USING (video_id) WHERE _r = 1
+""")
+
+TAG_FREQUENCY_BY_REGION_SQL = _over_latest("""
+, P AS (SELECT region, video_id, _row, lower(trim(regexp_replace(trim(p, ' \t\n\r'), '^"(.*)"$', '\\1', 's'),
+                                                 ' \t\n\r')) AS tag
+        FROM (SELECT *, row_number() OVER () AS _row, unnest(string_split(tags, '|')) AS p FROM S)),
+T AS (SELECT DISTINCT region, video_id, _row, tag FROM P WHERE tag <> '' AND tag <> '[none]')
+SELECT region, tag, count(DISTINCT video_id) AS videos, count(*) AS snapshots FROM T GROUP BY region, tag
+""")
+
+def _channel_category_mix_sql() -> str:
+    from trendlake.operators.gold import sql_rounded_percentage
+    return _over_named(f"""
+, M AS (SELECT channel_title, region, category_name, count(*) AS snapshots, CAST(sum(views) AS BIGINT) AS views
+        FROM N GROUP BY channel_title, region, category_name)
+SELECT *, {sql_rounded_percentage("views", "sum(views) OVER (PARTITION BY channel_title, region)", 2)}
+       AS view_share_pct FROM M
+""")
+
+
+CHANNEL_CATEGORY_MIX_SQL = _channel_category_mix_sql()
+
+VIEWS_ROLLUP_REGION_CATEGORY_SQL = _over_named("""
+SELECT CASE grouping(region, category_name) WHEN 0 THEN 'region_category' WHEN 1 THEN 'region' ELSE 'total' END
+         AS level, region, category_name, count(*) AS snapshots, CAST(sum(views) AS BIGINT) AS total_views
+FROM N GROUP BY ROLLUP (region, category_name)
+""")
+
+CATEGORY_COVERAGE_GAPS_SQL = _over_named("""
+SELECT category_id, region, count(*) AS snapshots, CAST(sum(views) AS BIGINT) AS views,
+       min(trending_date_parsed) AS first_date, max(trending_date_parsed) AS last_date
+FROM S WHERE category_id IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM D WHERE D.category_id = S.category_id AND D.region = S.region AND D.category_name IS NOT NULL)
+GROUP BY category_id, region
+""")
+
+REGION_OVERLAP_DAILY_SQL = _over_latest("""
+, R AS (SELECT DISTINCT trending_date_parsed, region, video_id FROM SD),
+C AS (SELECT trending_date_parsed, region, count(*) AS n FROM R GROUP BY ALL),
+P AS (SELECT a.trending_date_parsed, a.region AS region_a, b.region AS region_b, a.n + b.n AS both_n
+      FROM C a JOIN C b ON a.trending_date_parsed = b.trending_date_parsed AND a.region < b.region),
+X AS (SELECT a.trending_date_parsed, a.region AS region_a, b.region AS region_b, count(*) AS shared
+      FROM R a JOIN R b ON a.trending_date_parsed = b.trending_date_parsed AND a.video_id = b.video_id
+                       AND a.region < b.region GROUP BY ALL)
+SELECT P.trending_date_parsed, P.region_a, P.region_b, coalesce(shared, 0) AS shared,
+       both_n - coalesce(shared, 0) AS union_count,
+       CAST(coalesce(shared, 0) AS DOUBLE) / (both_n - coalesce(shared, 0)) AS jaccard
+FROM P LEFT JOIN X USING (trending_date_parsed, region_a, region_b)
+""")
+
+CHANNEL_RANK_HISTORY_SQL = _over_latest("""
+, DT AS (SELECT DISTINCT region, trending_date_parsed AS d FROM SD),
+CH AS (SELECT region, channel_title, trending_date_parsed, CAST(sum(views) AS BIGINT) AS v FROM SD GROUP BY ALL),
+CUM AS (SELECT DT.region, DT.d, CH.channel_title, CAST(sum(CH.v) AS BIGINT) AS cumulative_views
+        FROM DT JOIN CH ON DT.region = CH.region AND CH.trending_date_parsed <= DT.d
+        GROUP BY DT.region, DT.d, CH.channel_title)
+SELECT region, d AS as_of_date, rank, channel_title, cumulative_views FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY region, d ORDER BY cumulative_views DESC,
+                                    channel_title ASC NULLS LAST) AS INTEGER) AS rank FROM CUM)
+WHERE rank <= 10
+""")

@@ -159,3 +159,51 @@ def one_day_files(docs: DataFrame, date: str) -> DataFrame:
     return day.groupBy("path").agg(
         F.max("modified_at").alias("modified_at"),
         F.max_by(region_key("region"), "modified_at").alias("region")).select("path", "region", "modified_at")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+def sql_whole_number(expr: str) -> str:
+    """The whole-number rule of the parsers, in DuckDB SQL."""
+    t = f"trim({expr}, ' ')"
+    return (f"(CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+(\\.[0-9]+)?') "
+            f"THEN TRY_CAST(regexp_extract({t}, '^[+-]?[0-9]+') AS BIGINT) END)")
+
+
+# D: the regional category dimension.
+CATEGORY_DIMENSION_SQL = f"""
+WITH newest AS (
+  SELECT * FROM (
+    SELECT *, lower(trim(region, ' ')) AS _region,
+           row_number() OVER (PARTITION BY lower(trim(region, ' '))
+                              ORDER BY date DESC, modified_at DESC, path DESC) AS _n
+    FROM category_docs WHERE coalesce(len(items), 0) > 0) WHERE _n = 1),
+items AS (
+  SELECT _region AS region, unnest(range(1, len(items) + 1)) AS _pos, unnest(items) AS item FROM newest),
+named AS (
+  SELECT {sql_whole_number("item.id")} AS category_id, region, _pos, item.snippet.title AS category_name
+  FROM items)
+SELECT category_id, region, category_name FROM (
+  SELECT *, row_number() OVER (PARTITION BY category_id, region
+                               ORDER BY _pos DESC, category_name ASC NULLS LAST) AS _o
+  FROM named WHERE category_id IS NOT NULL) WHERE _o = 1
+"""
+
+# S with the regional category name (or the fallback label) attached.
+NAMED_SNAPSHOTS_SQL = """
+SELECT s.*, coalesce(d.category_name, 'Unknown Category ' || CAST(s.category_id AS VARCHAR)) AS category_name
+FROM S s LEFT JOIN D d ON s.category_id = d.category_id AND s.region = d.region
+"""
+
+
+def with_named_inputs(body: str) -> str:
+    """Prefix a query over S, D and N (named S) with their definitions."""
+    from trendlake.operators.cleaning import LATEST_SNAPSHOTS_SQL
+    return (f"WITH S AS ({LATEST_SNAPSHOTS_SQL}), D AS ({CATEGORY_DIMENSION_SQL}), "
+            f"N AS ({NAMED_SNAPSHOTS_SQL}) {body}")
+
+
+FACTS_WITH_CATEGORY_NAMES_SQL = with_named_inputs("""
+SELECT video_id, region, trending_date_parsed, category_id, category_name, channel_title, views, likes,
+       comment_count, engagement_rate FROM N
+""")

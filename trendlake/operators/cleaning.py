@@ -78,3 +78,21 @@ def latest_snapshots(silver: DataFrame) -> DataFrame:
 def dated(silver_latest: DataFrame) -> DataFrame:
     """Only snapshots with a parsed trending date."""
     return silver_latest.where(F.col("trending_date_parsed").isNotNull())
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# The same results stated in SQL over the tables registered as views; tests compare them.
+
+def _desc_nulls_last(cols) -> str:
+    return ", ".join(f"{c} DESC NULLS LAST" for c in cols)
+
+
+# S: silver_snapshots reduced to the latest version per (video_id, region, trending_date_parsed).
+LATEST_SNAPSHOTS_SQL = f"""
+SELECT * EXCLUDE (_v) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY video_id, region, trending_date_parsed
+    ORDER BY _processed_at DESC NULLS LAST,
+             {_desc_nulls_last([c for c in SILVER_COLUMNS if c != "_processed_at"])}) AS _v
+  FROM silver_snapshots) WHERE _v = 1
+"""

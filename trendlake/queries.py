@@ -15,10 +15,16 @@ from pyspark.sql import functions as F
 
 from trendlake.operators import (analytics, categories, cleaning, conform, gold, ingestion, quality,
                                   raw_reports)
+from trendlake.plans import categories_job, gold_job, io_jobs, statistics_job
+from trendlake.schemas import CATEGORY_SILVER_COLUMNS, SILVER_COLUMNS
+from trendlake.session import new_run_folder
+from trendlake.sinks.writers import register_table, write_partitioned
 from trendlake.sources.tables import read_table
 
 # Run time used by the named queries (just after the data's last day).
 RUN_TS = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
+# Run time of the gold tables that an incremental refresh starts from.
+EARLIER_RUN_TS = dt.datetime(2024, 3, 21, tzinfo=dt.timezone.utc)
 # Time at which the quality gate judges freshness.
 GATE_NOW = dt.datetime(2024, 3, 23, tzinfo=dt.timezone.utc)
 
@@ -181,9 +187,15 @@ def approx_heavy_hitter_channels(spark: SparkSession, data_dir: str) -> DataFram
 
 # ---------------------------------------------------------------- raw-feed reports
 
-def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantined CSV lines with reason codes (no table written)."""
-    return raw_reports.quarantine_bad_rows(read_table(spark, data_dir, "trend_csv_rows"))
+def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split raw CSV lines into a quarantine table (with reasons) and good lines; returns the quarantine."""
+    folder = new_run_folder(spark, "quarantine")
+    lines = raw_reports.quarantine_reasons(read_table(spark, data_dir, "trend_csv_rows"))
+    bad = F.size("reasons") > 0
+    lines.where(bad).select("video_id", "region", "trending_date", "source_file", "landed_at", "reasons") \
+        .write.mode("overwrite").parquet(f"{folder}/quarantine")
+    lines.where(~bad).drop("reasons").write.mode("overwrite").parquet(f"{folder}/accepted")
+    return spark.read.parquet(f"{folder}/quarantine")
 
 
 def counter_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,3 +265,159 @@ def quality_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                   now=GATE_NOW)
     return quality.with_verdict(report).select(
         "check", "table", "column", "passed", "value", "threshold", "quality_passed")
+
+
+def quality_sample_rowcount(spark: SparkSession, data_dir: str, n: int = 10_000) -> DataFrame:
+    """An arbitrary bounded sample of the published silver table; only its size is reported."""
+    read_table(spark, data_dir, "silver_snapshots").createOrReplaceTempView("clean_statistics")
+    return spark.sql(f"SELECT 'clean_statistics' AS table_name, count(*) AS rows_fetched "
+                     f"FROM (SELECT * FROM clean_statistics LIMIT {int(n)})")
+
+
+# ---------------------------------------------------------------- jobs that write tables
+
+def _raw(spark, data_dir):
+    return read_table(spark, data_dir, "trend_csv_rows"), read_table(spark, data_dir, "api_responses")
+
+
+def statistics_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the raw-to-silver job into a fresh silver table and read it back."""
+    folder = new_run_folder(spark, "silver")
+    csv_lines, documents = _raw(spark, data_dir)
+    statistics_job.run_statistics_to_silver(spark, csv_lines, documents, folder, run_ts=RUN_TS)
+    return spark.read.parquet(folder).select(*SILVER_COLUMNS)
+
+
+def row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows read, kept and written by one raw-to-silver run, observed during its write."""
+    folder = new_run_folder(spark, "silver")
+    csv_lines, documents = _raw(spark, data_dir)
+    counts = statistics_job.run_statistics_to_silver(spark, csv_lines, documents, folder, run_ts=RUN_TS,
+                                                     database=None)
+    return statistics_job.accounting_rows(spark, counts)
+
+
+def _silver_copy(spark, data_dir) -> str:
+    """A silver table (partitioned by region) holding the rows of silver_snapshots."""
+    folder = new_run_folder(spark, "silver")
+    write_partitioned(read_table(spark, data_dir, "silver_snapshots").select(*SILVER_COLUMNS), folder,
+                      ["region"], mode="overwrite")
+    return folder
+
+
+def _new_silver_rows(spark, data_dir):
+    """Cleaned rows of both raw feeds, run at RUN_TS."""
+    return silver_from_raw(spark, data_dir, RUN_TS)
+
+
+def silver_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = _silver_copy(spark, data_dir)
+    statistics_job.merge_into_silver(spark, folder, _new_silver_rows(spark, data_dir))
+    return spark.read.parquet(folder).select(*SILVER_COLUMNS)
+
+
+def silver_replay_safe_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every landing day as a silver batch, replay the third, read back the latest rows."""
+    folder = new_run_folder(spark, "silver-batches")
+    lines = read_table(spark, data_dir, "trend_csv_rows")
+    statistics_job.write_batches(lines, folder)
+    days = [r[0] for r in lines.select(F.to_date("landed_at").alias("d")).distinct().orderBy("d").limit(3).collect()]
+    if len(days) >= 3:
+        statistics_job.write_batches(lines.where(F.to_date("landed_at") == F.lit(days[2])), folder)
+    latest = statistics_job.latest_across_batches(spark.read.parquet(folder))
+    return latest.select("video_id", "region", "trending_date_parsed", "views", "likes", "dislikes",
+                         "comment_count", "engagement_rate")
+
+
+def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the category share table, merge new silver rows, refresh only the touched region-days."""
+    silver_path = _silver_copy(spark, data_dir)
+    dim = dimension(spark, data_dir)
+    gold_path = new_run_folder(spark, "gold-category")
+    before = categories.with_category_names(cleaning.latest_snapshots(spark.read.parquet(silver_path)), dim)
+    write_partitioned(gold.category_view_share(before, EARLIER_RUN_TS), gold_path,
+                      ["region", "trending_date_parsed"], mode="overwrite")
+    new_rows = _new_silver_rows(spark, data_dir)
+    statistics_job.merge_into_silver(spark, silver_path, new_rows)
+    merged = categories.with_category_names(cleaning.latest_snapshots(spark.read.parquet(silver_path)), dim)
+    gold_job.refresh_category_share(spark, gold_path, merged, new_rows, RUN_TS)
+    return spark.read.parquet(gold_path).select(*GOLD_CATEGORY_COLUMNS)
+
+
+GOLD_CATEGORY_COLUMNS = ["category_name", "category_id", "region", "trending_date_parsed", "video_count",
+                         "total_views", "total_likes", "total_comments", "avg_engagement_rate",
+                         "unique_channels", "view_share_pct", "_aggregated_at"]
+
+
+def daily_backfill_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the CSV lines into silver one landing day at a time, then rebuild the category shares."""
+    silver_path = _silver_copy(spark, data_dir)
+    progress = new_run_folder(spark, "backfill-progress")
+    statistics_job.backfill_days(spark, read_table(spark, data_dir, "trend_csv_rows"), silver_path, progress)
+    named = categories.with_category_names(cleaning.latest_snapshots(spark.read.parquet(silver_path)),
+                                           dimension(spark, data_dir))
+    return gold.category_view_share(named, RUN_TS)
+
+
+def gated_gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    silver = read_table(spark, data_dir, "silver_snapshots")
+    report, _ = gold_job.gated_publish(
+        spark, lambda: silver, cleaning.latest_snapshots(silver), dimension(spark, data_dir),
+        new_run_folder(spark, "gold"), RUN_TS, {"now": GATE_NOW})
+    return report
+
+
+def gold_totals_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total views per region in each gold table, and whether they agree."""
+    snapshots = latest_silver(spark, data_dir)
+    tables = gold_job.build_gold(snapshots, dimension(spark, data_dir), RUN_TS)
+
+    def per_region(name, alias):
+        return tables[name].groupBy("region").agg(F.sum("total_views").alias(alias))
+
+    joined = (per_region("trending_analytics", "daily_views")
+              .join(per_region("channel_analytics", "channel_views"), "region", "full")
+              .join(per_region("category_analytics", "category_views"), "region", "full"))
+    same = F.col("daily_views").eqNullSafe(F.col("channel_views")) & F.col("daily_views").eqNullSafe(
+        F.col("category_views"))
+    return joined.withColumn("consistent", same)
+
+
+def categories_to_silver(spark: SparkSession, data_dir: str, date: str = "2024-03-15") -> DataFrame:
+    rows, _ = categories_job.category_rows_for_date(read_table(spark, data_dir, "category_docs"), date, RUN_TS)
+    table = categories_job.write_category_partitions(spark, rows, new_run_folder(spark, "categories"))
+    return table.select(*CATEGORY_SILVER_COLUMNS)
+
+
+def partition_replace_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one day's categories without the newest column, then replace region 'us' with a later day."""
+    docs = read_table(spark, data_dir, "category_docs")
+    folder = new_run_folder(spark, "categories")
+    first, _ = categories_job.category_rows_for_date(docs, "2024-03-10", RUN_TS)
+    categories_job.write_category_partitions(spark, first.drop("snippet_localizedTitle"), folder, database=None)
+    second, _ = categories_job.category_rows_for_date(docs, "2024-03-25", RUN_TS)
+    table = categories_job.write_category_partitions(spark, second.where(F.col("region") == "us"), folder,
+                                                     database=None)
+    return table.select(*CATEGORY_SILVER_COLUMNS)
+
+
+def table_registration_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the silver table by name with its partitions and count rows per region through it."""
+    name = register_table(spark, "cleansed", "clean_statistics", _silver_copy(spark, data_dir))
+    return spark.sql(f"SELECT region, count(*) AS rows FROM {name} GROUP BY region")
+
+
+def land_bronze_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_folder(spark, "raw-statistics")
+    io_jobs.land_documents(read_table(spark, data_dir, "api_responses"), root)
+    return io_jobs.landed_listing(spark, root)
+
+
+def json_document_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    return io_jobs.json_roundtrip(spark, read_table(spark, data_dir, "api_responses"),
+                                  new_run_folder(spark, "raw-json"))
+
+
+def csv_roundtrip_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return io_jobs.csv_roundtrip(spark, read_table(spark, data_dir, "trend_csv_rows"),
+                                 new_run_folder(spark, "raw-csv"))

@@ -26,6 +26,7 @@ def build_session(app_name: str = "trendlake", master: str | None = None,
         builder = builder.master(master)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    builder = builder.config("spark.ui.showConsoleProgress", "false")
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", UTC)
     return spark
