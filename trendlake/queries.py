@@ -20,6 +20,7 @@ from trendlake.schemas import CATEGORY_SILVER_COLUMNS, SILVER_COLUMNS
 from trendlake.session import new_run_folder
 from trendlake.sinks.writers import register_table, write_partitioned
 from trendlake.sources.tables import read_table
+from trendlake.streaming import jobs as streaming_jobs
 
 # Run time used by the named queries (just after the data's last day).
 RUN_TS = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
@@ -421,3 +422,49 @@ def json_document_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_roundtrip_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return io_jobs.csv_roundtrip(spark, read_table(spark, data_dir, "trend_csv_rows"),
                                  new_run_folder(spark, "raw-csv"))
+
+
+# ---------------------------------------------------------------- streaming jobs
+
+def _stream(spark, data_dir, table):
+    """A landed table of ``data_dir`` read as a stream of its files."""
+    schema = read_table(spark, data_dir, table).schema
+    return streaming_jobs.file_stream(spark, data_dir, f"{table}.parquet", schema)
+
+
+def silver_incremental_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streaming_jobs.silver_stream(spark, _stream(spark, data_dir, "trend_csv_rows"),
+                                        _stream(spark, data_dir, "api_responses"),
+                                        new_run_folder(spark, "silver-stream"))
+
+
+def streaming_region_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streaming_jobs.region_day_summary_stream(spark, _stream(spark, data_dir, "trend_csv_rows"),
+                                                    new_run_folder(spark, "region-day-stream"))
+
+
+def streaming_arrival_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streaming_jobs.arrival_dedupe_stream(spark, _stream(spark, data_dir, "file_arrivals"),
+                                                new_run_folder(spark, "arrival-dedupe"))
+
+
+def streaming_fetch_failure_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streaming_jobs.fetch_failure_windows_stream(spark, _stream(spark, data_dir, "fetch_log"),
+                                                       new_run_folder(spark, "fetch-failures"))
+
+
+def sliding_landing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streaming_jobs.sliding_landing_stream(spark, _stream(spark, data_dir, "trend_csv_rows"),
+                                                 new_run_folder(spark, "landing-windows"))
+
+
+def streaming_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = streaming_jobs.category_share_stream(spark, _stream(spark, data_dir, "trend_csv_rows"),
+                                               dimension(spark, data_dir), new_run_folder(spark, "share-stream"))
+    return out.select(*GOLD_CATEGORY_COLUMNS)
+
+
+def category_refresh_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streaming_jobs.category_refresh_stream(spark, _stream(spark, data_dir, "file_arrivals"),
+                                                  read_table(spark, data_dir, "category_docs"),
+                                                  new_run_folder(spark, "category-refresh"))
