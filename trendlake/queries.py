@@ -468,3 +468,12 @@ def category_refresh_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame
     return streaming_jobs.category_refresh_stream(spark, _stream(spark, data_dir, "file_arrivals"),
                                                   read_table(spark, data_dir, "category_docs"),
                                                   new_run_folder(spark, "category-refresh"))
+
+
+def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole daily run into a fresh folder; one row per step."""
+    from trendlake.plans.daily_run import run_daily
+    return run_daily(spark, read_table(spark, data_dir, "fetch_log"), read_table(spark, data_dir, "api_responses"),
+                     read_table(spark, data_dir, "trend_csv_rows"), read_table(spark, data_dir, "category_docs"),
+                     read_table(spark, data_dir, "silver_snapshots"), new_run_folder(spark, "daily-run"), RUN_TS,
+                     {"now": RUN_TS})
