@@ -165,3 +165,107 @@ def partition_summary(lines: DataFrame, documents: DataFrame) -> DataFrame:
         F.sum(F.coalesce(F.array_size("items"), F.lit(0))).cast("bigint").alias("rows"))
     return (csv_parts.select(F.lit("csv").alias("feed"), "*")
             .unionByName(api_parts.select(F.lit("api").alias("feed"), "*")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+def sql_trend_date(e: str) -> str:
+    """The snapshot-date rule in DuckDB SQL."""
+    return (f"(CASE WHEN regexp_full_match({e}, '[0-9]{{2}}\\.[0-9]{{2}}\\.[0-9]{{2}}') "
+            f"THEN CAST(try_strptime('20' || {e}, '%Y.%d.%m') AS DATE) "
+            f"WHEN regexp_full_match({e}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([T ].*)?', 's') "
+            f"THEN CAST(try_strptime(substr({e}, 1, 10), '%Y-%m-%d') AS DATE) END)")
+
+
+def sql_flag(e: str) -> str:
+    t = f"lower(trim({e}, ' '))"
+    return (f"(CASE WHEN {t} IN ('true', 't', 'yes', 'y', '1') THEN true "
+            f"WHEN {t} IN ('false', 'f', 'no', 'n', '0') THEN false END)")
+
+
+def _conformed_csv_sql() -> str:
+    from trendlake.operators.categories import sql_whole_number as w
+    return f"""
+SELECT video_id, trending_date, title, channel_title, {w("category_id")} AS category_id, publish_time, tags,
+       {w("views")} AS views, {w("likes")} AS likes, {w("dislikes")} AS dislikes,
+       {w("comment_count")} AS comment_count, thumbnail_link,
+       {sql_flag("comments_disabled")} AS comments_disabled, {sql_flag("ratings_disabled")} AS ratings_disabled,
+       {sql_flag("video_error_or_removed")} AS video_error_or_removed, description,
+       lower(trim(region, ' ')) AS region, {sql_trend_date("trending_date")} AS trending_date_parsed,
+       landed_at AS recency_ts
+FROM trend_csv_rows
+"""
+
+
+CONFORM_CSV_RECORDS_SQL = _conformed_csv_sql()
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH C AS ({CONFORM_CSV_RECORDS_SQL})
+SELECT region, CAST(CAST(timezone('UTC', recency_ts) AS DATE) - trending_date_parsed AS INTEGER) AS lateness_days,
+       count(*) AS rows, count(DISTINCT video_id) AS videos
+FROM C WHERE trending_date_parsed IS NOT NULL GROUP BY ALL
+"""
+
+
+def _counter_cast_failures_sql() -> str:
+    from trendlake.operators.categories import sql_whole_number as w
+    parts = []
+    for c in WHOLE_NUMBER_COLUMNS:
+        empty = f"({c} IS NOT NULL AND trim({c}, ' ') = '')"
+        parts.append(f"""
+SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_values,
+       count(*) FILTER (WHERE {empty}) AS empty_values,
+       count(*) FILTER (WHERE {c} IS NOT NULL AND NOT {empty} AND {w(c)} IS NULL) AS unparseable,
+       count(*) FILTER (WHERE {w(c)} IS NOT NULL AND contains(trim({c}, ' '), '.')) AS fractional,
+       count(*) FILTER (WHERE {w(c)} < 0) AS negative,
+       count(*) FILTER (WHERE {w(c)} IS NOT NULL) AS parsed
+FROM trend_csv_rows""")
+    return " UNION ALL ".join(parts)
+
+
+COUNTER_CAST_FAILURES_SQL = _counter_cast_failures_sql()
+
+
+def _quarantine_sql() -> str:
+    from trendlake.operators.categories import sql_whole_number as w
+    bad_counter = " OR ".join(
+        f"(trim({c}, ' ') IS NOT NULL AND trim({c}, ' ') <> '' AND {w(c)} IS NULL)" for c in WHOLE_NUMBER_COLUMNS)
+    regions = ", ".join(f"'{r}'" for r in ALL_REGIONS)
+    return f"""
+WITH R AS (
+  SELECT video_id, region, trending_date, source_file, landed_at,
+         list_sort(list_filter([
+           CASE WHEN video_id IS NULL OR video_id = '' THEN 'null_key' END,
+           CASE WHEN coalesce(lower(trim(region, ' ')) IN ({regions}), false) THEN NULL ELSE 'bad_region' END,
+           CASE WHEN {sql_trend_date("trending_date")} IS NULL THEN 'bad_date' END,
+           CASE WHEN {bad_counter} THEN 'bad_counter' END,
+           CASE WHEN {w("views")} < 0 THEN 'negative_views' END,
+           CASE WHEN {w("views")} > {MAX_VIEWS} THEN 'views_over_max' END], lambda x: x IS NOT NULL)) AS reasons
+  FROM trend_csv_rows)
+SELECT * FROM R WHERE len(reasons) > 0
+"""
+
+
+QUARANTINE_BAD_ROWS_SQL = _quarantine_sql()
+
+DOCUMENT_VALIDATION_REPORT_SQL = """
+SELECT path, _pipeline_metadata.item_count AS declared_items, CAST(len(items) AS BIGINT) AS actual_items,
+       CAST(coalesce(len(list_filter(list_transform(items, lambda x: x.id), lambda i: i IS NOT NULL))
+                     - len(list_distinct(list_transform(items, lambda x: x.id))), 0) AS BIGINT) AS repeated_ids,
+       CAST(coalesce(len(list_filter(items, lambda x: x.statistics IS NULL)), 0) AS BIGINT) AS missing_statistics,
+       CASE WHEN coalesce(len(items), 0) = 0 THEN 'no_items'
+            WHEN _pipeline_metadata.item_count IS DISTINCT FROM len(items) THEN 'count_mismatch'
+            ELSE 'ok' END AS status
+FROM api_responses
+"""
+
+PARTITION_DISCOVERY_SUMMARY_SQL = """
+SELECT 'csv' AS feed, regexp_extract('/' || source_file, '/region=([^/]*)', 1) AS region,
+       regexp_extract('/' || source_file, '/date=([^/]*)', 1) AS date,
+       regexp_extract('/' || source_file, '/hour=([^/]*)', 1) AS hour,
+       count(DISTINCT source_file) AS files, count(*) AS rows
+FROM trend_csv_rows GROUP BY ALL
+UNION ALL
+SELECT 'api', region, date, hour, count(*), CAST(sum(coalesce(len(items), 0)) AS BIGINT)
+FROM api_responses GROUP BY ALL
+"""
