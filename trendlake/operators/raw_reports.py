@@ -269,3 +269,46 @@ UNION ALL
 SELECT 'api', region, date, hour, count(*), CAST(sum(coalesce(len(items), 0)) AS BIGINT)
 FROM api_responses GROUP BY ALL
 """
+
+
+def _conformed_api_sql() -> str:
+    from trendlake.operators.categories import sql_whole_number as w
+    return f"""
+SELECT item.id AS video_id, strftime(CAST(date AS DATE), '%y.%d.%m') AS trending_date,
+       item.snippet.title AS title, item.snippet.channelTitle AS channel_title,
+       {w("item.snippet.categoryId")} AS category_id, item.snippet.publishedAt AS publish_time,
+       array_to_string(item.snippet.tags, '|') AS tags,
+       {w("item.statistics.viewCount")} AS views, {w("item.statistics.likeCount")} AS likes,
+       {w("item.statistics.dislikeCount")} AS dislikes, {w("item.statistics.commentCount")} AS comment_count,
+       item.snippet.thumbnails."default".url AS thumbnail_link, false AS comments_disabled,
+       false AS ratings_disabled, false AS video_error_or_removed, item.snippet.description AS description,
+       lower(trim(region, ' ')) AS region, CAST(date AS DATE) AS trending_date_parsed,
+       TRY_CAST(_pipeline_metadata.ingestion_timestamp AS TIMESTAMPTZ) AS recency_ts
+FROM (SELECT region, date, _pipeline_metadata, unnest(items) AS item FROM api_responses)
+"""
+
+
+CONFORM_API_RECORDS_SQL = _conformed_api_sql()
+
+
+def statistics_to_silver_sql(run_ts, regions=("us", "gb", "ca", "in"),
+                             job_name: str = "bronze_to_silver_statistics") -> str:
+    """The raw-to-silver rows: both feeds conformed, cleaned and deduplicated."""
+    from trendlake.operators.gold import sql_rounded_percentage, sql_timestamp
+    from trendlake.schemas import SILVER_COLUMNS
+    region_list = ", ".join(f"'{r}'" for r in regions)
+    tie = ", ".join(f"{c} DESC NULLS LAST" for c in SILVER_COLUMNS if c not in ("_processed_at", "_job_name"))
+    engaged = "(likes + dislikes + comment_count)"
+    return f"""
+WITH U AS ({CONFORM_CSV_RECORDS_SQL} UNION ALL {CONFORM_API_RECORDS_SQL}),
+K AS (SELECT * REPLACE (coalesce(views, 0) AS views, coalesce(likes, 0) AS likes,
+                        coalesce(dislikes, 0) AS dislikes, coalesce(comment_count, 0) AS comment_count)
+      FROM U WHERE region IN ({region_list}) AND video_id IS NOT NULL),
+R AS (SELECT *, CASE WHEN views > 0 THEN {sql_rounded_percentage("likes", "views", 4)} ELSE 0.0 END AS like_ratio,
+             CASE WHEN views > 0 THEN {sql_rounded_percentage(engaged, "views", 4)} ELSE 0.0 END AS engagement_rate
+      FROM K)
+SELECT {", ".join(SILVER_COLUMNS[:-2])}, {sql_timestamp(run_ts)} AS _processed_at, '{job_name}' AS _job_name
+FROM (SELECT *, row_number() OVER (PARTITION BY video_id, region, trending_date_parsed
+                                   ORDER BY recency_ts DESC NULLS LAST, {tie}) AS _v FROM R)
+WHERE _v = 1
+"""
