@@ -207,3 +207,23 @@ FACTS_WITH_CATEGORY_NAMES_SQL = with_named_inputs("""
 SELECT video_id, region, trending_date_parsed, category_id, category_name, channel_title, views, likes,
        comment_count, engagement_rate FROM N
 """)
+
+
+CATEGORY_FILE_LOAD_REPORT_SQL = """
+WITH R AS (
+  SELECT path, modified_at,
+         CASE WHEN regexp_matches('/' || path, '/region=') THEN lower(trim(regexp_extract('/' || path, '/region=([^/]*)', 1), ' '))
+              ELSE 'unknown' END AS region,
+         CASE WHEN items IS NULL OR len(items) = 0 THEN 'error' ELSE 'ok' END AS status,
+         CASE WHEN items IS NULL THEN 'unreadable' WHEN len(items) = 0 THEN 'no items' END AS error,
+         CAST(CASE WHEN coalesce(len(items), 0) = 0 THEN 0
+                   ELSE len(list_distinct(list_transform(items, lambda x: x.id)))
+                        + len(list_filter(items, lambda x: x.id IS NULL)) END AS BIGINT) AS rows
+  FROM category_docs)
+SELECT *, (SELECT count(*) FROM R WHERE status = 'ok') = 0 AS all_failed FROM R
+"""
+
+ONE_DAY_CATEGORY_FILES_SQL = """
+SELECT path, arg_max(lower(trim(region, ' ')), modified_at) AS region, max(modified_at) AS modified_at
+FROM category_docs WHERE date = '2024-03-15' GROUP BY path
+"""
