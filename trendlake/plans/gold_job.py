@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trendlake.operators import gold
 from trendlake.operators.categories import with_category_names
+from trendlake.operators.cleaning import latest_snapshots
 from trendlake.operators.quality import run_quality_suite
 from trendlake.sinks.writers import register_table, write_partitioned
 
@@ -73,16 +74,18 @@ def touched_days(new_rows: DataFrame) -> DataFrame:
     return new_rows.select(*DAY).distinct()
 
 
-def refresh_category_share(spark: SparkSession, gold_path: str, merged_named: DataFrame,
+def refresh_category_share(spark: SparkSession, gold_path: str, silver: DataFrame, dimension: DataFrame,
                            new_rows: DataFrame, run_ts) -> None:
     """Recompute the category share table only for region-days touched by new rows.
 
-    The table is partitioned by region and day; recomputed days replace
-    their partitions (dynamic overwrite) and every other day keeps its rows
-    and original run time. Region-days are selected with a semi join, which
-    Catalyst turns into a partition filter on the silver scan where possible.
+    ``silver`` is the merged silver table (any number of versions per key).
+    Because the snapshot key contains region and day, the touched region-days
+    are selected before deduplication, so only their rows are shuffled. The
+    table is partitioned by region and day; recomputed days replace their
+    partitions (dynamic overwrite), and every other day keeps its rows and
+    original run time.
     """
     days = touched_days(new_rows)
-    affected = merged_named.join(days, [merged_named[c].eqNullSafe(days[c]) for c in DAY], "left_semi")
-    fresh = gold.category_view_share(affected, run_ts)
-    write_partitioned(fresh, gold_path, DAY, replace_partitions=True)
+    affected = silver.join(days, [silver[c].eqNullSafe(days[c]) for c in DAY], "left_semi")
+    named = with_category_names(latest_snapshots(affected), dimension)
+    write_partitioned(gold.category_view_share(named, run_ts), gold_path, DAY, replace_partitions=True)

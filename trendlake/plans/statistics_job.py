@@ -13,7 +13,7 @@ from trendlake.operators.cleaning import (DEFAULT_JOB_NAME, DEFAULT_REGIONS, cle
                                           latest_per_key)
 from trendlake.operators.conform import conform_all
 from trendlake.operators.quality import warning_profile
-from trendlake.schemas import SILVER_COLUMNS, SNAPSHOT_KEY
+from trendlake.schemas import SILVER_COLUMNS, SILVER_PARTITIONS, SILVER_SCHEMA, SNAPSHOT_KEY
 from trendlake.session import new_run_folder
 from trendlake.sinks.writers import register_table, write_partitioned
 
@@ -70,7 +70,7 @@ def run_statistics_to_silver(spark: SparkSession, csv_lines: DataFrame | None, d
     if conformed.where(in_scope & F.col("video_id").isNotNull()).isEmpty():
         log.info("statistics_to_silver: empty input, nothing written")
         return {"read": 0, "region_kept": 0, "key_kept": 0, "deduplicated": 0, "written": 0, "path": None}
-    write_partitioned(observed, silver_path, ["region"], mode="append")
+    write_partitioned(observed, silver_path, SILVER_PARTITIONS, mode="append")
     counts = dict(read_obs.get)
     out = dict(written_obs.get)
     counts["deduplicated"] = out["written"]
@@ -103,25 +103,36 @@ def merge_latest(existing: DataFrame, new_rows: DataFrame) -> DataFrame:
     return latest_per_key(both, SNAPSHOT_KEY, "_processed_at")
 
 
-def merge_into_silver(spark: SparkSession, silver_path: str, new_rows: DataFrame) -> list:
+def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
+    """The silver table at ``silver_path`` with its declared column types
+    (partition values never change type), in table column order."""
+    return spark.read.schema(SILVER_SCHEMA).parquet(silver_path).select(*SILVER_COLUMNS)
+
+
+def write_silver(df: DataFrame, silver_path: str, mode: str = "append", replace_partitions: bool = False) -> None:
+    """Write silver rows partitioned by region and trending day."""
+    write_partitioned(df.select(*SILVER_COLUMNS), silver_path, SILVER_PARTITIONS, mode=mode,
+                      replace_partitions=replace_partitions)
+
+
+def merge_into_silver(spark: SparkSession, silver_path: str, new_rows: DataFrame) -> None:
     """Upsert ``new_rows`` into the silver table at ``silver_path``.
 
-    Only region partitions that receive rows are read and rewritten: the
-    merged partitions are first written to a staging table in the shared
-    checkpoint folder (which also cuts the lineage back to the table being
-    replaced), then swapped in with a dynamic partition overwrite, so each
-    partition is replaced as a whole. Returns the regions rewritten.
+    Silver is partitioned by region and trending day, and the snapshot key
+    contains both, so only the (region, day) partitions that receive rows
+    are read and rewritten; every other partition stays as it is. The merged
+    partitions are first written to a staging table in the shared checkpoint
+    folder, which also cuts the lineage back to the table being replaced.
+    They are then swapped in with a dynamic partition overwrite, so each
+    partition is replaced as a whole.
     """
-    regions = sorted(r["region"] for r in new_rows.select("region").distinct().collect())
-    if not regions:
-        return []
-    existing = spark.read.parquet(silver_path).where(F.col("region").isin(regions))
+    touched = new_rows.select(*SILVER_PARTITIONS).distinct()
+    silver = read_silver(spark, silver_path)
+    existing = silver.join(touched, [silver[c].eqNullSafe(touched[c]) for c in SILVER_PARTITIONS], "left_semi")
     merged = merge_latest(existing, new_rows)
     staging = new_run_folder(spark, "silver-merge")
-    write_partitioned(merged, staging, ["region"], mode="overwrite")
-    write_partitioned(spark.read.parquet(staging).select(*SILVER_COLUMNS), silver_path, ["region"],
-                      replace_partitions=True)
-    return regions
+    write_silver(merged, staging, mode="overwrite")
+    write_silver(read_silver(spark, staging), silver_path, replace_partitions=True)
 
 
 def end_of_day(day_col) -> F.Column:
@@ -148,23 +159,47 @@ def write_batches(csv_lines: DataFrame, silver_path: str, regions=DEFAULT_REGION
                       replace_partitions=True)
 
 
-def backfill_days(spark: SparkSession, csv_lines: DataFrame, silver_path: str, progress_path: str,
-                  regions=DEFAULT_REGIONS, job_name: str = DEFAULT_JOB_NAME) -> list:
+def stage_daily_batches(csv_lines: DataFrame, path: str, regions=DEFAULT_REGIONS,
+                        job_name: str = DEFAULT_JOB_NAME) -> None:
+    """Clean and deduplicate every landing day's lines in one pass.
+
+    Each day is cleaned on its own, with the end of that day as run time,
+    and written under ``_batch=<day>``, so later steps read one day's
+    partition instead of rescanning the raw lines.
+    """
+    conformed = conform_all(csv_lines, None).withColumn(BATCH, F.to_date("recency_ts"))
+    rows = clean_snapshots(conformed, regions, None, job_name).withColumn(
+        "_processed_at", end_of_day(F.col(BATCH))).withColumnRenamed("recency_ts", RECENCY)
+    tie = [c for c in SILVER_COLUMNS if c not in ("_processed_at", "_job_name")]
+    latest = latest_per_key(rows, SNAPSHOT_KEY + [BATCH], RECENCY, tie)
+    write_partitioned(latest.select(*SILVER_COLUMNS, BATCH), path, [BATCH], mode="overwrite")
+
+
+def backfill_days(spark: SparkSession, csv_lines: DataFrame, silver_path: str, state_path: str,
+                  regions=DEFAULT_REGIONS, job_name: str = DEFAULT_JOB_NAME, after_day=None) -> list:
     """Merge raw lines into silver one landing day at a time, in date order.
 
-    After each day the finished day is recorded in ``progress_path`` (a small
-    table); a restarted backfill resumes after the last finished day. Returns
-    the days processed in this call.
+    All days are cleaned in one pass into ``state_path/batches``; each
+    iteration then merges one day's partition. ``after_day(day, new_rows,
+    run_ts)``, when given, runs after each day's merge (for example to
+    refresh gold for the days it touched). Only then is the day recorded as
+    finished in ``state_path/done``, so a restarted backfill (same
+    ``state_path``) resumes at the first unfinished day. Returns the days
+    processed in this call.
     """
-    days = [r[0] for r in csv_lines.select(F.to_date("landed_at").alias("d")).distinct()
-            .orderBy("d").collect()]
+    batches, progress_path = f"{state_path}/batches", f"{state_path}/done"
     done = _finished_days(spark, progress_path)
+    if done is None:
+        stage_daily_batches(csv_lines, batches, regions, job_name)
+    staged = spark.read.parquet(batches)
+    days = [r[0] for r in staged.select(BATCH).distinct().orderBy(BATCH).collect()]
     todo = [d for d in days if done is None or d > done]
     for day in todo:
-        lines = csv_lines.where(F.to_date("landed_at") == F.lit(day))
+        rows = staged.where(F.col(BATCH) == F.lit(day)).select(*SILVER_COLUMNS)
         run_ts = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
-        rows = silver_rows_with_recency(conform_all(lines, None), regions, run_ts, job_name).select(*SILVER_COLUMNS)
         merge_into_silver(spark, silver_path, rows)
+        if after_day is not None:
+            after_day(day, rows, run_ts)
         spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(progress_path)
     return todo
 

@@ -286,7 +286,7 @@ def statistics_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "silver")
     csv_lines, documents = _raw(spark, data_dir)
     statistics_job.run_statistics_to_silver(spark, csv_lines, documents, folder, run_ts=RUN_TS)
-    return spark.read.parquet(folder).select(*SILVER_COLUMNS)
+    return statistics_job.read_silver(spark, folder)
 
 
 def row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,8 +301,7 @@ def row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 def _silver_copy(spark, data_dir) -> str:
     """A silver table (partitioned by region) holding the rows of silver_snapshots."""
     folder = new_run_folder(spark, "silver")
-    write_partitioned(read_table(spark, data_dir, "silver_snapshots").select(*SILVER_COLUMNS), folder,
-                      ["region"], mode="overwrite")
+    statistics_job.write_silver(read_table(spark, data_dir, "silver_snapshots"), folder, mode="overwrite")
     return folder
 
 
@@ -314,7 +313,7 @@ def _new_silver_rows(spark, data_dir):
 def silver_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = _silver_copy(spark, data_dir)
     statistics_job.merge_into_silver(spark, folder, _new_silver_rows(spark, data_dir))
-    return spark.read.parquet(folder).select(*SILVER_COLUMNS)
+    return statistics_job.read_silver(spark, folder)
 
 
 def silver_replay_safe_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,13 +334,12 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     silver_path = _silver_copy(spark, data_dir)
     dim = dimension(spark, data_dir)
     gold_path = new_run_folder(spark, "gold-category")
-    before = categories.with_category_names(cleaning.latest_snapshots(spark.read.parquet(silver_path)), dim)
+    before = categories.with_category_names(cleaning.latest_snapshots(statistics_job.read_silver(spark, silver_path)), dim)
     write_partitioned(gold.category_view_share(before, EARLIER_RUN_TS), gold_path,
                       ["region", "trending_date_parsed"], mode="overwrite")
     new_rows = _new_silver_rows(spark, data_dir)
     statistics_job.merge_into_silver(spark, silver_path, new_rows)
-    merged = categories.with_category_names(cleaning.latest_snapshots(spark.read.parquet(silver_path)), dim)
-    gold_job.refresh_category_share(spark, gold_path, merged, new_rows, RUN_TS)
+    gold_job.refresh_category_share(spark, gold_path, statistics_job.read_silver(spark, silver_path), dim, new_rows, RUN_TS)
     return spark.read.parquet(gold_path).select(*GOLD_CATEGORY_COLUMNS)
 
 
@@ -351,13 +349,29 @@ GOLD_CATEGORY_COLUMNS = ["category_name", "category_id", "region", "trending_dat
 
 
 def daily_backfill_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the CSV lines into silver one landing day at a time, then rebuild the category shares."""
+    """Merge the CSV lines into silver one landing day at a time; after each day
+    the category share table is refreshed for the region-days that day touched.
+
+    Refreshing only touched region-days gives the same table as a full rebuild
+    after every day, at the cost of the touched partitions only.
+    """
     silver_path = _silver_copy(spark, data_dir)
     progress = new_run_folder(spark, "backfill-progress")
-    statistics_job.backfill_days(spark, read_table(spark, data_dir, "trend_csv_rows"), silver_path, progress)
-    named = categories.with_category_names(cleaning.latest_snapshots(spark.read.parquet(silver_path)),
-                                           dimension(spark, data_dir))
-    return gold.category_view_share(named, RUN_TS)
+    gold_path = new_run_folder(spark, "backfill-gold")
+    dim = dimension(spark, data_dir).cache()
+
+    def named_silver_now():
+        return categories.with_category_names(cleaning.latest_snapshots(statistics_job.read_silver(spark, silver_path)), dim)
+
+    write_partitioned(gold.category_view_share(named_silver_now(), EARLIER_RUN_TS), gold_path,
+                      ["region", "trending_date_parsed"], mode="overwrite")
+
+    def refresh(day, new_rows, run_ts):
+        gold_job.refresh_category_share(spark, gold_path, statistics_job.read_silver(spark, silver_path), dim, new_rows, run_ts)
+
+    statistics_job.backfill_days(spark, read_table(spark, data_dir, "trend_csv_rows"), silver_path, progress,
+                                 after_day=refresh)
+    return spark.read.parquet(gold_path).select(*GOLD_CATEGORY_COLUMNS)
 
 
 def gated_gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,16 @@ CONFORMED_COLUMNS = CANONICAL_COLUMNS + ["trending_date_parsed", "recency_ts"]
 SILVER_COLUMNS = CANONICAL_COLUMNS + [
     "trending_date_parsed", "like_ratio", "engagement_rate", "_processed_at", "_job_name"]
 
+SILVER_SCHEMA = T.StructType(CANONICAL.fields + [
+    T.StructField("trending_date_parsed", T.DateType()),
+    T.StructField("like_ratio", T.DoubleType()),
+    T.StructField("engagement_rate", T.DoubleType()),
+    T.StructField("_processed_at", T.TimestampType()),
+    T.StructField("_job_name", T.StringType()),
+])
+# Silver is stored by region, then trending day, so a merge rewrites only the days it touches.
+SILVER_PARTITIONS = ["region", "trending_date_parsed"]
+
 # All-text schema for reading raw statistics CSV files.
 CSV_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in CSV_COLUMNS])
 
