@@ -476,3 +476,35 @@ SELECT region, d AS as_of_date, rank, channel_title, cumulative_views FROM (
                                     channel_title ASC NULLS LAST) AS INTEGER) AS rank FROM CUM)
 WHERE rank <= 10
 """)
+
+ENGAGEMENT_OUTLIERS_SQL = _over_latest("""
+, X AS (SELECT *, CAST(round(engagement_rate * 10000) AS HUGEINT) AS x FROM SD),
+G AS (SELECT *, count(x) OVER d AS n, sum(x) OVER d AS s1, sum(x * x) OVER d AS s2 FROM X
+      WINDOW d AS (PARTITION BY region, trending_date_parsed)),
+M AS (SELECT *, CAST(s1 AS DOUBLE) / n / 10000.0 AS group_mean,
+             sqrt(CAST(n * s2 - s1 * s1 AS DOUBLE)) / n / 10000.0 AS group_std FROM G)
+SELECT video_id, region, trending_date_parsed, engagement_rate, group_mean, group_std FROM M
+WHERE group_std > 0 AND engagement_rate > group_mean + 3 * group_std
+""")
+
+PUBLISH_TO_TREND_LATENCY_SQL = _over_latest("""
+, P AS (SELECT *, TRY_CAST(publish_time AS TIMESTAMPTZ) AS published FROM SD),
+F AS (SELECT video_id, region, arg_min(published, trending_date_parsed) AS published_at,
+             min(trending_date_parsed) AS first_trending_date
+      FROM P WHERE published IS NOT NULL GROUP BY video_id, region)
+SELECT video_id, region, published_at, first_trending_date,
+       CAST(first_trending_date - CAST(timezone('UTC', published_at) AS DATE) AS INTEGER) AS latency_days
+FROM F
+""")
+
+
+def category_share_momentum_sql(run_ts) -> str:
+    from trendlake.operators.gold import category_view_share_sql
+    return f"""
+WITH V AS ({category_view_share_sql(run_ts)})
+SELECT category_name, category_id, region, trending_date_parsed, view_share_pct,
+       lag(trending_date_parsed) OVER w AS prev_date, lag(view_share_pct) OVER w AS prev_share,
+       view_share_pct - lag(view_share_pct) OVER w AS share_change
+FROM V WHERE trending_date_parsed IS NOT NULL
+WINDOW w AS (PARTITION BY category_name, category_id, region ORDER BY trending_date_parsed)
+"""

@@ -227,3 +227,50 @@ ONE_DAY_CATEGORY_FILES_SQL = """
 SELECT path, arg_max(lower(trim(region, ' ')), modified_at) AS region, max(modified_at) AS modified_at
 FROM category_docs WHERE date = '2024-03-15' GROUP BY path
 """
+
+
+TABLE_REGISTRATION_CATALOG_SQL = "SELECT region, count(*) AS rows FROM silver_snapshots GROUP BY region"
+
+
+def categories_to_silver_sql(date: str, run_ts) -> str:
+    """Silver category rows of one date: latest version per path, newest valid file per region,
+    last occurrence of each id (null ids kept)."""
+    from trendlake.operators.gold import sql_timestamp
+    region = ("CASE WHEN regexp_matches('/' || path, '/region=') THEN "
+              "lower(trim(regexp_extract('/' || path, '/region=([^/]*)', 1), ' ')) ELSE 'unknown' END")
+    return f"""
+WITH V AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY path ORDER BY modified_at DESC) AS _v
+                          FROM category_docs WHERE date = '{date}') WHERE _v = 1 AND coalesce(len(items), 0) > 0),
+N AS (SELECT * FROM (SELECT *, {region} AS _r,
+                            row_number() OVER (PARTITION BY {region} ORDER BY date DESC, modified_at DESC, path DESC) AS _n
+                     FROM V) WHERE _n = 1),
+I AS (SELECT path, unnest(range(1, len(items) + 1)) AS pos, unnest(items) AS item FROM N),
+L AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY path, coalesce(item.id, '#' || pos) ORDER BY pos DESC) AS _o
+                     FROM I) WHERE _o = 1)
+SELECT item.kind AS kind, item.etag AS etag, item.id AS id, item.snippet.channelId AS snippet_channelId,
+       item.snippet.title AS snippet_title, item.snippet.assignable AS snippet_assignable,
+       item.snippet.localizedTitle AS snippet_localizedTitle, {sql_timestamp(run_ts)} AS _ingestion_timestamp,
+       path AS _source_file, {region} AS region
+FROM L
+"""
+
+
+CATEGORY_NAME_HISTORY_SQL = f"""
+WITH V AS (SELECT * FROM (SELECT *, lower(trim(region, ' ')) AS _r,
+                                 row_number() OVER (PARTITION BY lower(trim(region, ' ')), date
+                                                    ORDER BY modified_at DESC, path DESC) AS _n
+                          FROM category_docs WHERE coalesce(len(items), 0) > 0) WHERE _n = 1),
+D AS (SELECT *, dense_rank() OVER (PARTITION BY _r ORDER BY date) AS doc_no FROM V),
+I AS (SELECT _r AS region, date, doc_no, unnest(range(1, len(items) + 1)) AS pos, unnest(items) AS item FROM D),
+K AS (SELECT region, date, doc_no, pos, {sql_whole_number("item.id")} AS category_id, item.snippet.title AS name FROM I),
+L AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY region, date, category_id ORDER BY pos DESC) AS _o
+                     FROM K WHERE category_id IS NOT NULL) WHERE _o = 1),
+S AS (SELECT *, CASE WHEN lag(doc_no) OVER w IS NULL OR lag(doc_no) OVER w <> doc_no - 1
+                          OR lag(name) OVER w IS DISTINCT FROM name THEN 1 ELSE 0 END AS new_run
+      FROM L WINDOW w AS (PARTITION BY region, category_id ORDER BY doc_no)),
+R AS (SELECT *, sum(new_run) OVER (PARTITION BY region, category_id ORDER BY doc_no
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM S)
+SELECT region, category_id, any_value(name) AS category_name, CAST(min(date) AS DATE) AS valid_from,
+       CAST(max(date) AS DATE) AS valid_to, CAST(count(*) AS INTEGER) AS days
+FROM R GROUP BY region, category_id, run
+"""

@@ -292,15 +292,16 @@ CONFORM_API_RECORDS_SQL = _conformed_api_sql()
 
 
 def statistics_to_silver_sql(run_ts, regions=("us", "gb", "ca", "in"),
-                             job_name: str = "bronze_to_silver_statistics") -> str:
-    """The raw-to-silver rows: both feeds conformed, cleaned and deduplicated."""
+                             job_name: str = "bronze_to_silver_statistics", include_api: bool = True) -> str:
+    """The raw-to-silver rows: both feeds (or only the CSV lines) conformed,
+    cleaned and deduplicated."""
     from trendlake.operators.gold import sql_rounded_percentage, sql_timestamp
     from trendlake.schemas import SILVER_COLUMNS
     region_list = ", ".join(f"'{r}'" for r in regions)
     tie = ", ".join(f"{c} DESC NULLS LAST" for c in SILVER_COLUMNS if c not in ("_processed_at", "_job_name"))
     engaged = "(likes + dislikes + comment_count)"
     return f"""
-WITH U AS ({CONFORM_CSV_RECORDS_SQL} UNION ALL {CONFORM_API_RECORDS_SQL}),
+WITH U AS ({CONFORM_CSV_RECORDS_SQL} {"UNION ALL " + CONFORM_API_RECORDS_SQL if include_api else ""}),
 K AS (SELECT * REPLACE (coalesce(views, 0) AS views, coalesce(likes, 0) AS likes,
                         coalesce(dislikes, 0) AS dislikes, coalesce(comment_count, 0) AS comment_count)
       FROM U WHERE region IN ({region_list}) AND video_id IS NOT NULL),
@@ -312,3 +313,115 @@ FROM (SELECT *, row_number() OVER (PARTITION BY video_id, region, trending_date_
                                    ORDER BY recency_ts DESC NULLS LAST, {tie}) AS _v FROM R)
 WHERE _v = 1
 """
+
+
+CSV_ROUNDTRIP_SCAN_SQL = f"SELECT {', '.join(CSV_COLUMNS)}, region FROM trend_csv_rows"
+
+JSON_DOCUMENT_ROUNDTRIP_SQL = """
+SELECT path, region, date, hour, kind, etag, CAST(len(items) AS BIGINT) AS item_count,
+       items[1].id AS first_item_id, _pipeline_metadata.ingestion_id AS ingestion_id
+FROM api_responses
+"""
+
+LAND_BRONZE_DOCUMENTS_SQL = """
+WITH E AS (SELECT lower(trim(_pipeline_metadata.region, ' ')) AS region, _pipeline_metadata.ingestion_id AS ingestion_id,
+                  strptime(_pipeline_metadata.ingestion_id, '%Y%m%d_%H%M%S') AS t, _pipeline_metadata.source AS source,
+                  CAST(len(items) AS BIGINT) AS item_count
+           FROM api_responses)
+SELECT 'region=' || region || '/date=' || strftime(t, '%Y-%m-%d') || '/hour=' || strftime(t, '%H') || '/'
+         || ingestion_id || '.json' AS landed_path,
+       region, strftime(t, '%Y-%m-%d') AS date, strftime(t, '%H') AS hour, ingestion_id, source, item_count
+FROM E
+"""
+
+
+def silver_replay_safe_append_sql(run_ts) -> str:
+    return f"""
+SELECT video_id, region, trending_date_parsed, views, likes, dislikes, comment_count, engagement_rate
+FROM ({statistics_to_silver_sql(run_ts, include_api=False)})
+"""
+
+
+def silver_merge_upsert_sql(run_ts) -> str:
+    from trendlake.schemas import SILVER_COLUMNS
+    cols = ", ".join(SILVER_COLUMNS)
+    tie = ", ".join(f"{c} DESC NULLS LAST" for c in SILVER_COLUMNS if c != "_processed_at")
+    return f"""
+WITH U AS (SELECT {cols} FROM silver_snapshots UNION ALL SELECT {cols} FROM ({statistics_to_silver_sql(run_ts)}))
+SELECT {cols} FROM (
+  SELECT *, row_number() OVER (PARTITION BY video_id, region, trending_date_parsed
+                               ORDER BY _processed_at DESC NULLS LAST, {tie}) AS _v FROM U)
+WHERE _v = 1
+"""
+
+
+def row_accounting_sql(regions=("us", "gb", "ca", "in")) -> str:
+    region_list = ", ".join(f"'{r}'" for r in regions)
+    return f"""
+WITH U AS ({CONFORM_CSV_RECORDS_SQL} UNION ALL {CONFORM_API_RECORDS_SQL}),
+N AS (SELECT count(*) AS read,
+             count(*) FILTER (WHERE region IN ({region_list})) AS region_kept,
+             count(*) FILTER (WHERE region IN ({region_list}) AND video_id IS NOT NULL) AS key_kept,
+             count(DISTINCT {{'v': video_id, 'r': region, 'd': trending_date_parsed}})
+               FILTER (WHERE region IN ({region_list}) AND video_id IS NOT NULL) AS deduplicated
+      FROM U)
+SELECT 'read' AS stage, read AS rows, CAST(0 AS BIGINT) AS removed FROM N
+UNION ALL SELECT 'region_kept', region_kept, read - region_kept FROM N
+UNION ALL SELECT 'key_kept', key_kept, region_kept - key_kept FROM N
+UNION ALL SELECT 'deduplicated', deduplicated, key_kept - deduplicated FROM N
+UNION ALL SELECT 'written', deduplicated, 0 FROM N
+"""
+
+
+STREAMING_REGION_DAY_SUMMARY_SQL = f"""
+WITH C AS ({CONFORM_CSV_RECORDS_SQL})
+SELECT region, trending_date_parsed, count(*) AS lines, count(DISTINCT video_id) AS videos, max(views) AS max_views
+FROM C WHERE trending_date_parsed IS NOT NULL AND video_id IS NOT NULL
+  AND timezone('UTC', recency_ts) <= CAST(trending_date_parsed AS TIMESTAMP) + INTERVAL 72 HOUR
+GROUP BY region, trending_date_parsed
+"""
+
+SLIDING_LANDING_COUNTS_SQL = """
+WITH W AS (SELECT date_trunc('hour', timezone('UTC', landed_at)) - k * INTERVAL 1 HOUR AS window_start,
+                  lower(trim(region, ' ')) AS region, video_id
+           FROM trend_csv_rows, range(6) AS t(k))
+SELECT window_start, region, count(*) AS lines, count(DISTINCT video_id) AS videos FROM W GROUP BY ALL
+"""
+
+STREAMING_FETCH_FAILURE_WINDOWS_SQL = """
+WITH L AS (SELECT DISTINCT * FROM fetch_log)
+SELECT date_trunc('hour', timezone('UTC', fetched_at)) AS window_start, region, count(*) AS attempts,
+       count(*) FILTER (WHERE NOT ok) AS failures,
+       list_sort(list(DISTINCT feed) FILTER (WHERE NOT ok)) AS feeds_failed
+FROM L GROUP BY ALL HAVING count(*) FILTER (WHERE NOT ok) > 0
+"""
+
+DUPLICATE_SNAPSHOT_REPORT_SQL = f"""
+WITH K AS (SELECT *, lower(trim(region, ' ')) AS _region, {sql_trend_date("trending_date")} AS _date
+           FROM trend_csv_rows WHERE video_id IS NOT NULL)
+SELECT video_id, _region AS region, _date AS trending_date_parsed, count(*) AS rows,
+       count(DISTINCT ({', '.join(c for c in CSV_COLUMNS if c != "video_id")}, region)) AS versions,
+       count(*) - count(DISTINCT ({', '.join(c for c in CSV_COLUMNS if c != "video_id")}, region, source_file,
+                                  landed_at)) AS exact_repeats,
+       min(landed_at) AS first_landed, max(landed_at) AS last_landed
+FROM K GROUP BY video_id, _region, _date HAVING count(*) > 1
+"""
+
+
+def _feed_overlap_sql() -> str:
+    from trendlake.schemas import CONFORMED_COLUMNS
+    tie = ", ".join(f"{c} DESC NULLS LAST" for c in CONFORMED_COLUMNS if c != "recency_ts")
+
+    def latest(src):
+        return f"""SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY video_id, region, trending_date_parsed
+                   ORDER BY recency_ts DESC NULLS LAST, {tie}) AS _v FROM ({src}) WHERE video_id IS NOT NULL) WHERE _v = 1"""
+    return f"""
+WITH C AS ({latest(CONFORM_CSV_RECORDS_SQL)}), A AS ({latest(CONFORM_API_RECORDS_SQL)})
+SELECT C.video_id, C.region, C.trending_date_parsed, C.views AS csv_views, A.views AS api_views,
+       A.views - C.views AS views_diff
+FROM C JOIN A ON C.video_id IS NOT DISTINCT FROM A.video_id AND C.region IS NOT DISTINCT FROM A.region
+             AND C.trending_date_parsed IS NOT DISTINCT FROM A.trending_date_parsed
+"""
+
+
+FEED_OVERLAP_RECONCILE_SQL = _feed_overlap_sql()
