@@ -274,3 +274,13 @@ SELECT region, category_id, any_value(name) AS category_name, CAST(min(date) AS
        CAST(max(date) AS DATE) AS valid_to, CAST(count(*) AS INTEGER) AS days
 FROM R GROUP BY region, category_id, run
 """
+
+
+def partition_replace_evolution_sql(run_ts) -> str:
+    first = categories_to_silver_sql("2024-03-10", run_ts)
+    second = categories_to_silver_sql("2024-03-25", run_ts)
+    return f"""
+SELECT * REPLACE (CAST(NULL AS VARCHAR) AS snippet_localizedTitle) FROM ({first}) WHERE region <> 'us'
+UNION ALL
+SELECT * FROM ({second}) WHERE region = 'us'
+"""

@@ -425,3 +425,11 @@ FROM C JOIN A ON C.video_id IS NOT DISTINCT FROM A.video_id AND C.region IS NOT
 
 
 FEED_OVERLAP_RECONCILE_SQL = _feed_overlap_sql()
+
+CHANNEL_TITLE_VARIANTS_SQL = """
+WITH T AS (SELECT channel_title, count(*) AS n FROM trend_csv_rows WHERE channel_title IS NOT NULL GROUP BY ALL)
+SELECT lower(regexp_replace(regexp_replace(channel_title, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g'))
+         AS normalised_title,
+       list_sort(list(channel_title)) AS variants, CAST(sum(n) AS BIGINT) AS rows
+FROM T GROUP BY 1 HAVING count(*) >= 2
+"""
