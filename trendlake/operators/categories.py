@@ -196,10 +196,11 @@ FROM S s LEFT JOIN D d ON s.category_id = d.category_id AND s.region = d.region
 """
 
 
-def with_named_inputs(body: str) -> str:
-    """Prefix a query over S, D and N (named S) with their definitions."""
-    from trendlake.operators.cleaning import LATEST_SNAPSHOTS_SQL
-    return (f"WITH S AS ({LATEST_SNAPSHOTS_SQL}), D AS ({CATEGORY_DIMENSION_SQL}), "
+def with_named_inputs(body: str, source: str = "silver_snapshots") -> str:
+    """Prefix a query over S, D and N (named S) with their definitions; ``source``
+    is the silver rows (a table name or a parenthesised query)."""
+    from trendlake.operators.cleaning import latest_snapshots_sql
+    return (f"WITH S AS ({latest_snapshots_sql(source)}), D AS ({CATEGORY_DIMENSION_SQL}), "
             f"N AS ({NAMED_SNAPSHOTS_SQL}) {body}")
 
 

@@ -87,12 +87,16 @@ def _desc_nulls_last(cols) -> str:
     return ", ".join(f"{c} DESC NULLS LAST" for c in cols)
 
 
-# S: silver_snapshots reduced to the latest version per (video_id, region, trending_date_parsed).
-LATEST_SNAPSHOTS_SQL = f"""
+def latest_snapshots_sql(source: str = "silver_snapshots") -> str:
+    """S: a silver source reduced to the latest version per (video_id, region, trending_date_parsed)."""
+    return f"""
 SELECT * EXCLUDE (_v) FROM (
   SELECT *, row_number() OVER (
     PARTITION BY video_id, region, trending_date_parsed
     ORDER BY _processed_at DESC NULLS LAST,
              {_desc_nulls_last([c for c in SILVER_COLUMNS if c != "_processed_at"])}) AS _v
-  FROM silver_snapshots) WHERE _v = 1
+  FROM {source}) WHERE _v = 1
 """
+
+
+LATEST_SNAPSHOTS_SQL = latest_snapshots_sql()

@@ -433,3 +433,26 @@ SELECT lower(regexp_replace(regexp_replace(channel_title, '^\\s+|\\s+$', '', 'g'
        list_sort(list(channel_title)) AS variants, CAST(sum(n) AS BIGINT) AS rows
 FROM T GROUP BY 1 HAVING count(*) >= 2
 """
+
+
+def daily_batches_sql(regions=("us", "gb", "ca", "in"), job_name: str = "bronze_to_silver_statistics") -> str:
+    """CSV lines cleaned per landing day: deduplicated within the day, run time the end of that day."""
+    from trendlake.operators.gold import sql_rounded_percentage
+    from trendlake.schemas import SILVER_COLUMNS
+    region_list = ", ".join(f"'{r}'" for r in regions)
+    tie = ", ".join(f"{c} DESC NULLS LAST" for c in SILVER_COLUMNS if c not in ("_processed_at", "_job_name"))
+    engaged = "(likes + dislikes + comment_count)"
+    return f"""
+WITH K AS (SELECT * REPLACE (coalesce(views, 0) AS views, coalesce(likes, 0) AS likes,
+                             coalesce(dislikes, 0) AS dislikes, coalesce(comment_count, 0) AS comment_count),
+                  CAST(timezone('UTC', recency_ts) AS DATE) AS _day
+           FROM ({CONFORM_CSV_RECORDS_SQL}) WHERE region IN ({region_list}) AND video_id IS NOT NULL),
+R AS (SELECT *, CASE WHEN views > 0 THEN {sql_rounded_percentage("likes", "views", 4)} ELSE 0.0 END AS like_ratio,
+             CASE WHEN views > 0 THEN {sql_rounded_percentage(engaged, "views", 4)} ELSE 0.0 END AS engagement_rate
+      FROM K)
+SELECT {", ".join(SILVER_COLUMNS[:-2])},
+       timezone('UTC', CAST(_day + INTERVAL 1 DAY AS TIMESTAMP)) AS _processed_at, '{job_name}' AS _job_name
+FROM (SELECT *, row_number() OVER (PARTITION BY video_id, region, trending_date_parsed, _day
+                                   ORDER BY recency_ts DESC NULLS LAST, {tie}) AS _v FROM R)
+WHERE _v = 1
+"""
