@@ -3,7 +3,6 @@
 import datetime as dt
 from collections import Counter, defaultdict
 
-from pyspark.sql import functions as F
 
 from trendlake.operators import analytics, categories, cleaning, conform, gold, ingestion, quality
 from trendlake.schemas import CSV_COLUMNS
