@@ -329,25 +329,36 @@ def silver_replay_safe_append(spark: SparkSession, data_dir: str) -> DataFrame:
                          "comment_count", "engagement_rate")
 
 
+GOLD_CATEGORY_COLUMNS = ["category_name", "category_id", "region", "trending_date_parsed", "video_count",
+                         "total_views", "total_likes", "total_comments", "avg_engagement_rate",
+                         "unique_channels", "view_share_pct", "_aggregated_at"]
+
+
+def _build_share_table(spark, silver_path, dim, gold_path, run_ts) -> None:
+    """The category share table over the whole silver table, by region and day."""
+    named = categories.with_category_names(cleaning.latest_snapshots(statistics_job.read_silver(spark, silver_path)),
+                                           dim)
+    write_partitioned(gold.category_view_share(named, run_ts), gold_path, ["region", "trending_date_parsed"],
+                      mode="overwrite")
+
+
+def _refresh_share_table(spark, silver_path, dim, gold_path, new_rows, run_ts) -> None:
+    gold_job.refresh_category_share(spark, gold_path, statistics_job.read_silver(spark, silver_path), dim,
+                                    new_rows, run_ts)
+
+
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the category share table, merge new silver rows, refresh only the touched region-days."""
     silver_path = _silver_copy(spark, data_dir)
-    dim = dimension(spark, data_dir)
+    dim = dimension(spark, data_dir).cache()
     gold_path = new_run_folder(spark, "gold-category")
-    before = categories.with_category_names(cleaning.latest_snapshots(statistics_job.read_silver(spark, silver_path)), dim)
-    write_partitioned(gold.category_view_share(before, EARLIER_RUN_TS), gold_path,
-                      ["region", "trending_date_parsed"], mode="overwrite")
+    _build_share_table(spark, silver_path, dim, gold_path, EARLIER_RUN_TS)
     new_rows = _new_silver_rows(spark, data_dir)
     statistics_job.merge_into_silver(spark, silver_path, new_rows)
-    gold_job.refresh_category_share(spark, gold_path, statistics_job.read_silver(spark, silver_path), dim, new_rows, RUN_TS)
+    _refresh_share_table(spark, silver_path, dim, gold_path, new_rows, RUN_TS)
     return spark.read.parquet(gold_path).select(*GOLD_CATEGORY_COLUMNS)
 
 
-GOLD_CATEGORY_COLUMNS = ["category_name", "category_id", "region", "trending_date_parsed", "video_count",
-                         "total_views", "total_likes", "total_comments", "avg_engagement_rate",
-                         "unique_channels", "view_share_pct", "_aggregated_at"]
-
-
 def daily_backfill_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the CSV lines into silver one landing day at a time; after each day
     the category share table is refreshed for the region-days that day touched.
@@ -356,20 +367,15 @@ def daily_backfill_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     after every day, at the cost of the touched partitions only.
     """
     silver_path = _silver_copy(spark, data_dir)
-    progress = new_run_folder(spark, "backfill-progress")
+    state = new_run_folder(spark, "backfill-state")
     gold_path = new_run_folder(spark, "backfill-gold")
     dim = dimension(spark, data_dir).cache()
-
-    def named_silver_now():
-        return categories.with_category_names(cleaning.latest_snapshots(statistics_job.read_silver(spark, silver_path)), dim)
-
-    write_partitioned(gold.category_view_share(named_silver_now(), EARLIER_RUN_TS), gold_path,
-                      ["region", "trending_date_parsed"], mode="overwrite")
+    _build_share_table(spark, silver_path, dim, gold_path, EARLIER_RUN_TS)
 
     def refresh(day, new_rows, run_ts):
-        gold_job.refresh_category_share(spark, gold_path, statistics_job.read_silver(spark, silver_path), dim, new_rows, run_ts)
+        _refresh_share_table(spark, silver_path, dim, gold_path, new_rows, run_ts)
 
-    statistics_job.backfill_days(spark, read_table(spark, data_dir, "trend_csv_rows"), silver_path, progress,
+    statistics_job.backfill_days(spark, read_table(spark, data_dir, "trend_csv_rows"), silver_path, state,
                                  after_day=refresh)
     return spark.read.parquet(gold_path).select(*GOLD_CATEGORY_COLUMNS)
 
