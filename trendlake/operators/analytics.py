@@ -195,25 +195,26 @@ def channel_category_mix(named: DataFrame) -> DataFrame:
 def channel_rank_history(dated: DataFrame, k: int = 10) -> DataFrame:
     """Daily top-k channels per region by views accumulated up to each day.
 
-    Each channel gets one row per region date from its first appearance on
-    (a per-region list of dates, joined as a small lookup), and a running sum
-    over its own daily totals fills in the cumulative views. The top k per
-    region-day are taken with a partial top-k before the shuffle.
+    Views are summed per channel and day, then a running sum per (region,
+    channel) gives the cumulative total on each day the channel was active,
+    valid until its next active day. Each such row expands into the region's
+    dates it covers (the per-region date lists are a small lookup), after the
+    shuffle, so the channel-by-date rows are never shuffled. The top k per
+    region-day are taken with a partial top-k before the final exchange.
     """
     daily = dated.groupBy("region", "channel_title", DATE).agg(F.sum("views").alias("_v"))
-    region_dates = dated.groupBy("region").agg(F.array_sort(F.collect_set(DATE)).alias("_dates"))
-    first = daily.groupBy("region", "channel_title").agg(F.min(DATE).alias("_first"))
-    grid = (lookup_join(first, region_dates, ["region"], "inner")
-            .select("region", "channel_title",
-                    F.explode(F.filter("_dates", lambda d: d >= F.col("_first"))).alias(DATE))
-            .withColumns({"_v": F.lit(0).cast("bigint"), "_grid": F.lit(1)}))
-    stacked = daily.withColumn("_grid", F.lit(0)).unionByName(grid)
-    running = Window.partitionBy("region", "channel_title").orderBy(DATE, "_grid").rowsBetween(
-        Window.unboundedPreceding, 0)
-    cumulative = stacked.withColumn("cumulative_views", F.sum("_v").over(running)).where("_grid = 1")
+    w = Window.partitionBy("region", "channel_title").orderBy(DATE)
+    spans = daily.select(
+        "region", "channel_title", F.col(DATE).alias("_from"), F.lead(DATE).over(w).alias("_until"),
+        F.sum("_v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cumulative_views"))
+    region_dates = daily.groupBy("region").agg(F.array_sort(F.collect_set(DATE)).alias("_dates"))
+    covered = lookup_join(spans, region_dates, ["region"], "inner").select(
+        "region", "channel_title", "cumulative_views",
+        F.explode(F.filter("_dates", lambda d: (d >= F.col("_from"))
+                           & (F.col("_until").isNull() | (d < F.col("_until"))))).alias(DATE))
     rank_w = Window.partitionBy("region", DATE).orderBy(
         F.col("cumulative_views").desc(), F.col("channel_title").asc_nulls_last())
-    return (cumulative.withColumn("rank", F.row_number().over(rank_w)).where(F.col("rank") <= k)
+    return (covered.withColumn("rank", F.row_number().over(rank_w)).where(F.col("rank") <= k)
             .select("region", F.col(DATE).alias("as_of_date"), "rank", "channel_title", "cumulative_views"))
 
 
