@@ -130,3 +130,30 @@ def test_heavy_hitters_cover_every_one_percent_channel(spark, sf001):
             assert abs(got[(region, channel)] - n) <= 0.001 * totals[region]
         if share < 0.009:
             assert (region, channel) not in got
+
+
+def test_silver_stream_over_many_batches_and_a_restart(spark, sf001):
+    from trendlake.schemas import SILVER_COLUMNS
+    from trendlake.session import new_run_folder
+    from trendlake.streaming import jobs as streaming_jobs
+    lines = read_table(spark, sf001, "trend_csv_rows")
+    days = [r[0] for r in lines.select(F.to_date("landed_at").alias("d")).distinct().orderBy("d").collect()]
+    source, root = new_run_folder(spark, "test-landing"), new_run_folder(spark, "test-stream")
+
+    def land(selected_days):
+        for day in selected_days:   # one landed file per day, as the raw zone would receive them
+            lines.where(F.to_date("landed_at") == F.lit(day)).coalesce(1).write.mode("append").parquet(source)
+
+    def run():
+        stream = streaming_jobs.file_stream(spark, source, "*.parquet", lines.schema, max_files_per_trigger=3)
+        return streaming_jobs.silver_stream(spark, stream, None, root)
+
+    land(days[:5])
+    run()
+    land(days[5:])
+    streamed = run()
+    batches = spark.read.parquet(f"{root}/table").select("_batch").distinct().count()
+    assert batches >= 3
+    expected = cleaning.statistics_silver_rows(conform.conform_csv(lines))
+    cols = [c for c in SILVER_COLUMNS if c != "_processed_at"]
+    assert bag(streamed, cols) == bag(expected, cols)
