@@ -57,38 +57,46 @@ def named_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- conform and clean
 
 def conform_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw CSV lines typed into canonical snapshot columns; nothing is dropped."""
     return conform.conform_csv(read_table(spark, data_dir, "trend_csv_rows"))
 
 
 def conform_api_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One canonical snapshot row per video listed in each fetched document."""
     return conform.conform_api(read_table(spark, data_dir, "api_responses"))
 
 
 def latest_snapshot_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver reduced to the latest version of each (video, region, day)."""
     return latest_silver(spark, data_dir)
 
 
 # ---------------------------------------------------------------- categories and gold
 
 def category_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-region category names from each region's newest valid document."""
     return dimension(spark, data_dir)
 
 
 def facts_with_category_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every latest snapshot with its regional category name (or the fallback label)."""
     return named_silver(spark, data_dir).select(
         "video_id", "region", "trending_date_parsed", "category_id", "category_name",
         "channel_title", "views", "likes", "comment_count", "engagement_rate")
 
 
 def trending_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily regional summary gold table."""
     return gold.trending_daily_summary(latest_silver(spark, data_dir), RUN_TS)
 
 
 def channel_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channel ranking gold table: totals per channel and region, ranked by views."""
     return gold.channel_rankings(named_silver(spark, data_dir), RUN_TS)
 
 
 def category_view_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category share gold table: each category's share of its region-day's views."""
     return gold.category_view_share(named_silver(spark, data_dir), RUN_TS)
 
 
@@ -99,90 +107,112 @@ def _dated(spark, data_dir):
 
 
 def video_trending_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last trending day, days trending, peak and gained views per video and region."""
     return analytics.video_trending_lifetime(_dated(spark, data_dir))
 
 
 def trending_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest run of consecutive trending days per video and region."""
     return analytics.trending_streaks(_dated(spark, data_dir))
 
 
 def day_over_day_view_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change in views, likes and comments since each video's previous trending day."""
     return analytics.day_over_day_growth(_dated(spark, data_dir))
 
 
 def counter_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots whose counters went down since the previous trending day."""
     return analytics.counter_regressions(analytics.day_over_day_growth(_dated(spark, data_dir)))
 
 
 def new_entries_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New versus returning videos per region and day."""
     return analytics.new_entries_per_day(_dated(spark, data_dir))
 
 
 def cross_region_trending_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Videos trending in two or more regions on the same day."""
     return analytics.cross_region_videos(_dated(spark, data_dir))
 
 
 def top_videos_per_region_day(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The k most viewed videos of each region and day."""
     return analytics.top_videos(latest_silver(spark, data_dir), k)
 
 
 def tag_frequency_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Videos and snapshots per normalised tag and region."""
     return analytics.tag_frequency(latest_silver(spark, data_dir))
 
 
 def publish_to_trend_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from publication to the first trending day per video and region."""
     return analytics.publish_latency(_dated(spark, data_dir))
 
 
 def engagement_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots more than three standard deviations above their region-day's mean engagement."""
     return analytics.engagement_outliers(_dated(spark, data_dir))
 
 
 def channel_weekly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly (ISO week) trending totals per channel and region."""
     return analytics.channel_weekly_rollup(_dated(spark, data_dir))
 
 
 def video_latest_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current record per video from its latest snapshot."""
     return analytics.video_latest_attributes(latest_silver(spark, data_dir))
 
 
 def channel_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each channel's views in a region split across categories."""
     return analytics.channel_category_mix(named_silver(spark, data_dir))
 
 
 def channel_rank_history(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Daily top-k channels per region by views accumulated up to each day."""
     return analytics.channel_rank_history(_dated(spark, data_dir), k)
 
 
 def region_overlap_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared videos and Jaccard similarity of each region pair's daily trending lists."""
     return analytics.region_overlap(_dated(spark, data_dir))
 
 
 def disabled_flags_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots with comments or ratings disabled or the video removed, per region and day."""
     return analytics.disabled_flags(latest_silver(spark, data_dir))
 
 
 def views_rollup_region_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views and rows by region and category, with region subtotals and a total."""
     return analytics.views_rollup(named_silver(spark, data_dir))
 
 
 def category_share_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-over-day change of each category's share of regional views."""
     return analytics.category_share_momentum(category_view_share(spark, data_dir))
 
 
 def category_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category ids used by snapshots that the region's dimension does not name."""
     return analytics.category_coverage_gaps(latest_silver(spark, data_dir), dimension(spark, data_dir))
 
 
 def approx_unique_channels_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct channels and videos per region and day (HyperLogLog++)."""
     return analytics.approx_unique_daily(latest_silver(spark, data_dir))
 
 
 def approx_view_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 of views per region."""
     return analytics.approx_view_quantiles(latest_silver(spark, data_dir))
 
 
 def approx_heavy_hitter_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channels with at least 1% of a region's raw lines."""
     return analytics.heavy_hitter_channels(read_table(spark, data_dir, "trend_csv_rows"))
 
 
@@ -200,31 +230,38 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counter_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each numeric text column of the raw lines parses."""
     return raw_reports.counter_cast_profile(read_table(spark, data_dir, "trend_csv_rows"))
 
 
 def duplicate_snapshot_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot keys landed more than once, split into exact repeats and differing versions."""
     return raw_reports.duplicate_snapshots(read_table(spark, data_dir, "trend_csv_rows"))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines per region and days between trending date and landing."""
     return raw_reports.late_arrivals(read_table(spark, data_dir, "trend_csv_rows"))
 
 
 def document_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fetched document: declared versus actual items, repeated ids, missing statistics."""
     return raw_reports.document_validation(read_table(spark, data_dir, "api_responses"))
 
 
 def channel_title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel names written in several ways that differ only in case or white space."""
     return raw_reports.channel_title_variants(read_table(spark, data_dir, "trend_csv_rows"))
 
 
 def feed_overlap_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """View counts of the CSV and API feeds for keys both report."""
     return raw_reports.feed_overlap(read_table(spark, data_dir, "trend_csv_rows"),
                                     read_table(spark, data_dir, "api_responses"))
 
 
 def partition_discovery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files and rows per raw partition of both statistics feeds."""
     return raw_reports.partition_summary(read_table(spark, data_dir, "trend_csv_rows"),
                                          read_table(spark, data_dir, "api_responses"))
 
@@ -232,36 +269,44 @@ def partition_discovery_summary(spark: SparkSession, data_dir: str) -> DataFrame
 # ---------------------------------------------------------------- ingestion and categories
 
 def ingestion_run_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ingestion run: regions fetched, regions with both feeds ok, and failures."""
     return ingestion.run_outcomes(read_table(spark, data_dir, "fetch_log"))
 
 
 def fetch_success_rate_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily fetch success rate per region and feed."""
     return ingestion.fetch_success_rates(read_table(spark, data_dir, "fetch_log"))
 
 
 def arrival_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (bucket, key) pairs named by file-arrival notifications, URL-decoded."""
     return ingestion.arrival_manifest(read_table(spark, data_dir, "file_arrivals"))
 
 
 def category_file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category file version: rows it yields, or why it failed."""
     return categories.file_load_report(read_table(spark, data_dir, "category_docs"))
 
 
 def category_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity intervals of each category name per region."""
     return categories.category_name_history(read_table(spark, data_dir, "category_docs"))
 
 
 def one_day_category_files(spark: SparkSession, data_dir: str, date: str = "2024-03-15") -> DataFrame:
+    """The category files of one date, newest version per path; fails when there are none."""
     return categories.one_day_files(read_table(spark, data_dir, "category_docs"), date)
 
 
 # ---------------------------------------------------------------- quality
 
 def warning_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Critical null counts and negative views of the cleaned silver rows (warnings only)."""
     return quality.warning_profile(silver_from_raw(spark, data_dir))
 
 
 def quality_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quality check of the silver table with the overall verdict."""
     report = quality.table_checks(read_table(spark, data_dir, "silver_snapshots"), "clean_statistics",
                                   now=GATE_NOW)
     return quality.with_verdict(report).select(
@@ -311,6 +356,7 @@ def _new_silver_rows(spark, data_dir):
 
 
 def silver_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge newly cleaned rows into a copy of silver; the latest version of each key wins."""
     folder = _silver_copy(spark, data_dir)
     statistics_job.merge_into_silver(spark, folder, _new_silver_rows(spark, data_dir))
     return statistics_job.read_silver(spark, folder)
@@ -381,6 +427,7 @@ def daily_backfill_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gated_gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the three gold tables only when the quality gate passes."""
     silver = read_table(spark, data_dir, "silver_snapshots")
     report, _ = gold_job.gated_publish(
         spark, lambda: silver, cleaning.latest_snapshots(silver), dimension(spark, data_dir),
@@ -405,6 +452,7 @@ def gold_totals_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def categories_to_silver(spark: SparkSession, data_dir: str, date: str = "2024-03-15") -> DataFrame:
+    """Load one date's category files into the silver category table, replacing their regions."""
     rows, _ = categories_job.category_rows_for_date(read_table(spark, data_dir, "category_docs"), date, RUN_TS)
     table = categories_job.write_category_partitions(spark, rows, new_run_folder(spark, "categories"))
     return table.select(*CATEGORY_SILVER_COLUMNS)
@@ -429,17 +477,20 @@ def table_registration_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_bronze_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every fetched document as one JSON file in the raw zone and list what landed."""
     root = new_run_folder(spark, "raw-statistics")
     io_jobs.land_documents(read_table(spark, data_dir, "api_responses"), root)
     return io_jobs.landed_listing(spark, root)
 
 
 def json_document_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each document as a multi-line JSON file at its path and scan them back."""
     return io_jobs.json_roundtrip(spark, read_table(spark, data_dir, "api_responses"),
                                   new_run_folder(spark, "raw-json"))
 
 
 def csv_roundtrip_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the raw lines as headed CSV files in region folders and scan them back as text."""
     return io_jobs.csv_roundtrip(spark, read_table(spark, data_dir, "trend_csv_rows"),
                                  new_run_folder(spark, "raw-csv"))
 
@@ -453,38 +504,45 @@ def _stream(spark, data_dir, table):
 
 
 def silver_incremental_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw-to-silver as a checkpointed file stream over both feeds."""
     return streaming_jobs.silver_stream(spark, _stream(spark, data_dir, "trend_csv_rows"),
                                         _stream(spark, data_dir, "api_responses"),
                                         new_run_folder(spark, "silver-stream"))
 
 
 def streaming_region_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and trending day, on-time lines, videos and peak views from the line stream."""
     return streaming_jobs.region_day_summary_stream(spark, _stream(spark, data_dir, "trend_csv_rows"),
                                                     new_run_folder(spark, "region-day-stream"))
 
 
 def streaming_arrival_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The notification stream with redeliveries (within 24 hours of a kept one) dropped."""
     return streaming_jobs.arrival_dedupe_stream(spark, _stream(spark, data_dir, "file_arrivals"),
                                                 new_run_folder(spark, "arrival-dedupe"))
 
 
 def streaming_fetch_failure_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly per-region fetch failures from the fetch-log stream."""
     return streaming_jobs.fetch_failure_windows_stream(spark, _stream(spark, data_dir, "fetch_log"),
                                                        new_run_folder(spark, "fetch-failures"))
 
 
 def sliding_landing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and videos landed per region in six-hour windows sliding by one hour."""
     return streaming_jobs.sliding_landing_stream(spark, _stream(spark, data_dir, "trend_csv_rows"),
                                                  new_run_folder(spark, "landing-windows"))
 
 
 def streaming_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category view shares kept current as raw lines stream in."""
     out = streaming_jobs.category_share_stream(spark, _stream(spark, data_dir, "trend_csv_rows"),
                                                dimension(spark, data_dir), new_run_folder(spark, "share-stream"))
     return out.select(*GOLD_CATEGORY_COLUMNS)
 
 
 def category_refresh_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver category table kept current from file-arrival notifications."""
     return streaming_jobs.category_refresh_stream(spark, _stream(spark, data_dir, "file_arrivals"),
                                                   read_table(spark, data_dir, "category_docs"),
                                                   new_run_folder(spark, "category-refresh"))
