@@ -157,3 +157,29 @@ def test_silver_stream_over_many_batches_and_a_restart(spark, sf001):
     expected = cleaning.statistics_silver_rows(conform.conform_csv(lines))
     cols = [c for c in SILVER_COLUMNS if c != "_processed_at"]
     assert bag(streamed, cols) == bag(expected, cols)
+
+
+def test_category_share_stream_over_many_batches_and_a_restart(spark, sf001):
+    from trendlake.session import new_run_folder
+    from trendlake.streaming import jobs as streaming_jobs
+    lines = read_table(spark, sf001, "trend_csv_rows")
+    days = [r[0] for r in lines.select(F.to_date("landed_at").alias("d")).distinct().orderBy("d").collect()]
+    source, root = new_run_folder(spark, "test-landing"), new_run_folder(spark, "test-share-stream")
+    dim = Q.dimension(spark, sf001)
+
+    def land(selected_days):
+        for day in selected_days:   # one landed file per day, as the raw zone would receive them
+            lines.where(F.to_date("landed_at") == F.lit(day)).coalesce(1).write.mode("append").parquet(source)
+
+    def run():
+        stream = streaming_jobs.file_stream(spark, source, "*.parquet", lines.schema, max_files_per_trigger=4)
+        return streaming_jobs.category_share_stream(spark, stream, dim, root)
+
+    land(days[:6])
+    run()
+    land(days[6:])
+    streamed = run()
+    silver = cleaning.statistics_silver_rows(conform.conform_csv(lines))
+    expected = gold.category_view_share(categories.with_category_names(silver, dim))
+    cols = [c for c in expected.columns if c != "_aggregated_at"]
+    assert bag(streamed, cols) == bag(expected, cols)

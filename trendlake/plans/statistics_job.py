@@ -14,7 +14,7 @@ from trendlake.operators.cleaning import (DEFAULT_JOB_NAME, DEFAULT_REGIONS, cle
 from trendlake.operators.conform import conform_all
 from trendlake.operators.quality import warning_profile
 from trendlake.schemas import SILVER_COLUMNS, SILVER_PARTITIONS, SILVER_SCHEMA, SNAPSHOT_KEY
-from trendlake.session import new_run_folder
+from trendlake.session import new_run_folder, remove_own_folder
 from trendlake.sinks.writers import register_table, write_partitioned
 
 log = logging.getLogger(__name__)
@@ -124,7 +124,7 @@ def merge_into_silver(spark: SparkSession, silver_path: str, new_rows: DataFrame
     partitions are first written to a staging table in the shared checkpoint
     folder, which also cuts the lineage back to the table being replaced.
     They are then swapped in with a dynamic partition overwrite, so each
-    partition is replaced as a whole.
+    partition is replaced as a whole, and the staging copy is removed.
     """
     touched = new_rows.select(*SILVER_PARTITIONS).distinct()
     silver = read_silver(spark, silver_path)
@@ -133,6 +133,7 @@ def merge_into_silver(spark: SparkSession, silver_path: str, new_rows: DataFrame
     staging = new_run_folder(spark, "silver-merge")
     write_silver(merged, staging, mode="overwrite")
     write_silver(read_silver(spark, staging), silver_path, replace_partitions=True)
+    remove_own_folder(spark, staging)
 
 
 def end_of_day(day_col) -> F.Column:

@@ -28,7 +28,8 @@ from trendlake.operators.ingestion import arrival_records
 from trendlake.operators.joins import lookup_join
 from trendlake.plans.categories_job import latest_versions
 from trendlake.plans.statistics_job import BATCH, RECENCY, latest_across_batches, silver_rows_with_recency
-from trendlake.schemas import CATEGORY_SILVER_COLUMNS, SILVER_COLUMNS, SNAPSHOT_KEY
+from trendlake.schemas import CATEGORY_SILVER_COLUMNS, SILVER_COLUMNS, SILVER_PARTITIONS, SILVER_SCHEMA, SNAPSHOT_KEY
+from trendlake.session import new_run_folder, remove_own_folder
 from trendlake.sinks.writers import write_partitioned
 
 log = logging.getLogger(__name__)
@@ -217,46 +218,57 @@ def sliding_landing_stream(spark: SparkSession, csv_stream: DataFrame, root: str
 
 # ---------------------------------------------------------------- continuously maintained gold
 
+_STATE_SCHEMA = T.StructType(SILVER_SCHEMA.fields + [T.StructField(RECENCY, T.TimestampType())])
+
+
 def category_share_stream(spark: SparkSession, csv_stream: DataFrame, dimension: DataFrame, root: str,
                           regions=DEFAULT_REGIONS, job_name: str = DEFAULT_JOB_NAME) -> DataFrame:
     """Category view shares kept current as raw lines stream in.
 
-    Each batch is cleaned, merged into a silver state table (latest version
-    per key across batches, only the touched regions rewritten), and the
-    share table is recomputed for the region-days the batch touched.
+    Each batch is cleaned and merged into a silver state table that keeps the
+    latest version per key across batches. The state is partitioned by
+    region and trending day, so only the partitions holding the batch's keys
+    are read and rewritten (staged, then swapped in). The share table is then
+    recomputed for exactly those region-days.
     """
     silver_path, gold_path = f"{root}/silver", f"{root}/gold"
     dim = dimension.cache()
     conformed = conform_csv(csv_stream)
+    tie = [c for c in SILVER_COLUMNS if c not in ("_processed_at", "_job_name")]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         now = _now()
         new = silver_rows_with_recency(batch, regions, now, job_name).cache()
-        touched_regions = [r[0] for r in new.select("region").distinct().collect()]
-        try:
-            existing = spark.read.parquet(silver_path).where(F.col("region").isin(touched_regions))
-            merged = existing.select(*SILVER_COLUMNS, RECENCY).unionByName(new)
-        except Exception:
-            merged = new
-        tie = [c for c in SILVER_COLUMNS if c not in ("_processed_at", "_job_name")]
+        days = new.select(*SILVER_PARTITIONS).distinct()
+        merged = new
+        if batch_id > 0 or _exists(spark, silver_path):
+            state = spark.read.schema(_STATE_SCHEMA).parquet(silver_path)
+            touched = state.join(days, [state[c].eqNullSafe(days[c]) for c in SILVER_PARTITIONS], "left_semi")
+            merged = touched.select(*SILVER_COLUMNS, RECENCY).unionByName(new)
         latest = latest_per_key(merged, SNAPSHOT_KEY, RECENCY, tie)
-        staging = f"{root}/staging/{batch_id}"
-        latest.write.mode("overwrite").parquet(staging)
-        write_partitioned(spark.read.parquet(staging), silver_path, ["region"], replace_partitions=True)
-        days = new.select("region", "trending_date_parsed").distinct()
-        state = spark.read.parquet(silver_path)
-        affected = state.join(days, [state[c].eqNullSafe(days[c]) for c in ("region", "trending_date_parsed")],
-                              "left_semi")
+        staging = new_run_folder(spark, f"share-stream-staging-{batch_id}")
+        write_partitioned(latest, staging, SILVER_PARTITIONS, mode="overwrite")
+        write_partitioned(spark.read.schema(_STATE_SCHEMA).parquet(staging).select(*SILVER_COLUMNS, RECENCY),
+                          silver_path, SILVER_PARTITIONS, replace_partitions=True)
+        remove_own_folder(spark, staging)
+        state = spark.read.schema(_STATE_SCHEMA).parquet(silver_path)
+        affected = state.join(days, [state[c].eqNullSafe(days[c]) for c in SILVER_PARTITIONS], "left_semi")
         shares = gold.category_view_share(with_category_names(affected.select(*SILVER_COLUMNS), dim), now)
-        write_partitioned(shares, gold_path, ["region", "trending_date_parsed"], replace_partitions=True)
+        write_partitioned(shares, gold_path, SILVER_PARTITIONS, replace_partitions=True)
         new.unpersist()
 
     run_until_caught_up(conformed, process, f"{root}/checkpoint")
     return spark.read.parquet(gold_path)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def category_refresh_stream(spark: SparkSession, arrivals_stream: DataFrame, category_docs: DataFrame,
                             root: str) -> DataFrame:
     """Keep the silver category table current from file-arrival notifications.
