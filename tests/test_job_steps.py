@@ -87,3 +87,34 @@ def test_stream_replay_of_a_batch_replaces_its_output(spark, sf001):
     write_batch(rows, path, 7, ["region"])
     write_batch(rows, path, 7, ["region"])
     assert spark.read.parquet(path).count() == 50
+
+
+def test_backfill_resumes_at_the_first_unfinished_day(spark, sf001):
+    lines = read_table(spark, sf001, "trend_csv_rows")
+    days = [r[0] for r in lines.select(F.to_date("landed_at").alias("d")).distinct().orderBy("d").limit(4).collect()]
+    lines = lines.where(F.to_date("landed_at").isin(days))
+    silver = read_table(spark, sf001, "silver_snapshots")
+
+    def fresh_silver():
+        path = new_run_folder(spark, "test-backfill-silver")
+        statistics_job.write_silver(silver, path, mode="overwrite")
+        return path
+
+    interrupted, state = fresh_silver(), new_run_folder(spark, "test-backfill-state")
+    seen = []
+
+    def stop_on_third_day(day, rows, run_ts):
+        seen.append(day)
+        if len(seen) == 3:
+            raise RuntimeError("simulated failure")
+
+    with pytest.raises(RuntimeError):
+        statistics_job.backfill_days(spark, lines, interrupted, state, after_day=stop_on_third_day)
+    resumed = statistics_job.backfill_days(spark, lines, interrupted, state)
+    assert resumed == days[2:]   # day 3 was merged but not recorded, so it runs again
+
+    straight = fresh_silver()
+    statistics_job.backfill_days(spark, lines, straight, new_run_folder(spark, "test-backfill-state"))
+    a = statistics_job.read_silver(spark, interrupted)
+    b = statistics_job.read_silver(spark, straight)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

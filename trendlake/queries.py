@@ -269,8 +269,14 @@ def partition_discovery_summary(spark: SparkSession, data_dir: str) -> DataFrame
 # ---------------------------------------------------------------- ingestion and categories
 
 def ingestion_run_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per ingestion run: regions fetched, regions with both feeds ok, and failures."""
-    return ingestion.run_outcomes(read_table(spark, data_dir, "fetch_log"))
+    """Per ingestion run: regions fetched, regions with both feeds ok, and failures.
+
+    Runs in which no region succeeded are logged as an alert (only their ids
+    are collected).
+    """
+    outcomes = ingestion.run_outcomes(read_table(spark, data_dir, "fetch_log"))
+    ingestion.alert_failed_runs(outcomes)
+    return outcomes
 
 
 def fetch_success_rate_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
