@@ -3,6 +3,7 @@
 import datetime as dt
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
 
 from trendlake.operators import analytics, categories, cleaning, conform, gold, ingestion, quality
 from trendlake.schemas import CSV_COLUMNS
@@ -191,3 +192,24 @@ def test_tags_normalised(spark):
                                "video_id string, region string, tags string")
     got = {r.tag: (r.videos, r.snapshots) for r in analytics.tag_frequency(df).collect()}
     assert got == {"funny": (1, 1), "cats": (2, 2), 'x""y': (1, 1)}
+
+
+def test_api_items_in_three_spellings_give_identical_rows(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/api_responses.parquet").where(F.array_size("items") > 0).limit(3)
+    nested = docs.select("region", "date", F.col("_pipeline_metadata.ingestion_timestamp").alias("_ingested"),
+                         F.explode("items").alias("item")).select("region", "date", "_ingested", "item.*")
+    leaves = [("id",), ("snippet", "title"), ("snippet", "channelTitle"), ("snippet", "categoryId"),
+              ("snippet", "publishedAt"), ("snippet", "description"), ("snippet", "tags"),
+              ("snippet", "thumbnails", "default", "url"), ("statistics", "viewCount"),
+              ("statistics", "likeCount"), ("statistics", "dislikeCount"), ("statistics", "commentCount")]
+
+    def flat(sep):
+        cols = [F.col(".".join(p)).alias(sep.join(p)) for p in leaves]
+        return nested.select("region", "date", "_ingested", *cols)
+
+    expected = Counter(map(tuple, conform.conform_api_items(nested).collect()))
+    assert Counter(map(tuple, conform.conform_api_items(flat(".")).collect())) == expected
+    assert Counter(map(tuple, conform.conform_api_items(flat("__")).collect())) == expected
+    partial = flat("__").drop("statistics__dislikeCount", "snippet__tags")
+    rows = conform.conform_api_items(partial).collect()
+    assert all(r.dislikes is None and r.tags is None for r in rows) and len(rows) == sum(expected.values())

@@ -8,8 +8,9 @@ the rest of the pipeline does not care where a row came from.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trendlake.functions import flag, iso_instant, region_key, trend_date, whole_number
 from trendlake.schemas import CONFORMED_COLUMNS, FLAGS, WHOLE_NUMBER_COLUMNS
@@ -28,6 +29,78 @@ def conform_csv(lines: DataFrame, recency_column: str = "landed_at") -> DataFram
     return lines.withColumns(typed).select(*CONFORMED_COLUMNS)
 
 
+# Where each canonical column comes from in a fetched item, as a path of field names.
+API_FIELDS = {
+    "video_id": ("id",),
+    "title": ("snippet", "title"),
+    "channel_title": ("snippet", "channelTitle"),
+    "category_id": ("snippet", "categoryId"),
+    "publish_time": ("snippet", "publishedAt"),
+    "tags": ("snippet", "tags"),
+    "views": ("statistics", "viewCount"),
+    "likes": ("statistics", "likeCount"),
+    "dislikes": ("statistics", "dislikeCount"),
+    "comment_count": ("statistics", "commentCount"),
+    "thumbnail_link": ("snippet", "thumbnails", "default", "url"),
+    "description": ("snippet", "description"),
+}
+
+
+def _field(df: DataFrame, path) -> Column | None:
+    """A field spelt nested (``a.b``), as one flat column named ``a.b``, or as ``a__b``; None if absent."""
+    names = set(df.columns)
+    dotted, underscored = ".".join(path), "__".join(path)
+    if dotted in names and len(path) > 1:
+        return F.col(f"`{dotted}`")
+    if underscored in names:
+        return F.col(underscored)
+    dtype = df.schema
+    for part in path:
+        if not isinstance(dtype, T.StructType) or part not in dtype.fieldNames():
+            return None
+        dtype = dtype[part].dataType
+    column = F.col(path[0])
+    for part in path[1:]:
+        column = column[part]
+    return column
+
+
+def conform_api_items(items: DataFrame, region_col: str = "region", date_col: str = "date",
+                      ingested_col: str = "_ingested") -> DataFrame:
+    """Canonical rows from API items in any of the three spellings (nested,
+    dotted or double-underscore names). ``id`` and the region are required;
+    any other absent field is null (counters are zero-filled by cleaning)."""
+    fields = {name: _field(items, path) for name, path in API_FIELDS.items()}
+    if fields["video_id"] is None or region_col not in items.columns:
+        raise ValueError("API items need an id and a region")
+
+    def get(name):
+        return fields[name] if fields[name] is not None else F.lit(None)
+
+    tags = get("tags")
+    if fields["tags"] is not None and isinstance(items.select(tags).schema[0].dataType, T.ArrayType):
+        tags = F.array_join(tags, "|")
+    day = F.to_date(date_col)
+    return items.select(
+        get("video_id").cast("string").alias("video_id"),
+        F.date_format(day, "yy.dd.MM").alias("trending_date"),
+        get("title").cast("string").alias("title"),
+        get("channel_title").cast("string").alias("channel_title"),
+        whole_number(get("category_id").cast("string")).alias("category_id"),
+        get("publish_time").cast("string").alias("publish_time"),
+        tags.cast("string").alias("tags"),
+        *[whole_number(get(c).cast("string")).alias(c) for c in ("views", "likes", "dislikes", "comment_count")],
+        get("thumbnail_link").cast("string").alias("thumbnail_link"),
+        F.lit(False).alias("comments_disabled"),
+        F.lit(False).alias("ratings_disabled"),
+        F.lit(False).alias("video_error_or_removed"),
+        get("description").cast("string").alias("description"),
+        region_key(region_col).alias("region"),
+        day.alias("trending_date_parsed"),
+        iso_instant(ingested_col).alias("recency_ts"),
+    )
+
+
 def conform_api(documents: DataFrame) -> DataFrame:
     """One canonical row per element of ``items`` of each fetched document.
 
@@ -38,30 +111,7 @@ def conform_api(documents: DataFrame) -> DataFrame:
         F.col("region"), F.col("date"),
         F.col("_pipeline_metadata.ingestion_timestamp").alias("_ingested"),
         F.explode("items").alias("item"))
-    day = F.to_date("date")
-    snippet = F.col("item.snippet")
-    stats = F.col("item.statistics")
-    return items.select(
-        F.col("item.id").alias("video_id"),
-        F.date_format(day, "yy.dd.MM").alias("trending_date"),
-        snippet["title"].alias("title"),
-        snippet["channelTitle"].alias("channel_title"),
-        whole_number(snippet["categoryId"]).alias("category_id"),
-        snippet["publishedAt"].alias("publish_time"),
-        F.array_join(snippet["tags"], "|").alias("tags"),
-        whole_number(stats["viewCount"]).alias("views"),
-        whole_number(stats["likeCount"]).alias("likes"),
-        whole_number(stats["dislikeCount"]).alias("dislikes"),
-        whole_number(stats["commentCount"]).alias("comment_count"),
-        snippet["thumbnails"]["default"]["url"].alias("thumbnail_link"),
-        F.lit(False).alias("comments_disabled"),
-        F.lit(False).alias("ratings_disabled"),
-        F.lit(False).alias("video_error_or_removed"),
-        snippet["description"].alias("description"),
-        region_key("region").alias("region"),
-        day.alias("trending_date_parsed"),
-        iso_instant("_ingested").alias("recency_ts"),
-    )
+    return conform_api_items(items.select("region", "date", "_ingested", "item.*"))
 
 
 def conform_all(csv_lines: DataFrame | None, documents: DataFrame | None) -> DataFrame:
