@@ -118,3 +118,29 @@ def test_backfill_resumes_at_the_first_unfinished_day(spark, sf001):
     a = statistics_job.read_silver(spark, interrupted)
     b = statistics_job.read_silver(spark, straight)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_corrupt_category_file_is_isolated(spark):
+    import json
+    import os
+
+    from trendlake.sources.files import read_category_files
+    root = new_run_folder(spark, "test-category-files")
+    local = root.split(":", 1)[-1] if root.startswith("file:") else root
+
+    def put(region, text):
+        folder = os.path.join(local, f"region={region}", "date=2024-03-01")
+        os.makedirs(folder, exist_ok=True)
+        with open(os.path.join(folder, f"{region}_category_id.json"), "w", encoding="utf-8") as out:
+            out.write(text)
+
+    good = {"kind": "k", "etag": "e", "items": [{"kind": "k", "etag": "e", "id": "1",
+                                                 "snippet": {"channelId": "c", "title": "Música", "assignable": True}}]}
+    put("us", json.dumps(good, indent=2))
+    put("gb", json.dumps(good, indent=2)[:40])        # made-up truncated file for the test
+    put("ca", json.dumps({"kind": "k", "etag": "e", "items": []}, indent=2))
+    docs = read_category_files(spark, root)
+    rows, report = categories_job.category_rows_for_date(docs, "2024-03-01")
+    assert [(r.region, r.snippet_title) for r in rows.collect()] == [("us", "Música")]
+    errors = sorted((r.region, r.error) for r in report.collect() if r.status == "error")
+    assert errors == [("ca", "no items"), ("gb", "unreadable")]
