@@ -213,3 +213,18 @@ def test_api_items_in_three_spellings_give_identical_rows(spark, sf001):
     partial = flat("__").drop("statistics__dislikeCount", "snippet__tags")
     rows = conform.conform_api_items(partial).collect()
     assert all(r.dislikes is None and r.tags is None for r in rows) and len(rows) == sum(expected.values())
+
+
+def test_flattening_names_and_collisions(spark):
+    import pytest
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("id", T.StringType()),
+                           T.StructField("snippet", T.StructType([
+                               T.StructField("title", T.StringType()),
+                               T.StructField("newField", T.StructType([T.StructField("x", T.LongType())]))]))])
+    df = spark.createDataFrame([(("1", ("t", (5,))),)], T.StructType([T.StructField("item", schema)]))
+    row = df.select(*categories.flattened("item", schema)).first()
+    assert row.asDict() == {"id": "1", "snippet_title": "t", "snippet_newField_x": 5}
+    clash = T.StructType(schema.fields + [T.StructField("snippet_title", T.StringType())])
+    with pytest.raises(ValueError, match="snippet_title"):
+        categories.flattened("item", clash)

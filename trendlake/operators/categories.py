@@ -68,9 +68,42 @@ def with_category_names(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     return joined.withColumn("category_name", category_label("_dim_name")).drop("_dim_name")
 
 
+def leaf_columns(schema: T.StructType, prefix=()) -> list:
+    """Paths of every non-struct field of ``schema``, depth first in field order
+    (lists stay lists)."""
+    paths = []
+    for field in schema.fields:
+        path = (*prefix, field.name)
+        if isinstance(field.dataType, T.StructType):
+            paths.extend(leaf_columns(field.dataType, path))
+        else:
+            paths.append(path)
+    return paths
+
+
+def flattened(struct_col: str, schema: T.StructType, separator: str = "_") -> list:
+    """One column per leaf of a struct column, named by its path joined with
+    ``separator`` (case kept). Raises when two paths would get the same name
+    (``a.b`` next to a field already called ``a_b``)."""
+    paths = leaf_columns(schema)
+    names = [separator.join(p) for p in paths]
+    clashes = sorted({n for n in names if names.count(n) > 1})
+    if clashes:
+        raise ValueError(f"flattened names collide: {', '.join(clashes)}")
+    columns = []
+    for path, name in zip(paths, names):
+        column = F.col(struct_col)
+        for part in path:
+            column = column[part]
+        columns.append(column.alias(name))
+    return columns
+
+
 def flatten_category_items(docs: DataFrame, run_ts=None) -> DataFrame:
     """One silver category row per item (the last occurrence of a repeated id
-    wins); nested names are joined with '_'. Documents without items give none.
+    wins). Every nested field becomes a column named by its path joined with
+    '_', so fields that appear later in the documents appear as new columns.
+    Documents without items give none.
 
     ``docs`` must carry ``path`` (the file) and ``items``.
     """
@@ -80,14 +113,9 @@ def flatten_category_items(docs: DataFrame, run_ts=None) -> DataFrame:
         # a null id is not a repeat of another null id
         .withColumn("_id_key", F.coalesce(F.col("_id"), F.concat(F.lit("\u0000"), F.col("_pos").cast("string")))),
         ["path"], "_id_key")
+    item_type = docs.schema["items"].dataType.elementType
     return deduped.select(
-        F.col("item.kind").alias("kind"),
-        F.col("item.etag").alias("etag"),
-        F.col("item.id").alias("id"),
-        F.col("item.snippet.channelId").alias("snippet_channelId"),
-        F.col("item.snippet.title").alias("snippet_title"),
-        F.col("item.snippet.assignable").alias("snippet_assignable"),
-        F.col("item.snippet.localizedTitle").alias("snippet_localizedTitle"),
+        *flattened("item", item_type),
         as_timestamp(run_ts).alias("_ingestion_timestamp"),
         F.col("path").alias("_source_file"),
         region_from_path("path").alias("region"),
