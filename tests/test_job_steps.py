@@ -144,3 +144,17 @@ def test_corrupt_category_file_is_isolated(spark):
     assert [(r.region, r.snippet_title) for r in rows.collect()] == [("us", "Música")]
     errors = sorted((r.region, r.error) for r in report.collect() if r.status == "error")
     assert errors == [("ca", "no items"), ("gb", "unreadable")]
+
+
+def test_partition_and_schema_discovery_of_landed_files(spark, sf001):
+    from trendlake.schemas import API_DOCUMENT
+    from trendlake.sources.files import discover_partitions, infer_json_schema
+    docs = read_table(spark, sf001, "api_responses")
+    root = new_run_folder(spark, "test-discovery")
+    io_jobs.land_documents(docs, root)
+    parts = discover_partitions(spark, root, API_DOCUMENT).collect()
+    assert sum(p.files for p in parts) == docs.count()
+    assert sum(p.rows for p in parts) == docs.select(F.sum(F.coalesce(F.array_size("items"), F.lit(0)))).first()[0]
+    assert all(len(p.hour) == 2 for p in parts)        # hour keeps its leading zero
+    inferred = infer_json_schema(spark, root)
+    assert {"items", "_pipeline_metadata", "region", "date", "hour"} <= set(inferred.fieldNames())
