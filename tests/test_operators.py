@@ -228,3 +228,13 @@ def test_flattening_names_and_collisions(spark):
     clash = T.StructType(schema.fields + [T.StructField("snippet_title", T.StringType())])
     with pytest.raises(ValueError, match="snippet_title"):
         categories.flattened("item", clash)
+
+
+def test_conform_any_picks_the_shape(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/api_responses.parquet")
+    lines = spark.read.parquet(f"{sf001}/trend_csv_rows.parquet")
+    assert conform.conform_any(docs).count() == conform.conform_api(docs).count()
+    assert conform.conform_any(lines).count() == lines.count()
+    items = docs.select("region", "date", F.col("_pipeline_metadata.ingestion_timestamp").alias("_ingested"),
+                        F.explode("items").alias("item")).select("region", "date", "_ingested", "item.*")
+    assert conform.conform_any(items).count() == conform.conform_api(docs).count()

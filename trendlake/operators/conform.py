@@ -127,3 +127,14 @@ def conform_all(csv_lines: DataFrame | None, documents: DataFrame | None) -> Dat
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def conform_any(df: DataFrame) -> DataFrame:
+    """Conform raw statistics of either shape, chosen from the schema: fetched
+    documents (an ``items`` list), flattened or nested API items (a snippet
+    title in any spelling), or else CSV lines, whose columns must all exist."""
+    if "items" in df.columns:
+        return conform_api(df)
+    if _field(df, ("snippet", "title")) is not None:
+        return conform_api_items(df)
+    return conform_csv(df)
