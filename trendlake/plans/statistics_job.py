@@ -14,7 +14,7 @@ from trendlake.operators.cleaning import (DEFAULT_JOB_NAME, DEFAULT_REGIONS, cle
 from trendlake.operators.conform import conform_all
 from trendlake.operators.quality import warning_profile
 from trendlake.schemas import SILVER_COLUMNS, SILVER_PARTITIONS, SILVER_SCHEMA, SNAPSHOT_KEY
-from trendlake.session import new_run_folder, remove_own_folder
+from trendlake.session import new_run_folder, path_exists, remove_own_folder
 from trendlake.sinks.writers import register_table, write_partitioned
 
 log = logging.getLogger(__name__)
@@ -206,7 +206,7 @@ def backfill_days(spark: SparkSession, csv_lines: DataFrame, silver_path: str, s
 
 
 def _finished_days(spark: SparkSession, progress_path: str):
-    try:
-        return spark.read.parquet(progress_path).agg(F.max("day")).first()[0]
-    except Exception:
+    """The last day a backfill recorded as finished, or None before the first."""
+    if not path_exists(spark, progress_path):
         return None
+    return spark.read.parquet(progress_path).agg(F.max("day")).first()[0]

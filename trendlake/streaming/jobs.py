@@ -29,7 +29,7 @@ from trendlake.operators.joins import lookup_join
 from trendlake.plans.categories_job import latest_versions
 from trendlake.plans.statistics_job import BATCH, RECENCY, latest_across_batches, silver_rows_with_recency
 from trendlake.schemas import CATEGORY_SILVER_COLUMNS, SILVER_COLUMNS, SILVER_PARTITIONS, SILVER_SCHEMA, SNAPSHOT_KEY
-from trendlake.session import new_run_folder, remove_own_folder
+from trendlake.session import new_run_folder, path_exists, remove_own_folder
 from trendlake.sinks.writers import write_partitioned
 
 log = logging.getLogger(__name__)
@@ -243,7 +243,7 @@ def category_share_stream(spark: SparkSession, csv_stream: DataFrame, dimension:
         new = silver_rows_with_recency(batch, regions, now, job_name).cache()
         days = new.select(*SILVER_PARTITIONS).distinct()
         merged = new
-        if batch_id > 0 or _exists(spark, silver_path):
+        if path_exists(spark, silver_path):
             state = spark.read.schema(_STATE_SCHEMA).parquet(silver_path)
             touched = state.join(days, [state[c].eqNullSafe(days[c]) for c in SILVER_PARTITIONS], "left_semi")
             merged = touched.select(*SILVER_COLUMNS, RECENCY).unionByName(new)
@@ -263,12 +263,6 @@ def category_share_stream(spark: SparkSession, csv_stream: DataFrame, dimension:
     return spark.read.parquet(gold_path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
 def category_refresh_stream(spark: SparkSession, arrivals_stream: DataFrame, category_docs: DataFrame,
                             root: str) -> DataFrame:
     """Keep the silver category table current from file-arrival notifications.
@@ -289,26 +283,23 @@ def category_refresh_stream(spark: SparkSession, arrivals_stream: DataFrame, cat
         for bad in report.where(F.col("status") != "ok").select("path", "error").collect():
             log.warning("category file %s: %s", bad["path"], bad["error"])
         write_batch(hits.where(has_items()).select("path", "date", "modified_at"), matched_path, batch_id)
-        try:
-            matched = spark.read.parquet(matched_path).select("path", "date", "modified_at").distinct()
-        except Exception:
+        if not path_exists(spark, matched_path):
             return
+        matched = spark.read.parquet(matched_path).select("path", "date", "modified_at").distinct()
         w = Window.partitionBy("_region").orderBy(F.col("date").desc(), F.col("modified_at").desc(),
                                                   F.col("path").desc())
         newest = (matched.withColumn("_region", region_from_path("path"))
                   .withColumn("_n", F.row_number().over(w)).where("_n = 1"))
         chosen = versions.join(newest.select("path", "modified_at"), ["path", "modified_at"], "left_semi")
-        try:
-            current = spark.read.parquet(table_path).select(F.col("_source_file").alias("path"), "region").distinct()
+        if path_exists(spark, table_path):
+            # regions whose newest file is already loaded are left alone
+            current = spark.read.parquet(table_path).select(F.col("_source_file").alias("path")).distinct()
             chosen = chosen.join(current, ["path"], "left_anti")
-        except Exception:
-            pass
         rows = flatten_category_items(chosen, _now()).select(*CATEGORY_SILVER_COLUMNS)
         if not rows.isEmpty():
             write_partitioned(rows, table_path, ["region"], replace_partitions=True)
 
     run_until_caught_up(arrivals_stream, process, f"{root}/checkpoint")
-    try:
+    if path_exists(spark, table_path):
         return spark.read.parquet(table_path).select(*CATEGORY_SILVER_COLUMNS)
-    except Exception:
-        return spark.createDataFrame([], flatten_category_items(category_docs.limit(0)).schema)
+    return flatten_category_items(category_docs.limit(0)).select(*CATEGORY_SILVER_COLUMNS)
