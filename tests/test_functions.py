@@ -50,3 +50,17 @@ def test_region_from_path_and_decode(spark):
     paths = ["region=gb/date=2024-03-01/gb_category_id.json", "manual uploads/region= US /x.json", "date=x/file.json"]
     assert one_column(spark, paths, region_from_path) == ["gb", "us", "unknown"]
     assert one_column(spark, ["a%20b+c", "region%3Dus", "%zz"], url_decoded) == ["a b c", "region=us", "%zz"]
+
+
+def test_utc_dates_ignore_the_session_time_zone(spark):
+    from trendlake.functions import utc_date, utc_midnight
+    instant = dt.datetime(2024, 3, 1, 23, 30, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(instant, dt.date(2024, 3, 1))], "t timestamp, d date")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Tokyo", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            row = df.select(utc_date("t").alias("day"), F.unix_seconds(utc_midnight("d")).alias("s")).first()
+            assert row.day == dt.date(2024, 3, 1) and row.s == 1709251200
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -6,6 +6,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from trendlake.functions import utc_date
 from trendlake.operators import categories, ingestion
 from trendlake.plans import categories_job, io_jobs, statistics_job
 from trendlake.session import new_run_folder
@@ -91,8 +92,8 @@ def test_stream_replay_of_a_batch_replaces_its_output(spark, sf001):
 
 def test_backfill_resumes_at_the_first_unfinished_day(spark, sf001):
     lines = read_table(spark, sf001, "trend_csv_rows")
-    days = [r[0] for r in lines.select(F.to_date("landed_at").alias("d")).distinct().orderBy("d").limit(4).collect()]
-    lines = lines.where(F.to_date("landed_at").isin(days))
+    days = [r[0] for r in lines.select(utc_date("landed_at").alias("d")).distinct().orderBy("d").limit(4).collect()]
+    lines = lines.where(utc_date("landed_at").isin(days))
     silver = read_table(spark, sf001, "silver_snapshots")
 
     def fresh_silver():

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from oracle_compare import normalise
 from trendlake import queries as Q
-from trendlake.functions import region_key
+from trendlake.functions import region_key, utc_date
 from trendlake.operators import categories, cleaning, conform, gold
 from trendlake.sources.tables import read_table
 
@@ -137,12 +137,12 @@ def test_silver_stream_over_many_batches_and_a_restart(spark, sf001):
     from trendlake.session import new_run_folder
     from trendlake.streaming import jobs as streaming_jobs
     lines = read_table(spark, sf001, "trend_csv_rows")
-    days = [r[0] for r in lines.select(F.to_date("landed_at").alias("d")).distinct().orderBy("d").collect()]
+    days = [r[0] for r in lines.select(utc_date("landed_at").alias("d")).distinct().orderBy("d").collect()]
     source, root = new_run_folder(spark, "test-landing"), new_run_folder(spark, "test-stream")
 
     def land(selected_days):
         for day in selected_days:   # one landed file per day, as the raw zone would receive them
-            lines.where(F.to_date("landed_at") == F.lit(day)).coalesce(1).write.mode("append").parquet(source)
+            lines.where(utc_date("landed_at") == F.lit(day)).coalesce(1).write.mode("append").parquet(source)
 
     def run():
         stream = streaming_jobs.file_stream(spark, source, "*.parquet", lines.schema, max_files_per_trigger=3)
@@ -163,13 +163,13 @@ def test_category_share_stream_over_many_batches_and_a_restart(spark, sf001):
     from trendlake.session import new_run_folder
     from trendlake.streaming import jobs as streaming_jobs
     lines = read_table(spark, sf001, "trend_csv_rows")
-    days = [r[0] for r in lines.select(F.to_date("landed_at").alias("d")).distinct().orderBy("d").collect()]
+    days = [r[0] for r in lines.select(utc_date("landed_at").alias("d")).distinct().orderBy("d").collect()]
     source, root = new_run_folder(spark, "test-landing"), new_run_folder(spark, "test-share-stream")
     dim = Q.dimension(spark, sf001)
 
     def land(selected_days):
         for day in selected_days:   # one landed file per day, as the raw zone would receive them
-            lines.where(F.to_date("landed_at") == F.lit(day)).coalesce(1).write.mode("append").parquet(source)
+            lines.where(utc_date("landed_at") == F.lit(day)).coalesce(1).write.mode("append").parquet(source)
 
     def run():
         stream = streaming_jobs.file_stream(spark, source, "*.parquet", lines.schema, max_files_per_trigger=4)

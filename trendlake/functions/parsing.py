@@ -81,3 +81,13 @@ def path_segment_value(c, name: str) -> Column:
     """Text of the first '<name>=' path segment, as written; null when absent."""
     padded = F.concat(F.lit("/"), _col(c))
     return F.when(padded.rlike(f"/{name}="), F.regexp_extract(padded, f"/{name}=([^/]*)", 1))
+
+
+def utc_date(c) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / F.lit(86400)).cast("int"))
+
+
+def utc_midnight(c) -> Column:
+    """The timestamp at which a date starts in UTC, whatever the session time zone."""
+    return F.timestamp_seconds(F.unix_date(_col(c)).cast("bigint") * F.lit(86400))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendlake.functions import iso_instant, region_key, rounded_percentage
+from trendlake.functions import iso_instant, region_key, rounded_percentage, utc_date
 from trendlake.operators.joins import lookup_join
 
 DATE = "trending_date_parsed"
@@ -128,7 +128,7 @@ def publish_latency(dated: DataFrame) -> DataFrame:
     first = parsed.groupBy(*_VIDEO).agg(
         F.min_by("_published", DATE).alias("published_at"), F.min(DATE).alias("first_trending_date"))
     return first.withColumn(
-        "latency_days", F.datediff("first_trending_date", F.to_date("published_at")))
+        "latency_days", F.datediff("first_trending_date", utc_date("published_at")))
 
 
 def engagement_outliers(dated: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.functions import has_fraction, path_segment_value, region_key, trend_date, whole_number
+from trendlake.functions import (has_fraction, path_segment_value, region_key, trend_date, utc_date,
+                                 whole_number)
 from trendlake.operators.cleaning import latest_per_key
 from trendlake.operators.conform import conform_api, conform_csv
 from trendlake.schemas import CSV_COLUMNS, SNAPSHOT_KEY, WHOLE_NUMBER_COLUMNS
@@ -95,7 +96,7 @@ def late_arrivals(lines: DataFrame) -> DataFrame:
     """Lines per region and days between the trending date and the landing date."""
     conformed = conform_csv(lines)
     dated = conformed.where(F.col("trending_date_parsed").isNotNull()).withColumn(
-        "lateness_days", F.datediff(F.to_date("recency_ts"), F.col("trending_date_parsed")))
+        "lateness_days", F.datediff(utc_date("recency_ts"), F.col("trending_date_parsed")))
     return dated.groupBy("region", "lateness_days").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("video_id").alias("videos"))
 

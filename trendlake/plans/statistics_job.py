@@ -9,6 +9,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from trendlake.functions import utc_date, utc_midnight
 from trendlake.operators.cleaning import (DEFAULT_JOB_NAME, DEFAULT_REGIONS, clean_snapshots,
                                           latest_per_key)
 from trendlake.operators.conform import conform_all
@@ -138,7 +139,7 @@ def merge_into_silver(spark: SparkSession, silver_path: str, new_rows: DataFrame
 
 def end_of_day(day_col) -> F.Column:
     """The instant a UTC day ends (the next midnight)."""
-    return F.date_add(day_col, 1).cast("timestamp")
+    return utc_midnight(F.date_add(day_col, 1))
 
 
 def write_batches(csv_lines: DataFrame, silver_path: str, regions=DEFAULT_REGIONS,
@@ -151,7 +152,7 @@ def write_batches(csv_lines: DataFrame, silver_path: str, regions=DEFAULT_REGION
     replay after a failure leaves no duplicates. All batches given to one
     call are written by one job.
     """
-    conformed = conform_all(csv_lines, None).withColumn(BATCH, F.to_date("recency_ts"))
+    conformed = conform_all(csv_lines, None).withColumn(BATCH, utc_date("recency_ts"))
     rows = clean_snapshots(conformed, regions, None, job_name).withColumn(
         "_processed_at", end_of_day(F.col(BATCH))).withColumnRenamed("recency_ts", RECENCY)
     tie = [c for c in SILVER_COLUMNS if c not in ("_processed_at", "_job_name")]
@@ -168,7 +169,7 @@ def stage_daily_batches(csv_lines: DataFrame, path: str, regions=DEFAULT_REGIONS
     and written under ``_batch=<day>``, so later steps read one day's
     partition instead of rescanning the raw lines.
     """
-    conformed = conform_all(csv_lines, None).withColumn(BATCH, F.to_date("recency_ts"))
+    conformed = conform_all(csv_lines, None).withColumn(BATCH, utc_date("recency_ts"))
     rows = clean_snapshots(conformed, regions, None, job_name).withColumn(
         "_processed_at", end_of_day(F.col(BATCH))).withColumnRenamed("recency_ts", RECENCY)
     tie = [c for c in SILVER_COLUMNS if c not in ("_processed_at", "_job_name")]

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlake.functions import utc_date
 from trendlake.operators import (analytics, categories, cleaning, conform, gold, ingestion, quality,
                                   raw_reports)
 from trendlake.plans import categories_job, gold_job, io_jobs, statistics_job
@@ -373,9 +374,9 @@ def silver_replay_safe_append(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "silver-batches")
     lines = read_table(spark, data_dir, "trend_csv_rows")
     statistics_job.write_batches(lines, folder)
-    days = [r[0] for r in lines.select(F.to_date("landed_at").alias("d")).distinct().orderBy("d").limit(3).collect()]
+    days = [r[0] for r in lines.select(utc_date("landed_at").alias("d")).distinct().orderBy("d").limit(3).collect()]
     if len(days) >= 3:
-        statistics_job.write_batches(lines.where(F.to_date("landed_at") == F.lit(days[2])), folder)
+        statistics_job.write_batches(lines.where(utc_date("landed_at") == F.lit(days[2])), folder)
     latest = statistics_job.latest_across_batches(spark.read.parquet(folder))
     return latest.select("video_id", "region", "trending_date_parsed", "views", "likes", "dislikes",
                          "comment_count", "engagement_rate")

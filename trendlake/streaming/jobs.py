@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from trendlake.functions import region_from_path, region_key
+from trendlake.functions import region_from_path, region_key, utc_midnight
 from trendlake.operators import gold
 from trendlake.operators.categories import file_load_report, flatten_category_items, has_items, with_category_names
 from trendlake.operators.cleaning import DEFAULT_JOB_NAME, DEFAULT_REGIONS, latest_per_key
@@ -112,7 +112,7 @@ def region_day_summary_stream(spark: SparkSession, csv_stream: DataFrame, root:
     """
     conformed = conform_csv(csv_stream).where(
         F.col("trending_date_parsed").isNotNull() & F.col("video_id").isNotNull())
-    deadline = F.date_add("trending_date_parsed", 1).cast("timestamp") + F.expr(
+    deadline = utc_midnight(F.date_add("trending_date_parsed", 1)) + F.expr(
         f"INTERVAL {int(lateness_hours)} HOURS")
     partial_path, late_path = f"{root}/partial", f"{root}/late"
 
