@@ -54,3 +54,16 @@ READ_ONLY = [
 def test_no_python_evaluation(spark, sf001, name):
     plan = plan_text(getattr(Q, name)(spark, sf001))
     assert "EvalPython" not in plan and "PythonUDF" not in plan and "MapInPandas" not in plan
+
+
+def test_bucketed_silver_needs_no_shuffle_to_deduplicate(spark, sf001):
+    from trendlake.operators import cleaning
+    from trendlake.schemas import SILVER_COLUMNS
+    from trendlake.sinks.writers import save_bucketed_table
+    silver = read_table(spark, sf001, "silver_snapshots").select(*SILVER_COLUMNS)
+    name = save_bucketed_table(silver, "test_cleansed", "silver_bucketed", new_run_folder(spark, "test-bucketed"),
+                               buckets=8)
+    latest = cleaning.latest_snapshots(spark.table(name))
+    plan = plan_text(latest)
+    assert "Bucketed: true" in plan and "Exchange" not in plan
+    assert latest.count() == Q.latest_snapshot_per_key(spark, sf001).count()

@@ -113,3 +113,23 @@ def write_documents(docs: DataFrame, root: str, path_col: str, body_col: str) ->
             yield pd.DataFrame({"path": batch[path_col].astype(str), "bytes": sizes})
 
     return docs.select(F.col(path_col), F.col(body_col)).mapInPandas(write_batches, _WRITTEN)
+
+
+def save_bucketed_table(df: DataFrame, database: str, table: str, path: str, bucket_col: str = "video_id",
+                        buckets: int = 64, partition_cols=("region", "trending_date_parsed")) -> str:
+    """Save ``df`` as a catalog table partitioned by ``partition_cols`` and
+    bucketed (and sorted) by ``bucket_col``, stored at ``path``.
+
+    Readers of the table get partition pruning from the catalog (no folder
+    listing), and any operator clustered on keys that include ``bucket_col``
+    (the latest-version step on the snapshot key) runs without a shuffle,
+    because each bucket already holds all rows of its keys. Choose
+    ``buckets`` so one bucket of one partition stays well below a task's
+    memory. Returns the qualified table name.
+    """
+    db, tb = _check(database), _check(table)
+    name = f"{db}.{tb}"
+    df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    (df.write.mode("overwrite").bucketBy(buckets, bucket_col).sortBy(bucket_col)
+     .partitionBy(*partition_cols).option("path", path).saveAsTable(name))
+    return name
