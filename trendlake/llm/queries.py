@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.llm import bpe, line_dedup, mixing, simhash, token_counts, toxicity
+from trendlake.llm import bpe, line_dedup, mixing, passage_dedup, simhash, token_counts, toxicity, vector_search
 from trendlake.sources.tables import read_table
 
 
@@ -46,3 +46,16 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     groups = simhash.near_duplicate_groups(docs, shingle_words=3, max_bits=2)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of words that a document shares with another, and the document that keeps it."""
+    return passage_dedup.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products for every hundredth vector, on components scaled to whole numbers."""
+    scaled = F.transform("embedding", lambda x: F.floor(F.lit(1024.0) * x.cast("double")))
+    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    vectors = read_table(spark, data_dir, "embeddings").filter(finite).select("vec_id", scaled.alias("vector"))
+    return vector_search.top_inner_products(vectors, F.col("vec_id") % 100 == 0, k=10)
