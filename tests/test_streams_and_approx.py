@@ -152,7 +152,7 @@ def test_silver_stream_over_many_batches_and_a_restart(spark, sf001):
     run()
     land(days[5:])
     streamed = run()
-    batches = spark.read.parquet(f"{root}/table").select("_batch").distinct().count()
+    batches = spark.read.parquet(f"{root}/checkpoint/table").select("_batch").distinct().count()
     assert batches >= 3
     expected = cleaning.statistics_silver_rows(conform.conform_csv(lines))
     cols = [c for c in SILVER_COLUMNS if c != "_processed_at"]

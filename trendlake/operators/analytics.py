@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendlake.functions import iso_instant, region_key, rounded_percentage, utc_date
-from trendlake.operators.joins import lookup_join
 
 DATE = "trending_date_parsed"
 _VIDEO = ["video_id", "region"]
@@ -108,9 +107,9 @@ def normalised_tags(tags_col="tags"):
     """Distinct normalised tags of a row: split on '|', trim, strip one pair of
     surrounding double quotes, trim, lower-case; drop empty and '[none]'."""
     def clean(piece):
-        t = F.regexp_replace(piece, r"^\s+|\s+$", "")
+        t = F.regexp_replace(piece, r"(?U)^\s+|\s+$", "")
         t = F.regexp_replace(t, r'(?s)^"(.*)"\z', "$1")
-        return F.lower(F.regexp_replace(t, r"^\s+|\s+$", ""))
+        return F.lower(F.regexp_replace(t, r"(?U)^\s+|\s+$", ""))
     pieces = F.transform(F.split(F.col(tags_col), r"\|"), clean)
     return F.array_distinct(F.filter(pieces, lambda p: (p != "") & (p != "[none]")))
 
@@ -135,18 +134,15 @@ def engagement_outliers(dated: DataFrame) -> DataFrame:
     """Snapshots more than three population standard deviations above their region-day mean.
 
     The four-place rates are summed as scaled integers, so mean and deviation
-    are exact up to the final division and square root.
+    are exact up to the final division and square root. Each region-day is
+    reduced to one row before it meets its snapshots, so none is gathered in one task.
     """
-    day = Window.partitionBy("region", DATE)
-    x = F.round(F.col("engagement_rate") * 10000).cast("decimal(38,0)")
-    with_x = dated.withColumn("_x", x)
-    n = F.count("_x").over(day)
-    s1 = F.sum("_x").over(day)
-    s2 = F.sum(F.col("_x") * F.col("_x")).over(day)
-    stats = with_x.withColumns({
-        "group_mean": s1.cast("double") / n / 10000.0,
-        "group_std": F.sqrt((n * s2 - s1 * s1).cast("double")) / n / 10000.0})
-    return (stats.where((F.col("group_std") > 0)
+    x = F.round(F.col("engagement_rate") * 10000).cast("decimal(19,0)")
+    n, s1, s2 = F.count(x), F.sum(x), F.sum(x * x)
+    per_day = dated.groupBy("region", DATE).agg(
+        (s1.cast("double") / n / 10000.0).alias("group_mean"),
+        (F.sqrt((n * s2 - s1 * s1).cast("double")) / n / 10000.0).alias("group_std"))
+    return (dated.join(per_day, ["region", DATE]).where((F.col("group_std") > 0)
                         & (F.col("engagement_rate") > F.col("group_mean") + 3 * F.col("group_std")))
             .select(*_VIDEO, DATE, "engagement_rate", "group_mean", "group_std"))
 
@@ -208,7 +204,7 @@ def channel_rank_history(dated: DataFrame, k: int = 10) -> DataFrame:
         "region", "channel_title", F.col(DATE).alias("_from"), F.lead(DATE).over(w).alias("_until"),
         F.sum("_v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cumulative_views"))
     region_dates = daily.groupBy("region").agg(F.array_sort(F.collect_set(DATE)).alias("_dates"))
-    covered = lookup_join(spans, region_dates, ["region"], "inner").select(
+    covered = spans.join(region_dates, "region").select(
         "region", "channel_title", "cumulative_views",
         F.explode(F.filter("_dates", lambda d: (d >= F.col("_from"))
                            & (F.col("_until").isNull() | (d < F.col("_until"))))).alias(DATE))
@@ -282,7 +278,7 @@ def category_coverage_gaps(snapshots: DataFrame, dimension: DataFrame) -> DataFr
     """Category ids used by snapshots that the region's dimension does not name."""
     named = dimension.where(F.col("category_name").isNotNull()).select("category_id", "region").distinct()
     used = snapshots.where(F.col("category_id").isNotNull())
-    missing = lookup_join(used, named, ["category_id", "region"], "left_anti")
+    missing = used.join(named, ["category_id", "region"], "left_anti")
     return missing.groupBy("category_id", "region").agg(
         F.count(F.lit(1)).alias("snapshots"), F.sum("views").alias("views"),
         F.min(DATE).alias("first_date"), F.max(DATE).alias("last_date"))
@@ -310,15 +306,14 @@ def heavy_hitter_channels(lines: DataFrame, min_share: float = 0.01) -> DataFram
 
     Counted with a partial (map-side) aggregation per (region, channel), so a
     dominant channel is reduced before the shuffle; the counts are exact, which
-    is within any error bound. Shares need the region's line total, taken from
-    a per-region aggregate joined back as a small lookup.
+    is within any error bound. A region's total is the sum of its channels' counts, so
+    the lines are read once.
     """
     keyed = lines.select(region_key("region").alias("region"), "channel_title")
-    per_channel = keyed.where(F.col("channel_title").isNotNull()).groupBy("region", "channel_title").agg(
-        F.count(F.lit(1)).alias("approx_lines"))
-    totals = keyed.groupBy("region").agg(F.count(F.lit(1)).alias("_n"))
-    joined = lookup_join(per_channel, totals, ["region"], "inner")
-    return (joined.where(F.col("approx_lines") >= F.lit(min_share) * F.col("_n"))
+    per_channel = keyed.groupBy("region", "channel_title").agg(F.count(F.lit(1)).alias("approx_lines"))
+    total = F.sum("approx_lines").over(Window.partitionBy("region"))
+    return (per_channel.withColumn("_n", total)
+            .where(F.col("channel_title").isNotNull() & (F.col("approx_lines") >= F.lit(min_share) * F.col("_n")))
             .select("region", "channel_title", "approx_lines"))
 
 

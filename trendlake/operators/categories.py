@@ -8,7 +8,6 @@ from pyspark.sql import types as T
 
 from trendlake.functions import region_from_path, region_key, whole_number
 from trendlake.operators.cleaning import as_timestamp
-from trendlake.operators.joins import lookup_join
 
 UNKNOWN_CATEGORY_PREFIX = "Unknown Category "
 
@@ -61,10 +60,10 @@ def with_category_names(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """Attach the regional category name to every fact row; the row count never changes.
 
     The dimension has one row per (category_id, region), so the left join
-    cannot multiply rows; it is broadcast after a size check.
+    cannot multiply rows. Spark broadcasts it as long as it measures small.
     """
     dim = dimension.select("category_id", "region", F.col("category_name").alias("_dim_name"))
-    joined = lookup_join(facts, dim, ["category_id", "region"], "left")
+    joined = facts.join(dim, ["category_id", "region"], "left")
     return joined.withColumn("category_name", category_label("_dim_name")).drop("_dim_name")
 
 

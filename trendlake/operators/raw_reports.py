@@ -118,8 +118,8 @@ def document_validation(documents: DataFrame) -> DataFrame:
 
 def normalised_title(c="channel_title"):
     """Channel title with outer white space trimmed, inner runs collapsed, lower-cased."""
-    t = F.regexp_replace(F.col(c), r"^\s+|\s+$", "")
-    return F.lower(F.regexp_replace(t, r"\s+", " "))
+    t = F.regexp_replace(F.col(c), r"(?U)^\s+|\s+$", "")
+    return F.lower(F.regexp_replace(t, r"(?U)\s+", " "))
 
 
 def channel_title_variants(lines: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def category_rows_for_date(docs: DataFrame, date: str, run_ts=None):
     if not date:
         raise ValueError("a date (yyyy-MM-dd) is required")
     day = latest_versions(docs.where(F.col("date") == F.lit(date)))
-    report = file_load_report(day).cache()
+    report = file_load_report(day)
     summary = report.agg(F.count(F.lit(1)).alias("files"), F.count_if(F.col("status") == "ok").alias("ok")).first()
     if summary["files"] == 0:
         raise FileNotFoundError(f"no category files for date {date}")

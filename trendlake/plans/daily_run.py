@@ -32,7 +32,7 @@ def run_daily(spark: SparkSession, fetch_log: DataFrame, documents: DataFrame, c
     quality and publish gold only when the gate passes.
     """
     steps = []
-    outcomes = run_outcomes(fetch_log).cache()
+    outcomes = run_outcomes(fetch_log)
     failed_runs = alert_failed_runs(outcomes)
     runs = outcomes.count()
     steps.append(("ingest", len(failed_runs) < runs, runs, f"{len(failed_runs)} runs failed in every region"))
@@ -58,7 +58,7 @@ def run_daily(spark: SparkSession, fetch_log: DataFrame, documents: DataFrame, c
         table = categories_job.write_category_partitions(spark, rows, f"{root}/silver/clean_reference_data")
         steps.append(("silver_categories", True, table.count(), f"date {last_day}"))
     except Exception as exc:
-        steps.append(("silver_categories", False, 0, str(exc)[:300]))
+        steps.append(("silver_categories", False, 0, str(exc)))
 
     silver = statistics_job.read_silver(spark, silver_path)
     report, summary = gold_job.gated_publish(
@@ -75,5 +75,5 @@ def run_daily(spark: SparkSession, fetch_log: DataFrame, documents: DataFrame, c
     message = f"daily run {'succeeded' if ok else 'finished with failures'}: " + "; ".join(
         f"{s[0]}={'ok' if s[1] else 'failed'}" for s in steps)
     (log.info if ok else log.warning)(message)
-    steps.append(("notify", True, len(steps), message[:500]))
+    steps.append(("notify", True, len(steps), message))
     return spark.createDataFrame(steps, STEP_SCHEMA)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from trendlake.operators import gold
 from trendlake.operators.categories import with_category_names
 from trendlake.operators.cleaning import latest_snapshots
 from trendlake.operators.quality import run_quality_suite
+from trendlake.plans.statistics_job import in_same_partitions
 from trendlake.sinks.writers import register_table, write_partitioned
 
 log = logging.getLogger(__name__)
@@ -20,12 +22,8 @@ DAY = ["region", "trending_date_parsed"]
 
 
 def build_gold(snapshots: DataFrame, dimension: DataFrame, run_ts) -> dict:
-    """The three gold tables from the latest silver snapshots, sharing one run time.
-
-    The named snapshots feed two tables; they are cached so the dimension
-    join runs once for both.
-    """
-    named = with_category_names(snapshots, dimension).cache()
+    """The three gold tables from the latest silver snapshots, sharing one run time."""
+    named = with_category_names(snapshots, dimension)
     return {
         "trending_analytics": gold.trending_daily_summary(snapshots, run_ts),
         "channel_analytics": gold.channel_rankings(named, run_ts),
@@ -35,16 +33,19 @@ def build_gold(snapshots: DataFrame, dimension: DataFrame, run_ts) -> dict:
 
 def publish_gold(spark: SparkSession, tables: dict, gold_root: str, run_ts,
                  database: str | None = GOLD_DATABASE) -> DataFrame:
-    """Write each gold table as Parquet partitioned by region, replacing the
-    previous version, and register it. Returns one row per table."""
-    rows = []
+    """Write each gold table as Parquet partitioned by region and register it.
+
+    Every publish writes to a folder of its own. Only when all tables are
+    written do their names point to the new folders, so a failed write leaves the
+    previous tables as they were. Returns one row per table."""
+    run, rows = f"run-{uuid.uuid4().hex[:12]}", []
+    paths = {name: f"{gold_root.rstrip('/')}/{name}/{run}" for name in tables}
     for name, df in tables.items():
-        path = f"{gold_root.rstrip('/')}/{name}"
-        write_partitioned(df, path, ["region"], mode="overwrite")
-        written = spark.read.parquet(path).count()
+        write_partitioned(df, paths[name], ["region"], mode="overwrite")
+    for name, path in paths.items():
         if database:
             register_table(spark, database, name, path)
-        rows.append((name, True, written))
+        rows.append((name, True, spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, "table_name string, published boolean, rows_written bigint") \
         .withColumn("aggregated_at", F.lit(run_ts).cast("timestamp"))
 
@@ -69,11 +70,6 @@ def gated_publish(spark: SparkSession, silver_loader, snapshots: DataFrame, dime
     return publish_gold(spark, tables, gold_root, run_ts, database), summary
 
 
-def touched_days(new_rows: DataFrame) -> DataFrame:
-    """Distinct (region, trending_date_parsed) groups holding new rows."""
-    return new_rows.select(*DAY).distinct()
-
-
 def refresh_category_share(spark: SparkSession, gold_path: str, silver: DataFrame, dimension: DataFrame,
                            new_rows: DataFrame, run_ts) -> None:
     """Recompute the category share table only for region-days touched by new rows.
@@ -85,7 +81,5 @@ def refresh_category_share(spark: SparkSession, gold_path: str, silver: DataFram
     partitions (dynamic overwrite), and every other day keeps its rows and
     original run time.
     """
-    days = touched_days(new_rows)
-    affected = silver.join(days, [silver[c].eqNullSafe(days[c]) for c in DAY], "left_semi")
-    named = with_category_names(latest_snapshots(affected), dimension)
+    named = with_category_names(latest_snapshots(in_same_partitions(silver, new_rows)), dimension)
     write_partitioned(gold.category_view_share(named, run_ts), gold_path, DAY, replace_partitions=True)

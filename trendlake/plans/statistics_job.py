@@ -8,6 +8,7 @@ import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trendlake.functions import utc_date, utc_midnight
 from trendlake.operators.cleaning import (DEFAULT_JOB_NAME, DEFAULT_REGIONS, clean_snapshots,
@@ -69,8 +70,9 @@ def run_statistics_to_silver(spark: SparkSession, csv_lines: DataFrame | None, d
         F.count_if(F.col(c.replace("null_", "")).isNull()).alias(c) for c in profile if c.startswith("null_")],
         F.count_if(F.col("views") < 0).alias("negative_views"))
     if conformed.where(in_scope & F.col("video_id").isNotNull()).isEmpty():
-        log.info("statistics_to_silver: empty input, nothing written")
-        return {"read": 0, "region_kept": 0, "key_kept": 0, "deduplicated": 0, "written": 0, "path": None}
+        log.info("statistics_to_silver: no row to keep, nothing written")
+        kept = conformed.agg(F.count(F.lit(1)).alias("read"), F.count_if(in_scope).alias("region_kept")).first()
+        return {**kept.asDict(), "key_kept": 0, "deduplicated": 0, "written": 0, "path": None}
     write_partitioned(observed, silver_path, SILVER_PARTITIONS, mode="append")
     counts = dict(read_obs.get)
     out = dict(written_obs.get)
@@ -116,6 +118,19 @@ def write_silver(df: DataFrame, silver_path: str, mode: str = "append", replace_
                       replace_partitions=replace_partitions)
 
 
+def in_same_partitions(table: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """The rows of a table stored by region and trending day whose partition has new rows.
+
+    Spark prunes partitions at run time for plain equality only, so rows
+    without a day are matched by region on their own.
+    """
+    region, day = SILVER_PARTITIONS
+    touched = new_rows.select(region, day).distinct()
+    dated = table.join(touched.where(F.col(day).isNotNull()), [region, day], "left_semi")
+    undated = table.where(F.col(day).isNull()).join(touched.where(F.col(day).isNull()).select(region), region, "left_semi")
+    return dated.unionByName(undated)
+
+
 def merge_into_silver(spark: SparkSession, silver_path: str, new_rows: DataFrame) -> None:
     """Upsert ``new_rows`` into the silver table at ``silver_path``.
 
@@ -127,14 +142,14 @@ def merge_into_silver(spark: SparkSession, silver_path: str, new_rows: DataFrame
     They are then swapped in with a dynamic partition overwrite, so each
     partition is replaced as a whole, and the staging copy is removed.
     """
-    touched = new_rows.select(*SILVER_PARTITIONS).distinct()
-    silver = read_silver(spark, silver_path)
-    existing = silver.join(touched, [silver[c].eqNullSafe(touched[c]) for c in SILVER_PARTITIONS], "left_semi")
-    merged = merge_latest(existing, new_rows)
-    staging = new_run_folder(spark, "silver-merge")
+    added, staging = new_run_folder(spark, "silver-new"), new_run_folder(spark, "silver-merge")
+    write_silver(new_rows, added, mode="overwrite")   # computed once, used for the partitions and the rows
+    new_rows = read_silver(spark, added)
+    merged = merge_latest(in_same_partitions(read_silver(spark, silver_path), new_rows), new_rows)
     write_silver(merged, staging, mode="overwrite")
     write_silver(read_silver(spark, staging), silver_path, replace_partitions=True)
     remove_own_folder(spark, staging)
+    remove_own_folder(spark, added)
 
 
 def end_of_day(day_col) -> F.Column:
@@ -181,21 +196,20 @@ def backfill_days(spark: SparkSession, csv_lines: DataFrame, silver_path: str, s
                   regions=DEFAULT_REGIONS, job_name: str = DEFAULT_JOB_NAME, after_day=None) -> list:
     """Merge raw lines into silver one landing day at a time, in date order.
 
-    All days are cleaned in one pass into ``state_path/batches``; each
+    All days still to do are cleaned in one pass into a staging table; each
     iteration then merges one day's partition. ``after_day(day, new_rows,
     run_ts)``, when given, runs after each day's merge (for example to
     refresh gold for the days it touched). Only then is the day recorded as
     finished in ``state_path/done``, so a restarted backfill (same
-    ``state_path``) resumes at the first unfinished day. Returns the days
+    ``state_path``) resumes at the first unfinished day and takes in days that landed since. Returns the days
     processed in this call.
     """
-    batches, progress_path = f"{state_path}/batches", f"{state_path}/done"
+    batches, progress_path = new_run_folder(spark, "backfill-days"), f"{state_path}/done"
     done = _finished_days(spark, progress_path)
-    if done is None:
-        stage_daily_batches(csv_lines, batches, regions, job_name)
-    staged = spark.read.parquet(batches)
-    days = [r[0] for r in staged.select(BATCH).distinct().orderBy(BATCH).collect()]
-    todo = [d for d in days if done is None or d > done]
+    landed = utc_date("landed_at")
+    stage_daily_batches(csv_lines.where(~landed.isin(done)) if done else csv_lines, batches, regions, job_name)
+    staged = spark.read.schema(T.StructType([*SILVER_SCHEMA.fields, T.StructField(BATCH, T.DateType())])).parquet(batches)
+    todo = [r[0] for r in staged.select(BATCH).distinct().orderBy(BATCH).collect()]
     for day in todo:
         rows = staged.where(F.col(BATCH) == F.lit(day)).select(*SILVER_COLUMNS)
         run_ts = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
@@ -203,11 +217,12 @@ def backfill_days(spark: SparkSession, csv_lines: DataFrame, silver_path: str, s
         if after_day is not None:
             after_day(day, rows, run_ts)
         spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(progress_path)
+    remove_own_folder(spark, batches)
     return todo
 
 
-def _finished_days(spark: SparkSession, progress_path: str):
-    """The last day a backfill recorded as finished, or None before the first."""
+def _finished_days(spark: SparkSession, progress_path: str) -> list:
+    """The landing days that a backfill recorded as finished."""
     if not path_exists(spark, progress_path):
-        return None
-    return spark.read.parquet(progress_path).agg(F.max("day")).first()[0]
+        return []
+    return [r[0] for r in spark.read.parquet(progress_path).select("day").distinct().collect()]

@@ -314,10 +314,21 @@ def warning_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every quality check of the silver table with the overall verdict."""
-    report = quality.table_checks(read_table(spark, data_dir, "silver_snapshots"), "clean_statistics",
-                                  now=GATE_NOW)
-    return quality.with_verdict(report).select(
-        "check", "table", "column", "passed", "value", "threshold", "quality_passed")
+    report = quality.suite_report(
+        spark, {"clean_statistics": lambda: read_table(spark, data_dir, "silver_snapshots")}, now=GATE_NOW)
+    return report.select("check", "table", "column", "passed", "value", "threshold", "quality_passed")
+
+
+def silver_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checks of the statistics and category silver tables in one report, with totals and a verdict."""
+    def reference_data():
+        run_ts = dt.datetime(2024, 3, 22, 3, tzinfo=dt.timezone.utc)
+        rows, _ = categories_job.category_rows_for_date(read_table(spark, data_dir, "category_docs"), "2024-03-22", run_ts)
+        return rows.select(*CATEGORY_SILVER_COLUMNS)
+
+    return quality.suite_report(spark, {
+        "clean_statistics": lambda: read_table(spark, data_dir, "silver_snapshots"),
+        "clean_reference_data": reference_data}, now=GATE_NOW)
 
 
 def quality_sample_rowcount(spark: SparkSession, data_dir: str, n: int = 10_000) -> DataFrame:
@@ -350,10 +361,11 @@ def row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics_job.accounting_rows(spark, counts)
 
 
-def _silver_copy(spark, data_dir) -> str:
-    """A silver table (partitioned by region) holding the rows of silver_snapshots."""
+def _silver_copy(spark, data_dir, latest: bool = True) -> str:
+    """A silver table loaded from silver_snapshots, with the latest version of each key or with all."""
     folder = new_run_folder(spark, "silver")
-    statistics_job.write_silver(read_table(spark, data_dir, "silver_snapshots"), folder, mode="overwrite")
+    rows = latest_silver(spark, data_dir) if latest else read_table(spark, data_dir, "silver_snapshots")
+    statistics_job.write_silver(rows, folder, mode="overwrite")
     return folder
 
 
@@ -403,7 +415,7 @@ def _refresh_share_table(spark, silver_path, dim, gold_path, new_rows, run_ts) -
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the category share table, merge new silver rows, refresh only the touched region-days."""
     silver_path = _silver_copy(spark, data_dir)
-    dim = dimension(spark, data_dir).cache()
+    dim = dimension(spark, data_dir)
     gold_path = new_run_folder(spark, "gold-category")
     _build_share_table(spark, silver_path, dim, gold_path, EARLIER_RUN_TS)
     new_rows = _new_silver_rows(spark, data_dir)
@@ -422,7 +434,7 @@ def daily_backfill_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     silver_path = _silver_copy(spark, data_dir)
     state = new_run_folder(spark, "backfill-state")
     gold_path = new_run_folder(spark, "backfill-gold")
-    dim = dimension(spark, data_dir).cache()
+    dim = dimension(spark, data_dir)
     _build_share_table(spark, silver_path, dim, gold_path, EARLIER_RUN_TS)
 
     def refresh(day, new_rows, run_ts):
@@ -479,7 +491,7 @@ def partition_replace_evolution(spark: SparkSession, data_dir: str) -> DataFrame
 
 def table_registration_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the silver table by name with its partitions and count rows per region through it."""
-    name = register_table(spark, "cleansed", "clean_statistics", _silver_copy(spark, data_dir))
+    name = register_table(spark, "cleansed", "clean_statistics", _silver_copy(spark, data_dir, latest=False))
     return spark.sql(f"SELECT region, count(*) AS rows FROM {name} GROUP BY region")
 
 
@@ -504,53 +516,47 @@ def csv_roundtrip_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streaming jobs
 
-def _stream(spark, data_dir, table):
-    """A landed table of ``data_dir`` read as a stream of its files."""
-    schema = read_table(spark, data_dir, table).schema
-    return streaming_jobs.file_stream(spark, data_dir, f"{table}.parquet", schema)
-
-
 def silver_incremental_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw-to-silver as a checkpointed file stream over both feeds."""
-    return streaming_jobs.silver_stream(spark, _stream(spark, data_dir, "trend_csv_rows"),
-                                        _stream(spark, data_dir, "api_responses"),
+    return streaming_jobs.silver_stream(spark, streaming_jobs.table_stream(spark, data_dir, "trend_csv_rows"),
+                                        streaming_jobs.table_stream(spark, data_dir, "api_responses"),
                                         new_run_folder(spark, "silver-stream"))
 
 
 def streaming_region_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region and trending day, on-time lines, videos and peak views from the line stream."""
-    return streaming_jobs.region_day_summary_stream(spark, _stream(spark, data_dir, "trend_csv_rows"),
+    return streaming_jobs.region_day_summary_stream(spark, streaming_jobs.table_stream(spark, data_dir, "trend_csv_rows"),
                                                     new_run_folder(spark, "region-day-stream"))
 
 
 def streaming_arrival_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notification stream with redeliveries (within 24 hours of a kept one) dropped."""
-    return streaming_jobs.arrival_dedupe_stream(spark, _stream(spark, data_dir, "file_arrivals"),
+    return streaming_jobs.arrival_dedupe_stream(spark, streaming_jobs.table_stream(spark, data_dir, "file_arrivals"),
                                                 new_run_folder(spark, "arrival-dedupe"))
 
 
 def streaming_fetch_failure_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly per-region fetch failures from the fetch-log stream."""
-    return streaming_jobs.fetch_failure_windows_stream(spark, _stream(spark, data_dir, "fetch_log"),
+    return streaming_jobs.fetch_failure_windows_stream(spark, streaming_jobs.table_stream(spark, data_dir, "fetch_log"),
                                                        new_run_folder(spark, "fetch-failures"))
 
 
 def sliding_landing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and videos landed per region in six-hour windows sliding by one hour."""
-    return streaming_jobs.sliding_landing_stream(spark, _stream(spark, data_dir, "trend_csv_rows"),
+    return streaming_jobs.sliding_landing_stream(spark, streaming_jobs.table_stream(spark, data_dir, "trend_csv_rows"),
                                                  new_run_folder(spark, "landing-windows"))
 
 
 def streaming_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category view shares kept current as raw lines stream in."""
-    out = streaming_jobs.category_share_stream(spark, _stream(spark, data_dir, "trend_csv_rows"),
+    out = streaming_jobs.category_share_stream(spark, streaming_jobs.table_stream(spark, data_dir, "trend_csv_rows"),
                                                dimension(spark, data_dir), new_run_folder(spark, "share-stream"))
     return out.select(*GOLD_CATEGORY_COLUMNS)
 
 
 def category_refresh_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver category table kept current from file-arrival notifications."""
-    return streaming_jobs.category_refresh_stream(spark, _stream(spark, data_dir, "file_arrivals"),
+    return streaming_jobs.category_refresh_stream(spark, streaming_jobs.table_stream(spark, data_dir, "file_arrivals"),
                                                   read_table(spark, data_dir, "category_docs"),
                                                   new_run_folder(spark, "category-refresh"))
 

@@ -78,6 +78,13 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, through the cluster's filesystem layer."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hadoop_path).isDirectory()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the cluster's filesystem layer."""
     jvm = spark.sparkContext._jvm

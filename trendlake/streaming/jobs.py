@@ -4,8 +4,8 @@ Every job reads a folder of files as a stream with a declared schema and a
 checkpoint, so each file is processed once and a restart resumes where the
 last committed batch ended. Batches are written idempotently: each batch
 replaces only its own partitions (``_batch=<id>``), so a batch replayed after a
-failure leaves no duplicates. A job's table and checkpoint live together
-under one folder; starting over means using a new folder.
+failure leaves no duplicates. A job's tables lie in its checkpoint folder, so
+that removing the checkpoint to start over removes them too.
 """
 
 from __future__ import annotations
@@ -17,19 +17,17 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from trendlake.functions import region_from_path, region_key, utc_midnight
+from trendlake.functions import region_from_path, region_key, utc_date, utc_midnight
 from trendlake.operators import gold
 from trendlake.operators.categories import file_load_report, flatten_category_items, has_items, with_category_names
 from trendlake.operators.cleaning import DEFAULT_JOB_NAME, DEFAULT_REGIONS, latest_per_key
 from trendlake.operators.conform import conform_api, conform_csv
 from trendlake.operators.ingestion import arrival_records
-from trendlake.operators.joins import lookup_join
 from trendlake.plans.categories_job import latest_versions
-from trendlake.plans.statistics_job import BATCH, RECENCY, latest_across_batches, silver_rows_with_recency
+from trendlake.plans.statistics_job import BATCH, RECENCY, in_same_partitions, latest_across_batches, silver_rows_with_recency
 from trendlake.schemas import CATEGORY_SILVER_COLUMNS, SILVER_COLUMNS, SILVER_PARTITIONS, SILVER_SCHEMA, SNAPSHOT_KEY
-from trendlake.session import new_run_folder, path_exists, remove_own_folder
+from trendlake.session import is_folder, new_run_folder, path_exists, remove_own_folder
 from trendlake.sinks.writers import write_partitioned
 
 log = logging.getLogger(__name__)
@@ -44,6 +42,15 @@ def file_stream(spark: SparkSession, folder: str, file_glob: str, schema: T.Stru
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A landed table read as a stream of its files: one file, or a folder of part files."""
+    path = f"{data_dir.rstrip('/')}/{table}.parquet"
+    schema = spark.read.parquet(path).schema
+    if is_folder(spark, path):
+        return file_stream(spark, path, "*", schema, max_files_per_trigger)
+    return file_stream(spark, data_dir, f"{table}.parquet", schema, max_files_per_trigger)
+
+
 def run_until_caught_up(stream: DataFrame, process_batch, checkpoint: str, output_mode: str = "append") -> None:
     """Process everything available now in micro-batches, then stop.
 
@@ -83,7 +90,7 @@ def silver_stream(spark: SparkSession, csv_stream: DataFrame | None, api_stream:
     conformed = parts[0]
     for p in parts[1:]:
         conformed = conformed.unionByName(p)
-    table = f"{root}/table"
+    table = f"{root}/checkpoint/table"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -96,6 +103,9 @@ def silver_stream(spark: SparkSession, csv_stream: DataFrame | None, api_stream:
 
 
 def read_silver_stream_table(spark: SparkSession, table: str) -> DataFrame:
+    """Silver as readers see it; empty before the first batch."""
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], SILVER_SCHEMA).select(*SILVER_COLUMNS)
     return latest_across_batches(spark.read.parquet(table))
 
 
@@ -106,7 +116,7 @@ def region_day_summary_stream(spark: SparkSession, csv_stream: DataFrame, root:
     """Per (region, trending day) lines, distinct videos and peak views from on-time lines.
 
     A line is late when it lands more than ``lateness_hours`` after the end
-    of its trending day; late lines go to ``root/late``. On-time lines are
+    of its trending day; late lines go to their own table, ``late``. On-time lines are
     pre-aggregated per (region, day, video) in each batch; the final counts
     combine the batches.
     """
@@ -114,7 +124,7 @@ def region_day_summary_stream(spark: SparkSession, csv_stream: DataFrame, root:
         F.col("trending_date_parsed").isNotNull() & F.col("video_id").isNotNull())
     deadline = utc_midnight(F.date_add("trending_date_parsed", 1)) + F.expr(
         f"INTERVAL {int(lateness_hours)} HOURS")
-    partial_path, late_path = f"{root}/partial", f"{root}/late"
+    partial_path, late_path = f"{root}/checkpoint/partial", f"{root}/checkpoint/late"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         flagged = batch.withColumn("_late", F.col("recency_ts") > deadline)
@@ -131,72 +141,73 @@ def region_day_summary_stream(spark: SparkSession, csv_stream: DataFrame, root:
 
 _KEPT = T.StructType([T.StructField("arrival_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
                       T.StructField("payload", T.StringType())])
-_LAST_KEPT = T.StructType([T.StructField("last_kept", T.TimestampType())])
 
 
-def _drop_redeliveries(window: dt.timedelta):
-    def step(key, frames, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        last = state.get[0] if state.exists else None
-        rows = pd.concat(list(frames)).sort_values(["received_at", "payload"], kind="stable")
-        keep = []
-        for ts in rows["received_at"]:
-            ts = pd.Timestamp(ts)
-            if last is not None and ts - pd.Timestamp(last) <= window:
-                keep.append(False)
-            else:
-                keep.append(True)
-                last = ts
-        state.update((pd.Timestamp(last).to_pydatetime(),))
-        state.setTimeoutTimestamp(int(pd.Timestamp(last).timestamp() * 1000) + int(window.total_seconds() * 1000))
-        yield rows[keep][["arrival_id", "received_at", "payload"]]
-    return step
+def drop_redeliveries(arrivals: DataFrame, window_hours: int = 24) -> DataFrame:
+    """Drop each row with an earlier kept row of its arrival_id at most ``window_hours`` before it.
+
+    Spark sorts the rows by id and time. Tasks then pass over them in order and
+    remember the last kept time of the current id only.
+    """
+    window = pd.Timedelta(hours=window_hours)
+
+    def scan(batches):
+        current, last = None, None
+        for rows in batches:
+            keep = []
+            for arrival_id, received in zip(rows["arrival_id"], rows["received_at"]):
+                again = last is not None and arrival_id == current and received - last <= window
+                keep.append(not again)
+                if not again:
+                    current, last = arrival_id, received
+            yield rows[keep]
+
+    return (arrivals.select(*_KEPT.names).repartition("arrival_id")
+            .sortWithinPartitions("arrival_id", "received_at", "payload").mapInPandas(scan, _KEPT))
 
 
 def arrival_dedupe_stream(spark: SparkSession, arrivals_stream: DataFrame, root: str,
                           window_hours: int = 24) -> DataFrame:
-    """Notifications with redeliveries dropped: a row is dropped when an
-    earlier kept row of the same arrival_id was received within
-    ``window_hours`` before it.
+    """Notifications with redeliveries dropped, in whatever order their files land.
 
-    Keyed state holds only the last kept time per arrival id and expires
-    ``window_hours`` after it (event-time timeout on the watermark).
+    Each batch stores its rows. As a late row can change
+    which later ones are kept, the rule of ``drop_redeliveries`` runs over the stored rows when the
+    result is read.
     """
-    window = dt.timedelta(hours=window_hours)
-    kept = (arrivals_stream.withWatermark("received_at", f"{window_hours} hours")
-            .groupBy("arrival_id")
-            .applyInPandasWithState(_drop_redeliveries(window), _KEPT, _LAST_KEPT, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
-    out = f"{root}/kept"
-    (kept.writeStream.format("parquet").option("path", out).option("checkpointLocation", f"{root}/checkpoint")
-     .outputMode("append").trigger(availableNow=True).start().awaitTermination())
-    return spark.read.schema(_KEPT).parquet(out)
+    out = f"{root}/checkpoint/arrivals"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.select(*_KEPT.names), out, batch_id)
+
+    run_until_caught_up(arrivals_stream, process, f"{root}/checkpoint")
+    stored = spark.read.schema(_KEPT).parquet(out) if path_exists(spark, out) else spark.createDataFrame([], _KEPT)
+    return drop_redeliveries(stored, window_hours)
 
 
 def fetch_failure_windows_stream(spark: SparkSession, log_stream: DataFrame, root: str) -> DataFrame:
     """Hourly per-region attempts and failures from the fetch log stream.
 
-    Identical repeated rows are dropped with watermark-bounded state; the
-    hourly aggregates are emitted as they change and the latest version of
-    each window is kept.
+    Each batch stores its rows by day and recomputes the days that it touched,
+    so rows count however late they arrive. Identical rows count once.
     """
-    deduped = log_stream.withWatermark("fetched_at", "1 hour").dropDuplicates()
-    windows = deduped.groupBy(F.window("fetched_at", "1 hour").alias("w"), "region").agg(
-        F.count(F.lit(1)).alias("attempts"), F.count_if(~F.col("ok")).alias("failures"),
-        F.sort_array(F.collect_set(F.when(~F.col("ok"), F.col("feed")))).alias("feeds_failed"))
-    out = f"{root}/windows"
+    rows_path, out = f"{root}/checkpoint/rows", f"{root}/checkpoint/windows"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(F.col("w.start").alias("window_start"), "region", "attempts", "failures",
-                                 "feeds_failed"), out, batch_id)
+        if batch.isEmpty():
+            return
+        write_batch(batch.withColumn("_day", utc_date("fetched_at")), rows_path, batch_id, ["_day"])
+        rows = spark.read.parquet(rows_path)
+        touched = rows.where(F.col(BATCH) == batch_id).select("_day").distinct()
+        hour = F.window("fetched_at", "1 hour").start
+        windows = (rows.join(touched, "_day").drop(BATCH).dropDuplicates().groupBy("_day", hour.alias("window_start"), "region").agg(
+            F.count(F.lit(1)).alias("attempts"), F.count_if(~F.col("ok")).alias("failures"),
+            F.sort_array(F.collect_set(F.when(~F.col("ok"), F.col("feed")))).alias("feeds_failed")))
+        write_partitioned(windows, out, ["_day"], replace_partitions=True)
 
-    run_until_caught_up(windows, process, f"{root}/checkpoint", output_mode="update")
-    latest = spark.read.parquet(out).withColumn("_v", F.row_number().over(
-        Window.partitionBy("window_start", "region").orderBy(F.col(BATCH).desc())))
-    return latest.where((F.col("_v") == 1) & (F.col("failures") > 0)).select(
-        "window_start", "region", "attempts", "failures", "feeds_failed")
+    run_until_caught_up(log_stream, process, f"{root}/checkpoint")
+    columns = "window_start timestamp, region string, attempts bigint, failures bigint, feeds_failed array<string>"
+    found = spark.read.schema(columns).parquet(out) if path_exists(spark, out) else spark.createDataFrame([], columns)
+    return found.where("failures > 0")
 
 
 def sliding_landing_stream(spark: SparkSession, csv_stream: DataFrame, root: str,
@@ -205,7 +216,7 @@ def sliding_landing_stream(spark: SparkSession, csv_stream: DataFrame, root: str
     windowed = csv_stream.select(
         F.window("landed_at", f"{size_hours} hours", f"{slide_hours} hours").start.alias("window_start"),
         region_key("region").alias("region"), "video_id")
-    out = f"{root}/partial"
+    out = f"{root}/checkpoint/partial"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.groupBy("window_start", "region", "video_id").agg(F.count(F.lit(1)).alias("lines")),
@@ -231,8 +242,7 @@ def category_share_stream(spark: SparkSession, csv_stream: DataFrame, dimension:
     are read and rewritten (staged, then swapped in). The share table is then
     recomputed for exactly those region-days.
     """
-    silver_path, gold_path = f"{root}/silver", f"{root}/gold"
-    dim = dimension.cache()
+    silver_path, gold_path = f"{root}/checkpoint/silver", f"{root}/checkpoint/gold"
     conformed = conform_csv(csv_stream)
     tie = [c for c in SILVER_COLUMNS if c not in ("_processed_at", "_job_name")]
 
@@ -240,13 +250,12 @@ def category_share_stream(spark: SparkSession, csv_stream: DataFrame, dimension:
         if batch.isEmpty():
             return
         now = _now()
-        new = silver_rows_with_recency(batch, regions, now, job_name).cache()
-        days = new.select(*SILVER_PARTITIONS).distinct()
-        merged = new
+        added = new_run_folder(spark, f"share-stream-new-{batch_id}")
+        silver_rows_with_recency(batch, regions, now, job_name).write.parquet(added)
+        new = merged = spark.read.schema(_STATE_SCHEMA).parquet(added)
         if path_exists(spark, silver_path):
             state = spark.read.schema(_STATE_SCHEMA).parquet(silver_path)
-            touched = state.join(days, [state[c].eqNullSafe(days[c]) for c in SILVER_PARTITIONS], "left_semi")
-            merged = touched.select(*SILVER_COLUMNS, RECENCY).unionByName(new)
+            merged = in_same_partitions(state, new).select(*SILVER_COLUMNS, RECENCY).unionByName(new)
         latest = latest_per_key(merged, SNAPSHOT_KEY, RECENCY, tie)
         staging = new_run_folder(spark, f"share-stream-staging-{batch_id}")
         write_partitioned(latest, staging, SILVER_PARTITIONS, mode="overwrite")
@@ -254,10 +263,10 @@ def category_share_stream(spark: SparkSession, csv_stream: DataFrame, dimension:
                           silver_path, SILVER_PARTITIONS, replace_partitions=True)
         remove_own_folder(spark, staging)
         state = spark.read.schema(_STATE_SCHEMA).parquet(silver_path)
-        affected = state.join(days, [state[c].eqNullSafe(days[c]) for c in SILVER_PARTITIONS], "left_semi")
-        shares = gold.category_view_share(with_category_names(affected.select(*SILVER_COLUMNS), dim), now)
+        affected = in_same_partitions(state, new)
+        shares = gold.category_view_share(with_category_names(affected.select(*SILVER_COLUMNS), dimension), now)
         write_partitioned(shares, gold_path, SILVER_PARTITIONS, replace_partitions=True)
-        new.unpersist()
+        remove_own_folder(spark, added)
 
     run_until_caught_up(conformed, process, f"{root}/checkpoint")
     return spark.read.parquet(gold_path)
@@ -273,12 +282,12 @@ def category_refresh_stream(spark: SparkSession, arrivals_stream: DataFrame, cat
     the file's rows. Unknown keys and unparseable payloads are ignored; bad
     files are reported and skipped; redeliveries change nothing.
     """
-    versions = latest_versions(category_docs).cache()
-    matched_path, table_path = f"{root}/matched", f"{root}/table"
+    versions = latest_versions(category_docs)
+    matched_path, table_path, loaded_path = (f"{root}/checkpoint/{name}" for name in ("matched", "table", "loaded"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         keys = arrival_records(batch).select(F.col("object_key").alias("path")).distinct()
-        hits = lookup_join(versions, keys, ["path"], "left_semi")
+        hits = versions.join(keys, "path", "left_semi")
         report = file_load_report(hits)
         for bad in report.where(F.col("status") != "ok").select("path", "error").collect():
             log.warning("category file %s: %s", bad["path"], bad["error"])
@@ -291,13 +300,13 @@ def category_refresh_stream(spark: SparkSession, arrivals_stream: DataFrame, cat
         newest = (matched.withColumn("_region", region_from_path("path"))
                   .withColumn("_n", F.row_number().over(w)).where("_n = 1"))
         chosen = versions.join(newest.select("path", "modified_at"), ["path", "modified_at"], "left_semi")
-        if path_exists(spark, table_path):
-            # regions whose newest file is already loaded are left alone
-            current = spark.read.parquet(table_path).select(F.col("_source_file").alias("path")).distinct()
-            chosen = chosen.join(current, ["path"], "left_anti")
+        if path_exists(spark, loaded_path):
+            # Regions whose newest version is loaded are left alone. A rewritten file keeps its path.
+            chosen = chosen.join(spark.read.parquet(loaded_path), ["path", "modified_at"], "left_anti")
         rows = flatten_category_items(chosen, _now()).select(*CATEGORY_SILVER_COLUMNS)
         if not rows.isEmpty():
             write_partitioned(rows, table_path, ["region"], replace_partitions=True)
+            write_batch(chosen.select("path", "modified_at"), loaded_path, batch_id)
 
     run_until_caught_up(arrivals_stream, process, f"{root}/checkpoint")
     if path_exists(spark, table_path):
