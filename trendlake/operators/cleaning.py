@@ -11,7 +11,7 @@ from trendlake.functions import ratio_or_zero
 from trendlake.schemas import COUNTERS, SILVER_COLUMNS, SNAPSHOT_KEY
 
 DEFAULT_REGIONS = ("us", "gb", "ca", "in")
-DEFAULT_JOB_NAME = "bronze_to_silver_statistics"
+DEFAULT_JOB_NAME = "bronze-to-silver-statistics"
 
 
 def as_timestamp(value) -> Column:

@@ -293,7 +293,7 @@ CONFORM_API_RECORDS_SQL = _conformed_api_sql()
 
 
 def statistics_to_silver_sql(run_ts, regions=("us", "gb", "ca", "in"),
-                             job_name: str = "bronze_to_silver_statistics", include_api: bool = True) -> str:
+                             job_name: str = "bronze-to-silver-statistics", include_api: bool = True) -> str:
     """The raw-to-silver rows: both feeds (or only the CSV lines) conformed,
     cleaned and deduplicated."""
     from trendlake.operators.gold import sql_rounded_percentage, sql_timestamp
@@ -436,7 +436,7 @@ FROM T GROUP BY 1 HAVING count(*) >= 2
 """
 
 
-def daily_batches_sql(regions=("us", "gb", "ca", "in"), job_name: str = "bronze_to_silver_statistics") -> str:
+def daily_batches_sql(regions=("us", "gb", "ca", "in"), job_name: str = "bronze-to-silver-statistics") -> str:
     """CSV lines cleaned per landing day: deduplicated within the day, run time the end of that day."""
     from trendlake.operators.gold import sql_rounded_percentage
     from trendlake.schemas import SILVER_COLUMNS

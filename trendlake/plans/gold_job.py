@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trendlake.operators import gold
 from trendlake.operators.categories import with_category_names
 from trendlake.operators.cleaning import latest_snapshots
-from trendlake.operators.quality import run_quality_suite
+from trendlake.operators.quality import DEFAULT_MAX_VIEWS, run_quality_suite
 from trendlake.plans.statistics_job import in_same_partitions
 from trendlake.sinks.writers import register_table, write_partitioned
 
@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 
 GOLD_DATABASE = "aggregated"
 DAY = ["region", "trending_date_parsed"]
+REPORT = "table_name string, published boolean, rows_written bigint, total_views bigint"
 
 
 def build_gold(snapshots: DataFrame, dimension: DataFrame, run_ts) -> dict:
@@ -45,8 +46,9 @@ def publish_gold(spark: SparkSession, tables: dict, gold_root: str, run_ts,
     for name, path in paths.items():
         if database:
             register_table(spark, database, name, path)
-        rows.append((name, True, spark.read.parquet(path).count()))
-    return spark.createDataFrame(rows, "table_name string, published boolean, rows_written bigint") \
+        written = spark.read.parquet(path).agg(F.count(F.lit(1)), F.sum("total_views")).first()
+        rows.append((name, True, *written))
+    return spark.createDataFrame(rows, REPORT) \
         .withColumn("aggregated_at", F.lit(run_ts).cast("timestamp"))
 
 
@@ -62,14 +64,31 @@ def gated_publish(spark: SparkSession, silver_loader, snapshots: DataFrame, dime
     if not summary["quality_passed"]:
         log.warning("quality gate failed; gold left untouched")
         report = spark.createDataFrame(
-            [(name, False, 0) for name in ("trending_analytics", "channel_analytics", "category_analytics")],
-            "table_name string, published boolean, rows_written bigint").withColumn(
+            [(name, False, 0, None) for name in ("trending_analytics", "channel_analytics", "category_analytics")],
+            REPORT).withColumn(
             "aggregated_at", F.lit(None).cast("timestamp"))
         return report, summary
     tables = build_gold(snapshots, dimension, run_ts)
     return publish_gold(spark, tables, gold_root, run_ts, database), summary
 
 
+def repair_and_publish(spark: SparkSession, silver: DataFrame, dimension: DataFrame, quarantine_path: str,
+                       gold_root: str, run_ts, max_views: int = DEFAULT_MAX_VIEWS, gate_limits: dict | None = None,
+                       database: str | None = GOLD_DATABASE) -> DataFrame:
+    """Set rows with impossible view counts aside, then check the rest and publish gold from it.
+
+    An earlier sound version of a quarantined snapshot counts again. One row per
+    gold table: whether it was published, its rows and total views, and how
+    many rows were quarantined.
+    """
+    bad = F.coalesce((F.col("views") < 0) | (F.col("views") > max_views), F.lit(False))
+    silver.where(bad).write.mode("errorifexists").parquet(quarantine_path)
+    sound = silver.where(~bad)
+    report, _ = gated_publish(spark, lambda: sound, latest_snapshots(sound), dimension, gold_root, run_ts,
+                              {"max_views": max_views, **(gate_limits or {})}, database)
+    return report.withColumn("quarantined_rows", F.lit(spark.read.parquet(quarantine_path).count()).cast("bigint"))
+
+
 def refresh_category_share(spark: SparkSession, gold_path: str, silver: DataFrame, dimension: DataFrame,
                            new_rows: DataFrame, run_ts) -> None:
     """Recompute the category share table only for region-days touched by new rows.

@@ -121,14 +121,19 @@ def write_silver(df: DataFrame, silver_path: str, mode: str = "append", replace_
 def in_same_partitions(table: DataFrame, new_rows: DataFrame) -> DataFrame:
     """The rows of a table stored by region and trending day whose partition has new rows.
 
-    Spark prunes partitions at run time for plain equality only, so rows
-    without a day are matched by region on their own.
+    The touched partitions become a filter, so the scan skips all others. The
+    list has one entry per folder, which is what the driver lists anyway.
     """
     region, day = SILVER_PARTITIONS
-    touched = new_rows.select(region, day).distinct()
-    dated = table.join(touched.where(F.col(day).isNotNull()), [region, day], "left_semi")
-    undated = table.where(F.col(day).isNull()).join(touched.where(F.col(day).isNull()).select(region), region, "left_semi")
-    return dated.unionByName(undated)
+    days = {}
+    for r in new_rows.select(region, day).distinct().collect():
+        days.setdefault(r[region], []).append(r[day])
+    touched = F.lit(False)
+    for name, found in days.items():
+        dated = [d for d in found if d is not None]
+        in_days = (F.col(day).isin(dated) if dated else F.lit(False)) | (F.col(day).isNull() if None in found else F.lit(False))
+        touched = touched | (F.col(region).eqNullSafe(F.lit(name)) & in_days)
+    return table.where(touched)
 
 
 def merge_into_silver(spark: SparkSession, silver_path: str, new_rows: DataFrame) -> None:

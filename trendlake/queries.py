@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.functions import utc_date
-from trendlake.operators import (analytics, categories, cleaning, conform, gold, ingestion, quality,
+from trendlake.operators import (analytics, categories, changes, cleaning, conform, gold, ingestion, quality,
                                   raw_reports)
 from trendlake.plans import categories_job, gold_job, io_jobs, statistics_job
 from trendlake.schemas import CATEGORY_SILVER_COLUMNS
 from trendlake.session import new_run_folder
-from trendlake.sinks.writers import register_table, write_partitioned
+from trendlake.sinks.writers import register_table, save_bucketed_table, write_partitioned
 from trendlake.sources.tables import read_table
 from trendlake.streaming import jobs as streaming_jobs
 
@@ -451,7 +451,46 @@ def gated_gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     report, _ = gold_job.gated_publish(
         spark, lambda: silver, cleaning.latest_snapshots(silver), dimension(spark, data_dir),
         new_run_folder(spark, "gold"), RUN_TS, {"now": GATE_NOW})
-    return report
+    return report.select("table_name", "published", "rows_written", "aggregated_at")
+
+
+def silver_repair_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine silver rows with impossible view counts and publish gold from the rest."""
+    folder = new_run_folder(spark, "gold-repair")
+    report = gold_job.repair_and_publish(
+        spark, read_table(spark, data_dir, "silver_snapshots"), dimension(spark, data_dir), f"{folder}/quarantine",
+        f"{folder}/gold", RUN_TS, gate_limits={"now": GATE_NOW})
+    return report.select("table_name", "published", "rows_written", "total_views", "quarantined_rows", "aggregated_at")
+
+
+def bucketed_silver_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store silver bucketed by video, build the three gold tables from it and return the daily summary."""
+    folder = new_run_folder(spark, "bucketed")
+    name = save_bucketed_table(read_table(spark, data_dir, "silver_snapshots"), "cleansed", f"silver_{folder[-12:]}", f"{folder}/silver",
+                               buckets=8, partition_cols=())
+    tables = gold_job.build_gold(cleaning.latest_snapshots(spark.table(name)), dimension(spark, data_dir), RUN_TS)
+    gold_job.publish_gold(spark, tables, f"{folder}/gold", RUN_TS)
+    return spark.table(f"{gold_job.GOLD_DATABASE}.trending_analytics").select(tables["trending_analytics"].columns)
+
+
+def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which snapshots a merge into silver added or changed, and in which columns."""
+    before = latest_silver(spark, data_dir)
+    feed = changes.change_feed(before, statistics_job.merge_latest(before, _new_silver_rows(spark, data_dir)))
+    folder = new_run_folder(spark, "silver-changes")
+    feed.write.parquet(folder)
+    return spark.read.parquet(folder).select("video_id", "region", "trending_date_parsed", "change", "changed_columns",
+                                             "views_before", F.col("views").alias("views_after"))
+
+
+def daily_summary_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each daily regional total was restated by later silver runs."""
+    return changes.daily_restatements(read_table(spark, data_dir, "silver_snapshots"))
+
+
+def landing_zone_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that were fetched, stored or announced, and what is missing for each."""
+    return ingestion.landing_reconcile(*(read_table(spark, data_dir, t) for t in ("fetch_log", "api_responses", "category_docs", "file_arrivals")))
 
 
 def gold_totals_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,6 +130,8 @@ def save_bucketed_table(df: DataFrame, database: str, table: str, path: str, buc
     db, tb = _check(database), _check(table)
     name = f"{db}.{tb}"
     df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-    (df.write.mode("overwrite").bucketBy(buckets, bucket_col).sortBy(bucket_col)
-     .partitionBy(*partition_cols).option("path", path).saveAsTable(name))
+    writer = df.write.mode("overwrite").bucketBy(buckets, bucket_col).sortBy(bucket_col)
+    if partition_cols:
+        writer = writer.partitionBy(*partition_cols)
+    writer.option("path", path).saveAsTable(name)
     return name
