@@ -10,10 +10,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendlake.llm.common import in_slices
 from trendlake.llm.tokens import CUT, WordMemo, default_tokenizer, load_tokenizer, words_of
 
 CHUNK_BYTES = 512  # mean length of a chunk; a power of two
-KEPT_CHUNKS = 20_000  # chunks in each of the two generations that a worker keeps
+KEPT_CHUNKS = 10_000  # chunks in each of the two generations that a worker keeps
 # A fixed random number for each byte, from a multiplicative rule.
 GEAR = ((np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.uint32)
 
@@ -94,9 +95,9 @@ def _encoder(path: str) -> ChunkEncoder:
     return ChunkEncoder(path)
 
 
-@lru_cache(maxsize=2)
-def _decoder(path: str):
-    return load_tokenizer(path)
+def decode(ids: bytes | None, path: str) -> str:
+    """The text of binary token ids, special tokens included."""
+    return load_tokenizer(path).decode(np.frombuffer(ids or b"", "<u4").tolist(), skip_special_tokens=False)
 
 
 def encode_texts(text: Column, tokenizer_path: str | None = None) -> Column:
@@ -111,7 +112,7 @@ def encode_texts(text: Column, tokenizer_path: str | None = None) -> Column:
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _encoder(path)
-        for texts in batches:
+        for texts in in_slices(batches):
             yield pd.Series([encoder.encode(t) for t in texts], dtype=object)
     return encode(text)
 
@@ -121,15 +122,26 @@ def decode_ids(ids: Column, tokenizer_path: str | None = None) -> Column:
     path = tokenizer_path or default_tokenizer()
 
     @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = _decoder(path)
-        for rows in batches:
-            yield pd.Series([tokenizer.decode(np.frombuffer(x or b"", "<u4").tolist(), skip_special_tokens=False) for x in rows], dtype=object)
-    return decode(ids)
+    def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for rows in in_slices(batches):
+            yield pd.Series([decode(x, path) for x in rows], dtype=object)
+    return texts(ids)
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens`` to documents, and ``decoded``, the text that the ids give back."""
-    return (docs.withColumn("token_ids", encode_texts(F.col("text"), tokenizer_path))
-            .withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
-            .withColumn("decoded", decode_ids(F.col("token_ids"), tokenizer_path)))
+    """Add ``token_ids`` and ``n_tokens`` to documents, and ``decoded``, the text that the ids give back.
+
+    Both directions run in one worker process, which holds less than two.
+    """
+    path = tokenizer_path or default_tokenizer()
+
+    @F.pandas_udf("struct<token_ids: binary, decoded: string>")
+    def there_and_back(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = _encoder(path)
+        for texts in in_slices(batches):
+            ids = [encoder.encode(t) for t in texts]
+            yield pd.DataFrame({"token_ids": pd.Series(ids, dtype=object), "decoded": pd.Series([decode(x, path) for x in ids], dtype=object)})
+
+    return (docs.withColumn("_both", there_and_back("text"))
+            .withColumns({"token_ids": F.col("_both.token_ids"), "n_tokens": (F.octet_length("_both.token_ids") / 4).cast("long"),
+                          "decoded": F.col("_both.decoded")}).drop("_both"))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +14,13 @@ from trendlake.session import new_run_folder
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 
+def in_slices(batches: Iterator[pd.Series], rows: int = 500) -> Iterator[pd.Series]:
+    """Arrow batches in smaller pieces, so that a task holds the results of few texts at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.iloc[at:at + rows]
+
+
 def quoted(name: str) -> str:
     """A column name that is taken literally, dots included."""
     return "`" + name.replace("`", "``") + "`"

@@ -11,11 +11,12 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterable
+from functools import lru_cache
 
 # Characters that some version of the pattern may take for white space; no cut is made after them.
 CUT = re.compile(r"(?<![\s\u180e\u200b\ufeff]) ")
 NO_CUT = re.compile(r"[\s\u180e\u200b\ufeff] ")
-KEPT_WORDS = 600_000  # words whose result a worker keeps; then it starts anew
+KEPT_WORDS = 150_000  # words whose result a worker keeps; then it starts anew
 
 
 def default_tokenizer() -> str:
@@ -23,6 +24,7 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+@lru_cache(maxsize=2)
 def load_tokenizer(path: str):
     """A tokenizer that neither truncates nor pads and keeps to its task's core."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"

@@ -16,7 +16,7 @@ WORD = re.compile(r"\w+")
 BUCKETS = 1 << 20
 
 
-@lru_cache(maxsize=1 << 17)
+@lru_cache(maxsize=1 << 16)
 def word_features(word: str) -> tuple[int, ...]:
     """Hashes of a lower-case word and of its first four and five letters, which stand for its stem."""
     return tuple({crc32(part.encode("utf-8", "replace")) % BUCKETS for part in (word, word[:4], word[:5])})
@@ -39,7 +39,7 @@ def nonnegative_pu_fit(positive: list[np.ndarray], unlabelled: list[np.ndarray],
     """
     if not positive or not unlabelled or prior <= 0:
         return {}, -30.0
-    flat = lambda rows: (np.concatenate(rows).astype(np.int64), np.repeat(np.arange(len(rows)), [len(r) for r in rows]))
+    flat = lambda rows: (np.concatenate(rows), np.repeat(np.arange(len(rows), dtype=np.int32), [len(r) for r in rows]))
     (pf, pr), (uf, ur), np_, nu = flat(positive), flat(unlabelled), len(positive), len(unlabelled)
     seen, usual = np.bincount(pf, minlength=BUCKETS), np.bincount(uf, minlength=BUCKETS)
     apart = seen * np.log((seen + 0.01) / np_ / ((usual + 1) / nu))
@@ -91,7 +91,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_positive: int = 4000, m
 
     @F.pandas_udf("array<int>")
     def features(texts: pd.Series) -> pd.Series:
-        return pd.Series([sorted(text_features(t)) for t in texts], dtype=object)
+        return pd.Series([np.array(sorted(text_features(t)), np.int32) for t in texts], dtype=object)
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("doc_id", kind="stable")
