@@ -72,6 +72,20 @@ def containment(a: bytes, b: bytes) -> float:
     return min(1.0, resemblance(a, b) * distinct_shingles(merged([a, b])) / distinct_shingles(a))
 
 
+def compared(rows: pd.DataFrame, text: str, **others: str) -> pd.DataFrame:
+    """Fingerprints of the text column ``text`` and of ``others``, and how near each of these is.
+
+    For use inside a task that holds the texts anyway. The result has
+    ``fingerprint`` and, for each name in ``others``, ``<name>_fingerprint`` and ``near_<name>``.
+    """
+    found = []
+    for own, *rest in zip(*(rows[c] for c in (text, *others.values()))):  # row by row, as a text may come up again in the next
+        one = fingerprint(own)
+        found.append([one, *(x for other in map(fingerprint, rest) for x in (other, resemblance(one, other)))])
+    names = [x for name in others for x in (f"{name}_fingerprint", f"near_{name}")]
+    return pd.DataFrame(found, columns=["fingerprint", *names], index=rows.index)
+
+
 def with_fingerprints(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Add a binary fingerprint for each text column: ``columns`` maps text columns to new names.
 
@@ -83,7 +97,6 @@ def with_fingerprints(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     def compute(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             texts = (texts,) if isinstance(texts, pd.Series) else texts  # Spark hands a single column over as it is
-            # Row by row, as the same text often comes up again in the next row.
             rows = [tuple(map(fingerprint, row)) for row in zip(*texts)]
             yield pd.DataFrame(rows, columns=[f"f{i}" for i in range(len(columns))], dtype=object)
 
