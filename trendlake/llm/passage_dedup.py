@@ -79,18 +79,21 @@ def _paragraphs(texts: pd.Series, places: pd.Series) -> pd.Series:
 def similar_paragraphs(paragraphs: DataFrame, least: float = 0.8) -> DataFrame:
     """Links ``a``, ``b`` between different paragraphs (``id``, ``paragraph``) with a Jaccard similarity of ``least``.
 
-    Those that share a MinHash band are compared exactly. In a band with over
-    ``CROWD`` paragraphs each is compared with the next ``NEIGHBOURS`` in order of
-    their text and with the first; other bands bring other neighbours together.
+    Both start at the same anchor, so only paragraphs whose first words start
+    another one too are looked at. Those that share a MinHash band are compared exactly. In a band with over
+    ``CROWD`` paragraphs each is compared with the first and with up to
+    ``NEIGHBOURS`` that begin alike; other bands bring other neighbours together.
     """
+    start = F.xxhash64(F.substring_index("paragraph", " ", SHINGLE_WORDS))
+    starts = stored(paragraphs.groupBy(start.alias("start")).agg(F.count("*").alias("n")).filter("n > 1").select("start"), "common-starts")
+    paragraphs = stored(paragraphs.withColumn("start", start).join(starts, "start", "left_semi").select("id", "paragraph"), "varied-paragraphs")
     bands = F.pandas_udf(lambda texts: pd.Series([bands_of(t) for t in texts], dtype=object), "array<long>")
-    groups = (paragraphs.select("id", F.posexplode(bands("paragraph")).alias("band", "key"))
-              .groupBy("band", "key").agg(F.count("*").alias("n"), F.min("id").alias("first")).filter("n > 1"))
-    groups = stored(groups, "paragraph-bands")
-    members = (paragraphs.select("id", F.substring("paragraph", 1, 40).alias("start"), F.posexplode(bands("paragraph")).alias("band", "key"))
-               .join(groups, ["band", "key"]))
-    # Crowded bands are dealt out by the start of the text, so that none meets in one task.
-    lists = (members.withColumn("part", F.when(F.col("n") > CROWD, F.xxhash64("start")).otherwise(0))
+    keys = stored(paragraphs.select("id", F.xxhash64(F.substring("paragraph", 1, 100)).alias("begins"), F.posexplode(bands("paragraph")).alias("band", "key")), "bands")
+    groups = (keys.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("id").alias("first")).filter("n > 1"))
+    groups = stored(groups, "shared-bands")
+    members = stored(keys.join(groups, ["band", "key"]), "band-members")
+    # Crowded bands are dealt out by how their texts begin, so that none meets in one task.
+    lists = (members.withColumn("part", F.when(F.col("n") > CROWD, F.col("begins")).otherwise(0))
              .groupBy("band", "key", "part").agg(F.array_sort(F.collect_list("id")).alias("ids")))
     following = F.explode(F.slice("ids", F.col("i") + 2, F.when(F.size("ids") > CROWD, NEIGHBOURS).otherwise(F.size("ids"))))
     pairs = (lists.filter(F.size("ids") > 1).select("ids", F.posexplode("ids").alias("i", "a")).select("a", following.alias("b"))
