@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -38,7 +39,7 @@ class ChunkEncoder:
     """Encodes texts chunk by chunk; ids are little-endian unsigned 32-bit integers."""
 
     def __init__(self, path: str):
-        self.words = WordMemo(load_tokenizer(path), lambda ids: np.asarray(ids, "<u4").tobytes())
+        self.words = WordMemo(path, lambda ids: pack(f"<{len(ids)}I", *ids))
         self.young: dict[bytes, tuple] = {}
         self.old: dict[bytes, tuple] = {}
 

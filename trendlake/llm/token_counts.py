@@ -26,7 +26,7 @@ def whole_tokens(path: str) -> list[str]:
 
 @lru_cache(maxsize=4)
 def _counts(path: str, whole: tuple[str, ...]) -> WordMemo:
-    return WordMemo(load_tokenizer(path), len, dict.fromkeys(whole, 1))
+    return WordMemo(path, len, dict.fromkeys(whole, 1))
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
