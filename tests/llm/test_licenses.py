@@ -22,3 +22,9 @@ def test_a_licence_at_the_top_holds_for_all(spark):
     files = spark.createDataFrame([("COPYING", "All rights reserved."), ("x", "a"), ("d/e/f", "b")], "path string, text string")
     assert {r.licence for r in scan_licences(files).collect()} == {"all rights reserved"}
     assert scan_licences(files.limit(0)).collect() == []
+
+
+def test_an_unrecognised_licence_file_hides_those_above(spark):
+    files = spark.createDataFrame([("LICENSE", "Released under the MIT License."), ("x", "a"), ("vendor/LICENSE", "terms of our own"), ("vendor/lib/y", "b")], "path string, text string")
+    assert {(r.path, r.licence, r.licence_from) for r in scan_licences(files).collect()} == {
+        ("LICENSE", "MIT", "LICENSE"), ("x", "MIT", "LICENSE"), ("vendor/LICENSE", "unknown", "vendor/LICENSE"), ("vendor/lib/y", "unknown", "vendor/LICENSE")}

@@ -24,6 +24,7 @@ TEMPLATES = {
     "MPL-2.0": ["This file is subject to the terms of the Mozilla Public License, version 2.0."],
     "all rights reserved": ["All rights reserved."],
 }
+UNKNOWN = "unknown"  # the licence of a licence file that no notice fits
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.].*)?$"
 TERM = re.compile(r"\w+(?:\.\d+)?")
 
@@ -69,8 +70,9 @@ def scan_licences(files: DataFrame, templates: dict[str, list[str]] | None = Non
     A line whose TF-IDF cosine to a notice is at least ``least`` states the
     file's licence; the nearest notice wins, then the first by name. A file
     without one takes the licence of the nearest folder at or above its own
-    that has a licence file (of several, the first by path); ``licence_from`` is that file's path, or the
-    file's own. Other files, null texts and null paths outside any such folder
+    that has a licence file (of several, the first by path that has a notice); ``licence_from`` is that file's path, or the
+    file's own. If no notice fits that folder's licence files, the licence is ``UNKNOWN``, as one from further up
+    doesn't hold there. Other files, null texts and null paths outside any such folder
     get nulls.
     """
     templates = templates or TEMPLATES
@@ -98,8 +100,9 @@ def scan_licences(files: DataFrame, templates: dict[str, list[str]] | None = Non
     folder = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
     own = stored(files.select(*others, match("text").alias("_own")).withColumn("_folder", folder), "notices")
 
-    stated = (own.filter(F.col("_own.licence").isNotNull() & F.regexp_extract("path", r"([^/]*)$", 1).rlike(LICENCE_FILE))
-              .groupBy(F.col("_folder").alias("above")).agg(F.min(F.struct("path", F.col("_own.licence").alias("licence"))).alias("file")))
+    file = F.struct(F.col("_own.licence").isNull().alias("unknown"), "path", F.coalesce("_own.licence", F.lit(UNKNOWN)).alias("licence"))
+    stated = (own.filter(F.regexp_extract("path", r"([^/]*)$", 1).rlike(LICENCE_FILE))
+              .groupBy(F.col("_folder").alias("above")).agg(F.min(file).alias("file")))
     # Folders, not files, look upwards, each through as many parents as it has.
     parts = F.split("_folder", "/")
     parents = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda i: F.array_join(F.slice(parts, 1, i), "/"))
