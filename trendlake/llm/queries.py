@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.llm import bpe, line_dedup, mixing, passage_dedup, simhash, token_counts, toxicity, vector_search
+from trendlake.llm import bpe, collocations, fill_in_middle, language_id, line_dedup, mixing, passage_dedup, simhash, token_counts, toxicity, vector_search
 from trendlake.sources.tables import read_table
 
 
@@ -59,3 +59,23 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     vectors = read_table(spark, data_dir, "embeddings").filter(finite).select("vec_id", scaled.alias("vector"))
     return vector_search.top_inner_products(vectors, F.col("vec_id") % 100 == 0, k=10)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    found = language_id.identify_languages(docs.drop("lang"), language_id.fit_languages(docs))
+    return found.select("doc_id", (~language_id.learns_from(F.col("doc_id"))).alias("held_out"), "lang_pred", "score")
+
+
+def middles_last(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut in three with its middle last: lengths, and hashes of the result and of the text rebuilt from it."""
+    cut = fill_in_middle.fill_in_middle(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    sha256 = lambda text: F.sha2(text.cast("binary"), 256)
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", sha256(F.col("output")).alias("output_sha256"),
+                      sha256(fill_in_middle.restored_text(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of two and three words that occur together most, for every language."""
+    return collocations.collocations(read_table(spark, data_dir, "documents").select("doc_id", "lang", "text"))
