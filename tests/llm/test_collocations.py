@@ -5,8 +5,7 @@ import pytest
 from odd_rows import documents, empty
 from pyspark.sql import functions as F
 
-from trendlake.llm import collocations as module
-from trendlake.llm.collocations import collocations
+from trendlake.llm.collocations import collocations, frequent_phrases
 from trendlake.llm.queries import phrase_collocations
 from trendlake.sources.tables import read_table
 
@@ -52,18 +51,16 @@ def test_the_query_equals_brute_force_on_odd_tables(spark, data_root):
 
 
 @pytest.mark.parametrize("limits", [{}, {"longest": 5, "min_count": 3, "shards": 2}, {"top": 7, "contained_percent": 100, "shards": 1}])
-def test_built_rows_equal_brute_force(spark, monkeypatch, limits):
+def test_built_rows_equal_brute_force(spark, limits):
     texts = ["New York, new york\tNEW  York! big new york city", "ÄÖ x ÄÖ x äö x. ÄÖ x", "a a a a a a a a a a a a a", "\x01 b\x0bc \x01 b"] * 12
     docs = documents(spark, *texts).withColumn("lang", F.when(F.col("doc_id") % 5 == 0, None).when(F.col("doc_id") % 2 == 0, "en").otherwise("de"))
     got, wanted = both(docs, **limits)
     assert got == wanted and len(got) > 5
 
 
-def test_phrases_that_share_slots_keep_their_counts(spark, monkeypatch):
-    monkeypatch.setattr(module, "SLOTS", 1 << 3)
-    monkeypatch.setattr(module, "PART_BYTES", 40)
+def test_phrases_that_share_slots_keep_their_counts(spark):
     docs = documents(spark, *[f"w{i % 7} w{i % 3} x w{i % 2} x\nend" for i in range(80)]).withColumn("lang", F.lit("en"))
-    counts = module.frequent_phrases(docs, 3, 4)[0]
+    counts = frequent_phrases(docs, 3, 4, slots=8, part_bytes=40)[0]
     rows = {r.phrase: r.n for r in counts.collect()}
     assert rows["x"] == 160 and rows["x w1 x"] == 40 and rows["end"] == 80
 

@@ -25,18 +25,16 @@ from trendlake.session import new_run_folder, remove_own_folder
 
 # A-Z in lower case, the characters that end a piece as line breaks, tabs as spaces.
 FOLDED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" ")
-PART_BYTES = 1 << 24  # text counted together, which bounds a task's memory
-SLOTS = 1 << 24
 NEVER = 255
 STEP = 1_000_003
 COUNTS = "lang string, phrase string, words int, start int, n long"
 
 
-def _parts(text: bytes) -> Iterator[bytes]:
+def _parts(text: bytes, size: int) -> Iterator[bytes]:
     """The text in parts of limited size, divided only between pieces."""
     at = 0
-    while len(text) - at > PART_BYTES:
-        end = text.rfind(b"\n", at, at + PART_BYTES) + 1 or text.find(b"\n", at + PART_BYTES) + 1 or len(text)
+    while len(text) - at > size:
+        end = text.rfind(b"\n", at, at + size) + 1 or text.find(b"\n", at + size) + 1 or len(text)
         yield text[at:end]
         at = end
     yield text[at:]
@@ -67,7 +65,7 @@ def count_part(text: bytes, lang: str, step: int, shards: int, longest: int, sta
     code = (np.uint64(crc32(lang.encode()) * STEP) + codes) & low  # of the phrase of words - 1 words at each place
     for words in range(2, min(longest, len(ids)) + 1):
         size = len(ids) - words + 1
-        since = starts[code & np.uint64(SLOTS - 1)]
+        since = starts[code % np.uint64(len(starts))]
         start = np.maximum(since[:size], since[1:size + 1])
         at = np.flatnonzero((start <= step) & (step < start.astype(np.int32) + shards) & (piece[:size] == piece[words - 1:]))
         if len(at):
@@ -82,17 +80,19 @@ def count_part(text: bytes, lang: str, step: int, shards: int, longest: int, sta
         code = (code[:-1] * np.uint64(STEP) + codes[words - 1:]) & low
 
 
-def phrase_slot(lang: Column, phrase: Column) -> Column:
-    """The slot of a phrase in the table of starts, as ``count_part`` computes it."""
+def phrase_slot(lang: Column, phrase: Column, slots: int) -> Column:
+    """The slot of a phrase in a table of starts, as ``count_part`` computes it."""
     crc = lambda x: F.crc32(x.cast("binary"))
-    return F.aggregate(F.split(phrase, " "), crc(lang), lambda code, word: (code * STEP + crc(word)) % (1 << 32)) % SLOTS
+    return F.aggregate(F.split(phrase, " "), crc(lang), lambda code, word: (code * STEP + crc(word)) % (1 << 32)) % slots
 
 
-def frequent_phrases(docs: DataFrame, longest: int = 3, min_count: int = 10, shards: int = 3) -> tuple[DataFrame, DataFrame]:
+def frequent_phrases(docs: DataFrame, longest: int = 3, min_count: int = 10, shards: int = 3, slots: int = 1 << 24,
+                     part_bytes: int = 1 << 24) -> tuple[DataFrame, DataFrame]:
     """Every phrase of up to ``longest`` words that occurs ``min_count`` times in a language, and the words of each language.
 
-    Frequent phrases are looked up in a table of fixed size. Where two share a
-    slot, some phrases are counted that can't be frequent; no count changes.
+    Frequent phrases are looked up in a table of ``slots`` bytes. Where two share a
+    slot, some phrases are counted that can't be frequent; no count changes. A task
+    counts about ``part_bytes`` of text at a time, which bounds its memory.
     """
     if longest * shards >= NEVER:
         raise ValueError("too many shards")
@@ -103,9 +103,9 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, min_count: int = 10, sha
      .write.partitionBy("shard").parquet(dealt))
     texts = spark.read.schema("lang string, text binary, shard int").parquet(dealt)
 
-    starts, last, step, finished, totals, counts, folder = np.full(SLOTS, NEVER, np.uint8), 0, 0, [], None, None, None
+    starts, last, step, finished, totals, counts, folder = np.full(slots, NEVER, np.uint8), 0, 0, [], None, None, None
     while step < last + shards:
-        found = texts.filter(F.col("shard") == step % shards).select("lang", "text").mapInArrow(_scan(spark, step, shards, longest, starts), COUNTS)
+        found = texts.filter(F.col("shard") == step % shards).select("lang", "text").mapInArrow(_scan(spark, step, shards, longest, starts, part_bytes), COUNTS)
         if counts is not None:
             found = found.unionByName(counts.filter(F.col("start") > step - shards))
         written, old = new_run_folder(spark, "phrase-counts"), folder
@@ -118,13 +118,13 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, min_count: int = 10, sha
         often = counts.filter(F.col("n") >= min_count)
         if step >= shards - 1:
             finished.append(stored(often.filter(F.col("start") == step - shards + 1), "frequent-phrases"))
-        slot = phrase_slot(F.col("lang"), F.col("phrase")) + 1  # bitmaps count from 1
+        slot = phrase_slot(F.col("lang"), F.col("phrase"), slots) + 1  # bitmaps count from 1
         bits = (often.filter(F.col("words") < longest).groupBy(F.bitmap_bucket_number(slot).alias("part"))
                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")))
         step += 1
         for row in bits.collect():  # one bit for each slot
             part = starts[(row["part"] - 1) * 32768:][:32768]
-            new = (np.unpackbits(np.frombuffer(row["bits"], np.uint8), bitorder="little") == 1) & (part == NEVER)
+            new = (np.unpackbits(np.frombuffer(row["bits"], np.uint8), bitorder="little")[:len(part)] == 1) & (part == NEVER)
             part[new] = step
             last = step if new.any() else last
     remove_own_folder(spark, folder)
@@ -135,7 +135,7 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, min_count: int = 10, sha
     return phrases.drop("start"), totals
 
 
-def _scan(spark, step: int, shards: int, longest: int, starts: np.ndarray):
+def _scan(spark, step: int, shards: int, longest: int, starts: np.ndarray, part_bytes: int):
     shared = spark.sparkContext.broadcast(starts)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +143,7 @@ def _scan(spark, step: int, shards: int, longest: int, starts: np.ndarray):
 
         def flush():
             for lang in sorted(held):
-                for part in _parts(b"\n".join(held[lang]).translate(FOLDED)):
+                for part in _parts(b"\n".join(held[lang]).translate(FOLDED), part_bytes):
                     yield from count_part(part, lang, step, shards, longest, shared.value)
             held.clear()
 
@@ -151,7 +151,7 @@ def _scan(spark, step: int, shards: int, longest: int, starts: np.ndarray):
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
                 held.setdefault(lang, []).append(text)
                 size += len(text)
-                if size >= PART_BYTES:
+                if size >= part_bytes:
                     yield from flush()
                     size = 0
         yield from flush()

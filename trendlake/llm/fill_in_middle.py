@@ -106,7 +106,7 @@ def fill_in_middle(docs: DataFrame, seed: str = "1", plain_percent: int = 10, su
     equal results, and rows without an id are cut by one common number. Other
     columns stay, but for old ones of these names.
     """
-    if len({m[:-1] for m in marks}) < 3 or any(a[0] in b[1:] for a in marks for b in marks):
+    if len({m[:-1] for m in marks}) < 3 or any(a[:1] in b[1:] for a in marks for b in marks):
         raise ValueError("marks must differ before their last character, and none may begin with a character found inside one")
     rows, restore = sheltered(docs, "doc_id", "text")
     rows = rows.withColumn("_data", F.coalesce("text", F.lit("")).cast("binary"))
