@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from trendlake.functions import utc_date
 from trendlake.operators import categories, ingestion
-from trendlake.plans import categories_job, io_jobs, statistics_job
+from trendlake.operators.cleaning import latest_snapshots
+from trendlake.plans import categories_job, io_jobs, silver_table, statistics_job
 from trendlake.session import new_run_folder
 from trendlake.sinks.writers import register_table, write_partitioned
 from trendlake.sources.tables import read_table
@@ -98,8 +99,7 @@ def test_backfill_resumes_at_the_first_unfinished_day(spark, sf001):
 
     def fresh_silver():
         path = new_run_folder(spark, "test-backfill-silver")
-        statistics_job.write_silver(silver, path, mode="overwrite")
-        return path
+        return silver_table.create_silver_table(spark, latest_snapshots(silver), f"{path}/loaded", "test_cleansed", f"silver_{path[-12:]}"), path
 
     interrupted, state = fresh_silver(), new_run_folder(spark, "test-backfill-state")
     seen = []
@@ -110,14 +110,14 @@ def test_backfill_resumes_at_the_first_unfinished_day(spark, sf001):
             raise RuntimeError("simulated failure")
 
     with pytest.raises(RuntimeError):
-        statistics_job.backfill_days(spark, lines, interrupted, state, after_day=stop_on_third_day)
-    resumed = statistics_job.backfill_days(spark, lines, interrupted, state)
+        silver_table.backfill_days(spark, lines, *interrupted, state, after_day=stop_on_third_day)
+    resumed = silver_table.backfill_days(spark, lines, *interrupted, state)
     assert resumed == days[2:]   # day 3 was merged but not recorded, so it runs again
 
     straight = fresh_silver()
-    statistics_job.backfill_days(spark, lines, straight, new_run_folder(spark, "test-backfill-state"))
-    a = statistics_job.read_silver(spark, interrupted)
-    b = statistics_job.read_silver(spark, straight)
+    silver_table.backfill_days(spark, lines, *straight, new_run_folder(spark, "test-backfill-state"))
+    a = silver_table.silver_table(spark, interrupted[0])
+    b = silver_table.silver_table(spark, straight[0])
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 

@@ -59,16 +59,16 @@ def test_replay_safe_batches_equal_one_run(spark, sf001):
 
 def test_stream_equals_batch_and_restart_writes_nothing(spark, sf001):
     root = new_run_folder(spark, "test-stream")
-    csv = Q._stream(spark, sf001, "trend_csv_rows")
-    api = Q._stream(spark, sf001, "api_responses")
+    csv = streaming_jobs.table_stream(spark, sf001, "trend_csv_rows")
+    api = streaming_jobs.table_stream(spark, sf001, "api_responses")
     streamed = streaming_jobs.silver_stream(spark, csv, api, root)
     batch = Q.statistics_to_silver(spark, sf001)
     cols = without_processed_at(batch)
     assert bag(streamed, cols) == bag(batch, cols)
-    files_before = spark.read.parquet(f"{root}/table").inputFiles()
-    streaming_jobs.silver_stream(spark, Q._stream(spark, sf001, "trend_csv_rows"),
-                                 Q._stream(spark, sf001, "api_responses"), root)
-    assert sorted(spark.read.parquet(f"{root}/table").inputFiles()) == sorted(files_before)
+    files_before = spark.read.parquet(f"{root}/checkpoint/table").inputFiles()
+    streaming_jobs.silver_stream(spark, streaming_jobs.table_stream(spark, sf001, "trend_csv_rows"),
+                                 streaming_jobs.table_stream(spark, sf001, "api_responses"), root)
+    assert sorted(spark.read.parquet(f"{root}/checkpoint/table").inputFiles()) == sorted(files_before)
 
 
 def test_merge_keeps_one_row_per_key(spark, sf001):

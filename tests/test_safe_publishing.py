@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from oracle_compare import normalise
 from trendlake import queries as Q
 from trendlake.operators import quality
-from trendlake.plans import gold_job, statistics_job
+from trendlake.plans import gold_job, silver_table, statistics_job
 from trendlake.session import new_run_folder
 from trendlake.sources.tables import read_table
 
@@ -19,8 +19,8 @@ def bag(df):
 
 
 def test_a_one_day_merge_prunes_and_leaves_one_row_per_key(spark, sf001):
-    folder = Q._silver_copy(spark, sf001)
-    silver = statistics_job.read_silver(spark, folder)
+    name, folder = Q._silver_table(spark, sf001)
+    silver = silver_table.silver_table(spark, name)
     old = bag(silver)
     new = new_run_folder(spark, "one-day")
     some = F.col("trending_date_parsed").isNull() | (F.col("trending_date_parsed") == "2024-03-05")
@@ -29,8 +29,8 @@ def test_a_one_day_merge_prunes_and_leaves_one_row_per_key(spark, sf001):
     rows = statistics_job.read_silver(spark, new)
     plan = statistics_job.in_same_partitions(silver, rows)._jdf.queryExecution().executedPlan().toString()
     assert "2024-03-05" in plan.split("PartitionFilters: [")[1].split("]")[0]
-    statistics_job.merge_into_silver(spark, folder, rows)
-    merged = statistics_job.read_silver(spark, folder)
+    silver_table.merge_into_table(spark, name, rows, folder)
+    merged = silver_table.silver_table(spark, name)
     assert merged.groupBy("video_id", "region", "trending_date_parsed").count().where("count > 1").isEmpty()
     assert merged.count() == sum(old.values()) and sum((bag(merged) - old).values()) == rows.count()
 

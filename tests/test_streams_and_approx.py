@@ -83,11 +83,14 @@ def test_category_refresh_picks_newest_matched_file(spark, sf001):
 
 def test_backfill_equals_single_merge(spark, sf001):
     backfilled = Q.daily_backfill_replay(spark, sf001)
+    from trendlake.plans.silver_table import replace_by_key
     from trendlake.plans.statistics_job import merge_latest, stage_daily_batches
     from trendlake.session import new_run_folder
     staged = new_run_folder(spark, "test-batches")
     stage_daily_batches(read_table(spark, sf001, "trend_csv_rows"), staged)
-    merged = merge_latest(read_table(spark, sf001, "silver_snapshots"), spark.read.parquet(staged))
+    days = spark.read.parquet(staged)
+    newest = merge_latest(days.limit(0), days)   # the last landing day of each key
+    merged = replace_by_key(cleaning.latest_snapshots(read_table(spark, sf001, "silver_snapshots")), newest)
     full = gold.category_view_share(categories.with_category_names(cleaning.latest_snapshots(merged),
                                                                    Q.dimension(spark, sf001)))
     cols = [c for c in full.columns if c != "_aggregated_at"]

@@ -35,19 +35,17 @@ def _last_occurrence(items: DataFrame, partition_cols, id_col: str) -> DataFrame
 def category_dimension(docs: DataFrame) -> DataFrame:
     """(category_id, region, category_name) from each region's newest valid document.
 
-    The last occurrence of an id in the document wins (the smallest name if
-    copies of the document disagree); null or non-numeric ids are dropped.
+    The last occurrence of an id text in the document counts. If several texts
+    give the same number ('12' and '12.7'), the smallest name stays. Null or
+    non-numeric ids are dropped.
     """
     newest = newest_document(docs, ["_region"])
     items = newest.select(F.col("_region").alias("region"),
-                          F.posexplode("items").alias("_pos", "item"))
-    named = items.select(
-        whole_number(F.col("item.id")).alias("category_id"), "region", "_pos",
-        F.col("item.snippet.title").alias("category_name")).where(F.col("category_id").isNotNull())
-    w = Window.partitionBy("category_id", "region").orderBy(
-        F.col("_pos").desc(), F.col("category_name").asc_nulls_last())
-    return (named.withColumn("_occ", F.row_number().over(w)).where("_occ = 1")
-            .select("category_id", "region", "category_name"))
+                          F.posexplode("items").alias("_pos", "item")).withColumn("_id", F.col("item.id"))
+    named = _last_occurrence(items, ["region"], "_id").select(
+        whole_number("_id").alias("category_id"), "region", F.col("item.snippet.title").alias("category_name"))
+    return (named.where(F.col("category_id").isNotNull()).groupBy("category_id", "region")
+            .agg(F.min("category_name").alias("category_name")))
 
 
 def category_label(name_col="category_name", id_col="category_id"):
@@ -139,6 +137,20 @@ def file_load_report(docs: DataFrame) -> DataFrame:
     return report.withColumn("all_failed", ok_files == 0)
 
 
+def field_warnings(docs: DataFrame) -> DataFrame:
+    """One row per document version with items that lack an id or a title, and how many do.
+
+    ``missing_columns`` names the silver columns that no item fills.
+    """
+    no_id, no_title = (lambda x: x["id"].isNull()), (lambda x: x["snippet"]["title"].isNull())
+    count = lambda test: F.size(F.filter("items", test)).cast("bigint")
+    counted = docs.where(has_items()).select("path", "modified_at", F.size("items").cast("bigint").alias("items"),
+                                             count(no_id).alias("without_id"), count(no_title).alias("without_title"))
+    empty = lambda column, name: F.when(F.col(column) == F.col("items"), F.lit(name))
+    return (counted.where("without_id + without_title > 0")
+            .withColumn("missing_columns", F.array_compact(F.array(empty("without_id", "id"), empty("without_title", "snippet_title")))))
+
+
 def category_name_history(docs: DataFrame) -> DataFrame:
     """Validity intervals of each (region, category_id) name over the daily documents.
 
@@ -208,12 +220,11 @@ WITH newest AS (
 items AS (
   SELECT _region AS region, unnest(range(1, len(items) + 1)) AS _pos, unnest(items) AS item FROM newest),
 named AS (
-  SELECT {sql_whole_number("item.id")} AS category_id, region, _pos, item.snippet.title AS category_name
+  SELECT {sql_whole_number("item.id")} AS category_id, region, item.snippet.title AS category_name,
+         row_number() OVER (PARTITION BY region, item.id ORDER BY _pos DESC) AS _o
   FROM items)
-SELECT category_id, region, category_name FROM (
-  SELECT *, row_number() OVER (PARTITION BY category_id, region
-                               ORDER BY _pos DESC, category_name ASC NULLS LAST) AS _o
-  FROM named WHERE category_id IS NOT NULL) WHERE _o = 1
+SELECT category_id, region, min(category_name) AS category_name
+FROM named WHERE _o = 1 AND category_id IS NOT NULL GROUP BY category_id, region
 """
 
 # S with the regional category name (or the fallback label) attached.
@@ -251,6 +262,15 @@ WITH R AS (
 SELECT *, (SELECT count(*) FROM R WHERE status = 'ok') = 0 AS all_failed FROM R
 """
 
+CATEGORY_FIELD_WARNINGS_SQL = """
+WITH C AS (SELECT path, modified_at, len(items) AS items, len(list_filter(items, lambda x: x.id IS NULL)) AS without_id,
+                  len(list_filter(items, lambda x: x.snippet.title IS NULL)) AS without_title
+           FROM category_docs WHERE coalesce(len(items), 0) > 0)
+SELECT *, list_filter([CASE WHEN without_id = items THEN 'id' END, CASE WHEN without_title = items THEN 'snippet_title' END],
+                      lambda x: x IS NOT NULL) AS missing_columns
+FROM C WHERE without_id > 0 OR without_title > 0
+"""
+
 ONE_DAY_CATEGORY_FILES_SQL = """
 SELECT path, arg_max(lower(trim(region, ' ')), modified_at) AS region, max(modified_at) AS modified_at
 FROM category_docs WHERE date = '2024-03-15' GROUP BY path

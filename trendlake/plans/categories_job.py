@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions import region_from_path
-from trendlake.operators.categories import file_load_report, flatten_category_items, has_items
+from trendlake.operators.categories import field_warnings, file_load_report, flatten_category_items, has_items
 from trendlake.schemas import CATEGORY_SILVER_COLUMNS
 from trendlake.sinks.writers import register_table, write_partitioned
 
@@ -30,6 +30,14 @@ def newest_file_per_region(docs: DataFrame) -> DataFrame:
     return valid.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n", "_path_region")
 
 
+def warn_of_missing_fields(docs: DataFrame) -> DataFrame:
+    """Log one warning for each file with items that lack an id or a title; such files load all the same."""
+    found = field_warnings(docs)
+    for r in found.toLocalIterator():
+        log.warning("category file %s: %d of %d items lack an id, %d a title", r["path"], r["without_id"], r["items"], r["without_title"])
+    return found
+
+
 def category_rows_for_date(docs: DataFrame, date: str, run_ts=None):
     """Silver category rows and the per-file load report for one date.
 
@@ -47,6 +55,7 @@ def category_rows_for_date(docs: DataFrame, date: str, run_ts=None):
         raise RuntimeError(f"every category file of {date} failed to load")
     for bad in report.where(F.col("status") != "ok").select("path", "error").collect():
         log.warning("category file %s: %s", bad["path"], bad["error"])
+    warn_of_missing_fields(day)
     rows = flatten_category_items(newest_file_per_region(day), run_ts)
     return rows.select(*CATEGORY_SILVER_COLUMNS), report
 

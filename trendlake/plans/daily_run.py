@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trendlake.operators.categories import category_dimension
 from trendlake.operators.cleaning import latest_snapshots
 from trendlake.operators.ingestion import alert_failed_runs, run_outcomes
-from trendlake.plans import categories_job, gold_job, io_jobs, statistics_job
+from trendlake.plans import categories_job, gold_job, io_jobs, silver_table, statistics_job
 from trendlake.schemas import API_DOCUMENT
 from trendlake.sources.files import read_json_documents
 
@@ -43,13 +43,13 @@ def run_daily(spark: SparkSession, fetch_log: DataFrame, documents: DataFrame, c
     steps.append(("land_raw", True, landed, raw_root))
 
     silver_path = f"{root}/silver/clean_statistics"
-    statistics_job.write_silver(existing_silver, silver_path, mode="overwrite")
+    table_name = silver_table.create_silver_table(spark, existing_silver, silver_path)
     landed_docs = read_json_documents(spark, raw_root, API_DOCUMENT)
     staged = f"{root}/silver/new_statistics"
     counts = statistics_job.run_statistics_to_silver(spark, csv_lines, landed_docs, staged, run_ts=run_ts,
                                                      database=None)
     if counts.get("written"):
-        statistics_job.merge_into_silver(spark, silver_path, statistics_job.read_silver(spark, staged))
+        silver_table.merge_into_table(spark, table_name, statistics_job.read_silver(spark, staged), f"{root}/silver/merged")
     steps.append(("silver_statistics", True, int(counts.get("written", 0)), str(counts.get("warnings", {}))))
 
     last_day = category_docs.agg(F.max("date")).first()[0]
@@ -60,7 +60,7 @@ def run_daily(spark: SparkSession, fetch_log: DataFrame, documents: DataFrame, c
     except Exception as exc:
         steps.append(("silver_categories", False, 0, str(exc)))
 
-    silver = statistics_job.read_silver(spark, silver_path)
+    silver = silver_table.silver_table(spark, table_name)
     report, summary = gold_job.gated_publish(
         spark, lambda: silver, latest_snapshots(silver), category_dimension(category_docs),
         f"{root}/gold", run_ts, gate_limits)

@@ -12,7 +12,7 @@ from trendlake.operators import gold
 from trendlake.operators.categories import with_category_names
 from trendlake.operators.cleaning import latest_snapshots
 from trendlake.operators.quality import DEFAULT_MAX_VIEWS, run_quality_suite
-from trendlake.plans.statistics_job import in_same_partitions
+from trendlake.plans.statistics_job import in_partitions
 from trendlake.sinks.writers import register_table, write_partitioned
 
 log = logging.getLogger(__name__)
@@ -90,15 +90,14 @@ def repair_and_publish(spark: SparkSession, silver: DataFrame, dimension: DataFr
 
 
 def refresh_category_share(spark: SparkSession, gold_path: str, silver: DataFrame, dimension: DataFrame,
-                           new_rows: DataFrame, run_ts) -> None:
-    """Recompute the category share table only for region-days touched by new rows.
+                           touched: list[tuple], run_ts) -> None:
+    """Recompute the category share table only for the region-days in ``touched``.
 
-    ``silver`` is the merged silver table (any number of versions per key).
-    Because the snapshot key contains region and day, the touched region-days
-    are selected before deduplication, so only their rows are shuffled. The
+    ``silver`` is the merged silver table with one row per key; only its touched
+    partitions are read. The
     table is partitioned by region and day; recomputed days replace their
     partitions (dynamic overwrite), and every other day keeps its rows and
     original run time.
     """
-    named = with_category_names(latest_snapshots(in_same_partitions(silver, new_rows)), dimension)
+    named = with_category_names(in_partitions(silver, touched), dimension)
     write_partitioned(gold.category_view_share(named, run_ts), gold_path, DAY, replace_partitions=True)

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from trendlake.functions import utc_date, utc_midnight
 from trendlake.operators.cleaning import (DEFAULT_JOB_NAME, DEFAULT_REGIONS, clean_snapshots,
@@ -16,7 +14,6 @@ from trendlake.operators.cleaning import (DEFAULT_JOB_NAME, DEFAULT_REGIONS, cle
 from trendlake.operators.conform import conform_all
 from trendlake.operators.quality import warning_profile
 from trendlake.schemas import SILVER_COLUMNS, SILVER_PARTITIONS, SILVER_SCHEMA, SNAPSHOT_KEY
-from trendlake.session import new_run_folder, path_exists, remove_own_folder
 from trendlake.sinks.writers import register_table, write_partitioned
 
 log = logging.getLogger(__name__)
@@ -118,16 +115,22 @@ def write_silver(df: DataFrame, silver_path: str, mode: str = "append", replace_
                       replace_partitions=replace_partitions)
 
 
+def touched_partitions(new_rows: DataFrame) -> list[tuple]:
+    """The (region, trending day) pairs of the rows: one entry per folder, which is what the driver lists anyway."""
+    return [tuple(r) for r in new_rows.select(*SILVER_PARTITIONS).distinct().collect()]
+
+
 def in_same_partitions(table: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """The rows of a table stored by region and trending day whose partition has new rows.
+    """The rows of a table stored by region and trending day whose partition has new rows."""
+    return in_partitions(table, touched_partitions(new_rows))
 
-    The touched partitions become a filter, so the scan skips all others. The
-    list has one entry per folder, which is what the driver lists anyway.
-    """
+
+def in_partitions(table: DataFrame, touched: list[tuple]) -> DataFrame:
+    """The rows of a table in the given (region, trending day) partitions; the scan skips all others."""
     region, day = SILVER_PARTITIONS
     days = {}
-    for r in new_rows.select(region, day).distinct().collect():
-        days.setdefault(r[region], []).append(r[day])
+    for name, found in touched:
+        days.setdefault(name, []).append(found)
     touched = F.lit(False)
     for name, found in days.items():
         dated = [d for d in found if d is not None]
@@ -136,27 +139,6 @@ def in_same_partitions(table: DataFrame, new_rows: DataFrame) -> DataFrame:
     return table.where(touched)
 
 
-def merge_into_silver(spark: SparkSession, silver_path: str, new_rows: DataFrame) -> None:
-    """Upsert ``new_rows`` into the silver table at ``silver_path``.
-
-    Silver is partitioned by region and trending day, and the snapshot key
-    contains both, so only the (region, day) partitions that receive rows
-    are read and rewritten; every other partition stays as it is. The merged
-    partitions are first written to a staging table in the shared checkpoint
-    folder, which also cuts the lineage back to the table being replaced.
-    They are then swapped in with a dynamic partition overwrite, so each
-    partition is replaced as a whole, and the staging copy is removed.
-    """
-    added, staging = new_run_folder(spark, "silver-new"), new_run_folder(spark, "silver-merge")
-    write_silver(new_rows, added, mode="overwrite")   # computed once, used for the partitions and the rows
-    new_rows = read_silver(spark, added)
-    merged = merge_latest(in_same_partitions(read_silver(spark, silver_path), new_rows), new_rows)
-    write_silver(merged, staging, mode="overwrite")
-    write_silver(read_silver(spark, staging), silver_path, replace_partitions=True)
-    remove_own_folder(spark, staging)
-    remove_own_folder(spark, added)
-
-
 def end_of_day(day_col) -> F.Column:
     """The instant a UTC day ends (the next midnight)."""
     return utc_midnight(F.date_add(day_col, 1))
@@ -195,39 +177,3 @@ def stage_daily_batches(csv_lines: DataFrame, path: str, regions=DEFAULT_REGIONS
     tie = [c for c in SILVER_COLUMNS if c not in ("_processed_at", "_job_name")]
     latest = latest_per_key(rows, SNAPSHOT_KEY + [BATCH], RECENCY, tie)
     write_partitioned(latest.select(*SILVER_COLUMNS, BATCH), path, [BATCH], mode="overwrite")
-
-
-def backfill_days(spark: SparkSession, csv_lines: DataFrame, silver_path: str, state_path: str,
-                  regions=DEFAULT_REGIONS, job_name: str = DEFAULT_JOB_NAME, after_day=None) -> list:
-    """Merge raw lines into silver one landing day at a time, in date order.
-
-    All days still to do are cleaned in one pass into a staging table; each
-    iteration then merges one day's partition. ``after_day(day, new_rows,
-    run_ts)``, when given, runs after each day's merge (for example to
-    refresh gold for the days it touched). Only then is the day recorded as
-    finished in ``state_path/done``, so a restarted backfill (same
-    ``state_path``) resumes at the first unfinished day and takes in days that landed since. Returns the days
-    processed in this call.
-    """
-    batches, progress_path = new_run_folder(spark, "backfill-days"), f"{state_path}/done"
-    done = _finished_days(spark, progress_path)
-    landed = utc_date("landed_at")
-    stage_daily_batches(csv_lines.where(~landed.isin(done)) if done else csv_lines, batches, regions, job_name)
-    staged = spark.read.schema(T.StructType([*SILVER_SCHEMA.fields, T.StructField(BATCH, T.DateType())])).parquet(batches)
-    todo = [r[0] for r in staged.select(BATCH).distinct().orderBy(BATCH).collect()]
-    for day in todo:
-        rows = staged.where(F.col(BATCH) == F.lit(day)).select(*SILVER_COLUMNS)
-        run_ts = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
-        merge_into_silver(spark, silver_path, rows)
-        if after_day is not None:
-            after_day(day, rows, run_ts)
-        spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(progress_path)
-    remove_own_folder(spark, batches)
-    return todo
-
-
-def _finished_days(spark: SparkSession, progress_path: str) -> list:
-    """The landing days that a backfill recorded as finished."""
-    if not path_exists(spark, progress_path):
-        return []
-    return [r[0] for r in spark.read.parquet(progress_path).select("day").distinct().collect()]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from trendlake.functions import utc_date
 from trendlake.operators import (analytics, categories, changes, cleaning, conform, gold, ingestion, quality,
                                   raw_reports)
-from trendlake.plans import categories_job, gold_job, io_jobs, statistics_job
+from trendlake.plans import categories_job, gold_job, io_jobs, silver_table, statistics_job
 from trendlake.schemas import CATEGORY_SILVER_COLUMNS
 from trendlake.session import new_run_folder
 from trendlake.sinks.writers import register_table, save_bucketed_table, write_partitioned
@@ -295,6 +295,11 @@ def category_file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.file_load_report(read_table(spark, data_dir, "category_docs"))
 
 
+def category_field_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category files with items that lack an id or a title, each logged as a warning."""
+    return categories_job.warn_of_missing_fields(read_table(spark, data_dir, "category_docs"))
+
+
 def category_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity intervals of each category name per region."""
     return categories.category_name_history(read_table(spark, data_dir, "category_docs"))
@@ -374,11 +379,28 @@ def _new_silver_rows(spark, data_dir):
     return silver_from_raw(spark, data_dir, RUN_TS)
 
 
+def _silver_table(spark, data_dir) -> tuple[str, str]:
+    """A catalog table of the latest silver snapshots under a name of its own, and its folder."""
+    folder = new_run_folder(spark, "silver")
+    table = f"clean_statistics_{folder[-12:]}"
+    return silver_table.create_silver_table(spark, latest_silver(spark, data_dir), f"{folder}/loaded", table=table), folder
+
+
 def silver_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge newly cleaned rows into a copy of silver; the latest version of each key wins."""
-    folder = _silver_copy(spark, data_dir)
-    statistics_job.merge_into_silver(spark, folder, _new_silver_rows(spark, data_dir))
-    return statistics_job.read_silver(spark, folder)
+    name, folder = _silver_table(spark, data_dir)
+    new_rows = silver_table.stored_silver_rows(spark, _new_silver_rows(spark, data_dir))
+    silver_table.merge_into_table(spark, name, new_rows, folder)
+    return silver_table.silver_table(spark, name)
+
+
+def silver_catalog_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep silver under its published name, merge newly cleaned rows into it and read it by that name."""
+    folder = new_run_folder(spark, "silver")
+    name = silver_table.create_silver_table(spark, latest_silver(spark, data_dir), f"{folder}/loaded")
+    new_rows = silver_table.stored_silver_rows(spark, _new_silver_rows(spark, data_dir))
+    silver_table.merge_into_table(spark, name, new_rows, folder)
+    return silver_table.silver_table(spark, name)
 
 
 def silver_replay_safe_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -399,28 +421,22 @@ GOLD_CATEGORY_COLUMNS = ["category_name", "category_id", "region", "trending_dat
                          "unique_channels", "view_share_pct", "_aggregated_at"]
 
 
-def _build_share_table(spark, silver_path, dim, gold_path, run_ts) -> None:
+def _build_share_table(silver, dim, gold_path, run_ts) -> None:
     """The category share table over the whole silver table, by region and day."""
-    named = categories.with_category_names(cleaning.latest_snapshots(statistics_job.read_silver(spark, silver_path)),
-                                           dim)
+    named = categories.with_category_names(cleaning.latest_snapshots(silver), dim)
     write_partitioned(gold.category_view_share(named, run_ts), gold_path, ["region", "trending_date_parsed"],
                       mode="overwrite")
 
 
-def _refresh_share_table(spark, silver_path, dim, gold_path, new_rows, run_ts) -> None:
-    gold_job.refresh_category_share(spark, gold_path, statistics_job.read_silver(spark, silver_path), dim,
-                                    new_rows, run_ts)
-
-
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the category share table, merge new silver rows, refresh only the touched region-days."""
-    silver_path = _silver_copy(spark, data_dir)
+    name, folder = _silver_table(spark, data_dir)
     dim = dimension(spark, data_dir)
     gold_path = new_run_folder(spark, "gold-category")
-    _build_share_table(spark, silver_path, dim, gold_path, EARLIER_RUN_TS)
-    new_rows = _new_silver_rows(spark, data_dir)
-    statistics_job.merge_into_silver(spark, silver_path, new_rows)
-    _refresh_share_table(spark, silver_path, dim, gold_path, new_rows, RUN_TS)
+    _build_share_table(silver_table.silver_table(spark, name), dim, gold_path, EARLIER_RUN_TS)
+    new_rows = silver_table.stored_silver_rows(spark, _new_silver_rows(spark, data_dir))
+    touched = silver_table.merge_into_table(spark, name, new_rows, folder)
+    gold_job.refresh_category_share(spark, gold_path, silver_table.silver_table(spark, name), dim, touched, RUN_TS)
     return spark.read.parquet(gold_path).select(*GOLD_CATEGORY_COLUMNS)
 
 
@@ -431,17 +447,16 @@ def daily_backfill_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     Refreshing only touched region-days gives the same table as a full rebuild
     after every day, at the cost of the touched partitions only.
     """
-    silver_path = _silver_copy(spark, data_dir)
+    name, folder = _silver_table(spark, data_dir)
     state = new_run_folder(spark, "backfill-state")
     gold_path = new_run_folder(spark, "backfill-gold")
     dim = dimension(spark, data_dir)
-    _build_share_table(spark, silver_path, dim, gold_path, EARLIER_RUN_TS)
+    _build_share_table(silver_table.silver_table(spark, name), dim, gold_path, EARLIER_RUN_TS)
 
-    def refresh(day, new_rows, run_ts):
-        _refresh_share_table(spark, silver_path, dim, gold_path, new_rows, run_ts)
+    def refresh(day, touched, run_ts):
+        gold_job.refresh_category_share(spark, gold_path, silver_table.silver_table(spark, name), dim, touched, run_ts)
 
-    statistics_job.backfill_days(spark, read_table(spark, data_dir, "trend_csv_rows"), silver_path, state,
-                                 after_day=refresh)
+    silver_table.backfill_days(spark, read_table(spark, data_dir, "trend_csv_rows"), name, folder, state, after_day=refresh)
     return spark.read.parquet(gold_path).select(*GOLD_CATEGORY_COLUMNS)
 
 

@@ -72,6 +72,12 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols=()) -> N
                       replace_partitions=True)
 
 
+def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The given columns of a table that batches write; empty before the first batch with rows."""
+    empty = spark.createDataFrame([], schema)
+    return spark.read.schema(empty.schema).parquet(path).select(*empty.columns) if path_exists(spark, path) else empty
+
+
 # ---------------------------------------------------------------- raw to silver
 
 def silver_stream(spark: SparkSession, csv_stream: DataFrame | None, api_stream: DataFrame | None,
@@ -134,7 +140,8 @@ def region_day_summary_stream(spark: SparkSession, csv_stream: DataFrame, root:
         write_batch(partial, partial_path, batch_id)
 
     run_until_caught_up(conformed, process, f"{root}/checkpoint")
-    return spark.read.parquet(partial_path).groupBy("region", "trending_date_parsed").agg(
+    partials = "region string, trending_date_parsed date, video_id string, lines bigint, max_views bigint"
+    return read_stored(spark, partial_path, partials).groupBy("region", "trending_date_parsed").agg(
         F.sum("lines").alias("lines"), F.count_distinct("video_id").alias("videos"),
         F.max("max_views").alias("max_views"))
 
@@ -180,8 +187,7 @@ def arrival_dedupe_stream(spark: SparkSession, arrivals_stream: DataFrame, root:
         write_batch(batch.select(*_KEPT.names), out, batch_id)
 
     run_until_caught_up(arrivals_stream, process, f"{root}/checkpoint")
-    stored = spark.read.schema(_KEPT).parquet(out) if path_exists(spark, out) else spark.createDataFrame([], _KEPT)
-    return drop_redeliveries(stored, window_hours)
+    return drop_redeliveries(read_stored(spark, out, _KEPT), window_hours)
 
 
 def fetch_failure_windows_stream(spark: SparkSession, log_stream: DataFrame, root: str) -> DataFrame:
@@ -206,8 +212,7 @@ def fetch_failure_windows_stream(spark: SparkSession, log_stream: DataFrame, roo
 
     run_until_caught_up(log_stream, process, f"{root}/checkpoint")
     columns = "window_start timestamp, region string, attempts bigint, failures bigint, feeds_failed array<string>"
-    found = spark.read.schema(columns).parquet(out) if path_exists(spark, out) else spark.createDataFrame([], columns)
-    return found.where("failures > 0")
+    return read_stored(spark, out, columns).where("failures > 0")
 
 
 def sliding_landing_stream(spark: SparkSession, csv_stream: DataFrame, root: str,
@@ -223,7 +228,7 @@ def sliding_landing_stream(spark: SparkSession, csv_stream: DataFrame, root: str
                     out, batch_id)
 
     run_until_caught_up(windowed, process, f"{root}/checkpoint")
-    return spark.read.parquet(out).groupBy("window_start", "region").agg(
+    return read_stored(spark, out, "window_start timestamp, region string, video_id string, lines bigint").groupBy("window_start", "region").agg(
         F.sum("lines").alias("lines"), F.count_distinct("video_id").alias("videos"))
 
 
@@ -269,6 +274,8 @@ def category_share_stream(spark: SparkSession, csv_stream: DataFrame, dimension:
         remove_own_folder(spark, added)
 
     run_until_caught_up(conformed, process, f"{root}/checkpoint")
+    if not path_exists(spark, gold_path):
+        return gold.category_view_share(with_category_names(spark.createDataFrame([], SILVER_SCHEMA), dimension), _now())
     return spark.read.parquet(gold_path)
 
 
@@ -292,9 +299,7 @@ def category_refresh_stream(spark: SparkSession, arrivals_stream: DataFrame, cat
         for bad in report.where(F.col("status") != "ok").select("path", "error").collect():
             log.warning("category file %s: %s", bad["path"], bad["error"])
         write_batch(hits.where(has_items()).select("path", "date", "modified_at"), matched_path, batch_id)
-        if not path_exists(spark, matched_path):
-            return
-        matched = spark.read.parquet(matched_path).select("path", "date", "modified_at").distinct()
+        matched = read_stored(spark, matched_path, "path string, date string, modified_at timestamp").distinct()
         w = Window.partitionBy("_region").orderBy(F.col("date").desc(), F.col("modified_at").desc(),
                                                   F.col("path").desc())
         newest = (matched.withColumn("_region", region_from_path("path"))
