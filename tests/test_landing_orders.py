@@ -36,7 +36,8 @@ def test_folder_tables_and_late_files(spark, data_root, sf001, name, monkeypatch
         rows = read_table(spark, sf001, table)
         middle = rows.select(F.percentile_approx(F.col(ORDER[table]).cast("timestamp").cast("long"), 0.5)).first()[0] if table != "api_responses" else None
         late = F.col(ORDER[table]).cast("long") <= middle if middle else F.xxhash64("path") % 2 == 0
-        for part in (~late, late):  # the older half lands second
+        # The older half lands second, except where a stream is told to expect its files in order.
+        for part in ((late, ~late) if name == "streaming_arrival_dedupe" else (~late, late)):
             rows.where(F.coalesce(part, F.lit(True)) if part is not late else part).coalesce(1).write.mode("append").parquet(f"{folder}/{table}.parquet")
     stream = jobs.table_stream
     monkeypatch.setattr(jobs, "table_stream", lambda s, d, t: stream(s, d, t, max_files_per_trigger=1))

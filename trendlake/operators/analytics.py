@@ -473,6 +473,19 @@ SELECT region, d AS as_of_date, rank, channel_title, cumulative_views FROM (
 WHERE rank <= 10
 """)
 
+# The same with the views of the day itself.
+CHANNEL_RANK_HISTORY_WITH_DAY_SQL = _over_latest("""
+, DT AS (SELECT DISTINCT region, trending_date_parsed AS d FROM SD),
+CUM AS (SELECT DT.region, DT.d AS as_of_date, SD.channel_title, CAST(sum(SD.views) AS BIGINT) AS cumulative_views,
+               CAST(coalesce(sum(SD.views) FILTER (WHERE SD.trending_date_parsed = DT.d), 0) AS BIGINT) AS day_views
+        FROM DT JOIN SD ON DT.region = SD.region AND SD.trending_date_parsed <= DT.d
+        GROUP BY DT.region, DT.d, SD.channel_title)
+SELECT region, as_of_date,
+       CAST(row_number() OVER (PARTITION BY region, as_of_date ORDER BY cumulative_views DESC, channel_title ASC NULLS LAST) AS INTEGER) AS rank,
+       channel_title, cumulative_views, day_views
+FROM CUM QUALIFY rank <= 10
+""")
+
 ENGAGEMENT_OUTLIERS_SQL = _over_latest("""
 , X AS (SELECT *, CAST(round(engagement_rate * 10000) AS HUGEINT) AS x FROM SD),
 G AS (SELECT *, count(x) OVER d AS n, sum(x) OVER d AS s1, sum(x * x) OVER d AS s2 FROM X

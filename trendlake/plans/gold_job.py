@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +11,9 @@ from trendlake.operators import gold
 from trendlake.operators.categories import with_category_names
 from trendlake.operators.cleaning import latest_snapshots
 from trendlake.operators.quality import DEFAULT_MAX_VIEWS, run_quality_suite
+from trendlake.plans.gold_releases import publish_release, release_rows
 from trendlake.plans.statistics_job import in_partitions
-from trendlake.sinks.writers import register_table, write_partitioned
+from trendlake.sinks.writers import write_partitioned
 
 log = logging.getLogger(__name__)
 
@@ -32,21 +32,13 @@ def build_gold(snapshots: DataFrame, dimension: DataFrame, run_ts) -> dict:
     }
 
 
-def publish_gold(spark: SparkSession, tables: dict, gold_root: str, run_ts,
-                 database: str | None = GOLD_DATABASE) -> DataFrame:
-    """Write each gold table as Parquet partitioned by region and register it.
-
-    Every publish writes to a folder of its own. Only when all tables are
-    written do their names point to the new folders, so a failed write leaves the
-    previous tables as they were. Returns one row per table."""
-    run, rows = f"run-{uuid.uuid4().hex[:12]}", []
-    paths = {name: f"{gold_root.rstrip('/')}/{name}/{run}" for name in tables}
-    for name, df in tables.items():
-        write_partitioned(df, paths[name], ["region"], mode="overwrite")
-    for name, path in paths.items():
-        if database:
-            register_table(spark, database, name, path)
-        written = spark.read.parquet(path).agg(F.count(F.lit(1)), F.sum("total_views")).first()
+def publish_gold(spark: SparkSession, tables: dict, gold_root: str, run_ts, database: str = GOLD_DATABASE) -> DataFrame:
+    """Publish the gold tables together as a new release, which their names then give.
+
+    A failed write leaves readers with the release before. Returns one row per table."""
+    release, rows = publish_release(spark, tables, gold_root, database), []
+    for name in tables:
+        written = release_rows(spark, database, name, release).agg(F.count(F.lit(1)), F.sum("total_views")).first()
         rows.append((name, True, *written))
     return spark.createDataFrame(rows, REPORT) \
         .withColumn("aggregated_at", F.lit(run_ts).cast("timestamp"))
@@ -54,7 +46,7 @@ def publish_gold(spark: SparkSession, tables: dict, gold_root: str, run_ts,
 
 def gated_publish(spark: SparkSession, silver_loader, snapshots: DataFrame, dimension: DataFrame,
                   gold_root: str, run_ts, gate_limits: dict | None = None,
-                  database: str | None = GOLD_DATABASE):
+                  database: str = GOLD_DATABASE):
     """Run the quality gate on silver; publish gold only when it passes.
 
     A failed gate writes nothing and reports every table as not published;
@@ -74,7 +66,7 @@ def gated_publish(spark: SparkSession, silver_loader, snapshots: DataFrame, dime
 
 def repair_and_publish(spark: SparkSession, silver: DataFrame, dimension: DataFrame, quarantine_path: str,
                        gold_root: str, run_ts, max_views: int = DEFAULT_MAX_VIEWS, gate_limits: dict | None = None,
-                       database: str | None = GOLD_DATABASE) -> DataFrame:
+                       database: str = GOLD_DATABASE) -> DataFrame:
     """Set rows with impossible view counts aside, then check the rest and publish gold from it.
 
     An earlier sound version of a quarantined snapshot counts again. One row per

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trendlake.functions import region_key
 from trendlake.operators.ingestion import envelope_document, landing_envelope
 from trendlake.schemas import API_DOCUMENT, CSV_COLUMNS
-from trendlake.sinks.writers import write_documents
+from trendlake.sinks.documents import write_documents
 from trendlake.sources.files import (pretty_json, read_json_documents, read_statistics_csv,
                                      write_statistics_csv)
 
@@ -22,19 +23,44 @@ def land_documents(documents: DataFrame, raw_root: str) -> int:
     """
     enveloped = landing_envelope(documents)
     bodies = enveloped.select("landed_path", pretty_json(envelope_document(enveloped)).alias("body"))
-    return write_documents(bodies, raw_root, "landed_path", "body").count()
+    return write_documents(bodies, raw_root, "landed_path", "body")
 
 
-def land_category_documents(docs: DataFrame, raw_root: str) -> int:
-    """Land category documents at ``region=<r>/date=<d>/<r>_category_id.json``.
+def category_landings(docs: DataFrame) -> DataFrame:
+    """The document that stays at each ``region=<r>/date=<d>/<r>_category_id.json``, and how many others it replaces.
 
-    The name is fixed per region and day, so a same-day rerun replaces the
-    earlier file."""
+    The name is fixed per region and day. The newest document stays, at equal
+    times the one with the greatest path, whatever it holds. The envelope gets
+    the number of items.
+    """
+    region = region_key("region")
+    items = F.array_size("items").cast("bigint")
     meta = F.col("_pipeline_metadata")
-    region = F.lower(F.trim(F.coalesce(meta["region"], F.col("region"))))
-    path = F.format_string("region=%s/date=%s/%s_category_id.json", region, F.col("date"), region)
+    envelope = F.struct(*[meta[c].alias(c) for c in ("ingestion_id", "region", "ingestion_timestamp", "source")], items.alias("item_count"))
+    placed = docs.withColumns({"region": region, "item_count": items, "_pipeline_metadata": envelope,
+                               "landed_path": F.format_string("region=%s/date=%s/%s_category_id.json", region, F.col("date"), region)})
+    same = Window.partitionBy("landed_path")
+    newest = same.orderBy(F.desc("modified_at"), F.desc("path"))
+    return (placed.withColumns({"_n": F.row_number().over(newest), "replaced": F.count(F.lit(1)).over(same) - 1})
+            .where("_n = 1").drop("_n"))
+
+
+def land_category_documents(docs: DataFrame, raw_root: str) -> DataFrame:
+    """Write the documents of ``category_landings`` as files and return what landed."""
+    landed = category_landings(docs)
     body = pretty_json(F.struct("kind", "etag", "items", "_pipeline_metadata"))
-    return write_documents(docs.select(path.alias("p"), body.alias("body")), raw_root, "p", "body").count()
+    write_documents(landed.select("landed_path", body.alias("body")), raw_root, "landed_path", "body")
+    return landed.select("landed_path", "region", "date", "modified_at", "etag", "item_count", "replaced")
+
+
+# What lands for each region and day, in SQL (DuckDB dialect).
+LAND_CATEGORY_DOCUMENTS_SQL = """
+WITH P AS (SELECT *, lower(trim(region, ' ')) AS r FROM category_docs),
+L AS (SELECT *, 'region=' || r || '/date=' || date || '/' || r || '_category_id.json' AS landed_path FROM P)
+SELECT landed_path, r AS region, date, modified_at, etag, len(items) AS item_count,
+       count(*) OVER (PARTITION BY landed_path) - 1 AS replaced
+FROM L QUALIFY row_number() OVER (PARTITION BY landed_path ORDER BY modified_at DESC, path DESC) = 1
+"""
 
 
 def landed_listing(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -53,7 +79,7 @@ def json_roundtrip(spark: SparkSession, documents: DataFrame, root: str) -> Data
     with the declared nested schema; one row per file."""
     bodies = documents.select("path", pretty_json(F.struct("kind", "etag", "items", "_pipeline_metadata"))
                               .alias("body"))
-    write_documents(bodies, root, "path", "body").count()
+    write_documents(bodies, root, "path", "body")
     back = read_json_documents(spark, root, API_DOCUMENT)
     rel = F.regexp_extract(F.col("file_path"), r"(region=[^/]*/date=[^/]*/hour=[^/]*/[^/]*)$", 1)
     return back.select(

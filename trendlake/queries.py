@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from trendlake.functions import utc_date
 from trendlake.operators import (analytics, categories, changes, cleaning, conform, gold, ingestion, quality,
                                   raw_reports)
-from trendlake.plans import categories_job, gold_job, io_jobs, silver_table, statistics_job
-from trendlake.schemas import CATEGORY_SILVER_COLUMNS
+from trendlake.plans import categories_job, channel_totals, gold_job, gold_releases, io_jobs, silver_table, statistics_job
+from trendlake.schemas import CATEGORY_SILVER_COLUMNS, GOLD_TABLES
 from trendlake.session import new_run_folder
 from trendlake.sinks.writers import register_table, save_bucketed_table, write_partitioned
 from trendlake.sources.tables import read_table
@@ -177,6 +177,17 @@ def channel_rank_history(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     return analytics.channel_rank_history(_dated(spark, data_dir), k)
 
 
+def channel_rank_history_incremental(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The daily leaderboard from saved totals: the days up to 10 March first, then the later ones on top of them."""
+    folder = new_run_folder(spark, "channel-totals")
+    name = channel_totals.create_totals_table(spark, f"{gold_job.GOLD_DATABASE}.channel_totals_{folder[-12:]}", folder)
+    snapshots = _dated(spark, data_dir)
+    first = F.col("trending_date_parsed") <= "2024-03-10"
+    for days in (first, ~first):
+        channel_totals.add_days(spark, name, folder, snapshots.where(days))
+    return channel_totals.leaderboard(spark, name, k)
+
+
 def region_overlap_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shared videos and Jaccard similarity of each region pair's daily trending lists."""
     return analytics.region_overlap(_dated(spark, data_dir))
@@ -478,6 +489,18 @@ def silver_repair_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("table_name", "published", "rows_written", "total_views", "quarantined_rows", "aggregated_at")
 
 
+def gold_release_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish gold before and after a merge as two releases, take the second back and report on both."""
+    folder, dim = new_run_folder(spark, "gold-releases"), dimension(spark, data_dir)
+    database = f"gold_{folder[-12:]}"
+    merged = silver_merge_upsert(spark, data_dir)
+    releases = []
+    for snapshots, run_ts in ((latest_silver(spark, data_dir), GATE_NOW), (merged, RUN_TS)):
+        releases.append(gold_releases.publish_release(spark, gold_job.build_gold(snapshots, dim, run_ts), folder, database))
+    gold_releases.switch_release(spark, database, releases[0])
+    return gold_releases.release_report(spark, database, GOLD_TABLES, releases)
+
+
 def bucketed_silver_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver bucketed by video, build the three gold tables from it and return the daily summary."""
     folder = new_run_folder(spark, "bucketed")
@@ -556,6 +579,11 @@ def land_bronze_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return io_jobs.landed_listing(spark, root)
 
 
+def land_category_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land category documents in the raw zone, one file for each region and day, and list what landed."""
+    return io_jobs.land_category_documents(read_table(spark, data_dir, "category_docs"), new_run_folder(spark, "raw-categories"))
+
+
 def json_document_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each document as a multi-line JSON file at its path and scan them back."""
     return io_jobs.json_roundtrip(spark, read_table(spark, data_dir, "api_responses"),

@@ -1,12 +1,10 @@
-"""Partitioned Parquet writes, one-file-per-document writes and catalog registration."""
+"""Partitioned Parquet writes and catalog registration."""
 
 from __future__ import annotations
 
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -75,46 +73,6 @@ def _is_partitioned(spark: SparkSession, name: str) -> bool:
         return False
 
 
-_WRITTEN = T.StructType([T.StructField("path", T.StringType()), T.StructField("bytes", T.LongType())])
-
-
-def write_documents(docs: DataFrame, root: str, path_col: str, body_col: str) -> DataFrame:
-    """Write each row's ``body_col`` text as one UTF-8 file at ``root/<path_col>``.
-
-    Runs on the executors (``mapInPandas``), each task writing its own rows
-    through Arrow's filesystem layer, which reaches local, HDFS and object
-    stores. Rewriting a path replaces the file, so a retried task is
-    harmless. Returns a lazy DataFrame of (path, bytes) that performs the
-    writes when evaluated.
-    """
-    base = root.rstrip("/")
-
-    def write_batches(batches):
-        import posixpath
-
-        import pandas as pd
-        from pyarrow import fs as pafs
-
-        if base.startswith("file:"):
-            filesystem, prefix = pafs.LocalFileSystem(), base[len("file:"):]
-        elif "://" in base:
-            filesystem, prefix = pafs.FileSystem.from_uri(base)
-        else:
-            filesystem, prefix = pafs.LocalFileSystem(), base
-        for batch in batches:
-            sizes = []
-            for rel, body in zip(batch[path_col], batch[body_col]):
-                target = posixpath.join(prefix, rel)
-                filesystem.create_dir(posixpath.dirname(target), recursive=True)
-                data = body.encode("utf-8")
-                with filesystem.open_output_stream(target) as out:
-                    out.write(data)
-                sizes.append(len(data))
-            yield pd.DataFrame({"path": batch[path_col].astype(str), "bytes": sizes})
-
-    return docs.select(F.col(path_col), F.col(body_col)).mapInPandas(write_batches, _WRITTEN)
-
-
 def save_bucketed_table(df: DataFrame, database: str, table: str, path: str, bucket_col: str = "video_id",
                         buckets: int = 64, partition_cols=("region", "trending_date_parsed")) -> str:
     """Save ``df`` as a catalog table partitioned by ``partition_cols`` and

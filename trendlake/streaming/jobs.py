@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from trendlake.functions import region_from_path, region_key, utc_date, utc_midnight
 from trendlake.operators import gold
@@ -51,15 +52,24 @@ def table_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_t
     return file_stream(spark, data_dir, f"{table}.parquet", schema, max_files_per_trigger)
 
 
-def run_until_caught_up(stream: DataFrame, process_batch, checkpoint: str, output_mode: str = "append") -> None:
+def run_until_caught_up(stream: DataFrame, process_batch, checkpoint: str, output_mode: str = "append") -> StreamingQuery:
     """Process everything available now in micro-batches, then stop.
 
     The checkpoint records committed batches; calling again resumes after
-    the last one and, with no new files, runs no batch at all.
+    the last one and, with no new files, runs no batch at all. Returns the
+    finished query.
     """
-    query = (stream.writeStream.foreachBatch(process_batch).outputMode(output_mode)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    spark, setting = stream.sparkSession, "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(setting)
+    # Timers would ask for one empty batch after the other. They run with the next data instead.
+    spark.conf.set(setting, "false")
+    try:
+        query = (stream.writeStream.foreachBatch(process_batch).outputMode(output_mode)
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    finally:
+        spark.conf.set(setting, before)
     query.awaitTermination()
+    return query
 
 
 def _now():
@@ -150,44 +160,44 @@ _KEPT = T.StructType([T.StructField("arrival_id", T.LongType()), T.StructField("
                       T.StructField("payload", T.StringType())])
 
 
-def drop_redeliveries(arrivals: DataFrame, window_hours: int = 24) -> DataFrame:
-    """Drop each row with an earlier kept row of its arrival_id at most ``window_hours`` before it.
+def first_deliveries(window_seconds: int):
+    """The rule for one arrival_id: keep a notification unless one kept before it came at most ``window_seconds`` earlier.
 
-    Spark sorts the rows by id and time. Tasks then pass over them in order and
-    remember the last kept time of the current id only.
+    The state is the time of the last kept one. A timer removes it after the
+    window, as by then no later notification can be a redelivery.
     """
-    window = pd.Timedelta(hours=window_hours)
-
-    def scan(batches):
-        current, last = None, None
-        for rows in batches:
-            keep = []
-            for arrival_id, received in zip(rows["arrival_id"], rows["received_at"]):
-                again = last is not None and arrival_id == current and received - last <= window
-                keep.append(not again)
-                if not again:
-                    current, last = arrival_id, received
-            yield rows[keep]
-
-    return (arrivals.select(*_KEPT.names).repartition("arrival_id")
-            .sortWithinPartitions("arrival_id", "received_at", "payload").mapInPandas(scan, _KEPT))
+    def keep(key, batches, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(list(batches)).sort_values(["received_at", "payload"], kind="stable")
+        last = state.get[0] if state.exists else None
+        kept = []
+        for received in rows["received_at"].astype("datetime64[us]").astype("int64"):
+            first = last is None or received - last > window_seconds * 1_000_000
+            kept.append(first)
+            last = received if first else last
+        state.update((last,))
+        state.setTimeoutDuration(window_seconds * 1000)
+        if any(kept):
+            yield rows[kept]
+    return keep
 
 
 def arrival_dedupe_stream(spark: SparkSession, arrivals_stream: DataFrame, root: str,
-                          window_hours: int = 24) -> DataFrame:
-    """Notifications with redeliveries dropped, in whatever order their files land.
+                          window_seconds: int = 24 * 3600) -> DataFrame:
+    """Notifications with redeliveries dropped; files are expected in the order of ``received_at``.
 
-    Each batch stores its rows. As a late row can change
-    which later ones are kept, the rule of ``drop_redeliveries`` runs over the stored rows when the
-    result is read.
+    Spark keeps one time for each arrival_id in the checkpoint, for as long as
+    the window lasts after the last notification of that id was handled. So the state
+    doesn't grow with the history, and a restarted stream knows what it has seen.
+    A notification that lands late is kept unless it follows a kept one within the window.
     """
     out = f"{root}/checkpoint/arrivals"
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(*_KEPT.names), out, batch_id)
-
-    run_until_caught_up(arrivals_stream, process, f"{root}/checkpoint")
-    return drop_redeliveries(read_stored(spark, out, _KEPT), window_hours)
+    kept = arrivals_stream.select(*_KEPT.names).groupBy("arrival_id").applyInPandasWithState(
+        first_deliveries(window_seconds), _KEPT, "last_kept long", "append", "ProcessingTimeTimeout")
+    run_until_caught_up(kept, lambda batch, batch_id: write_batch(batch, out, batch_id), f"{root}/checkpoint")
+    return read_stored(spark, out, _KEPT)
 
 
 def fetch_failure_windows_stream(spark: SparkSession, log_stream: DataFrame, root: str) -> DataFrame:
