@@ -1,9 +1,11 @@
 import os
 import random
 
+import numpy as np
+import pytest
 from odd_rows import documents, empty
 
-from trendlake.llm.toxicity import nonnegative_pu_fit, score_toxicity
+from trendlake.llm.toxicity import nonnegative_pu_fit, score_toxicity, text_features
 from trendlake.sources.tables import read_table
 
 
@@ -35,3 +37,18 @@ def test_odd_rows_get_a_score(spark):
 
 def test_a_fit_without_positives_calls_all_clean():
     assert nonnegative_pu_fit([], [], 0.0) == ({}, -30.0)
+
+
+@pytest.mark.parametrize("vocabulary", [10, 300])
+def test_toxic_texts_are_found_however_many_words_mark_them(vocabulary):
+    rng = random.Random(2)
+    plain, toxic = [f"plain{i * i}" for i in range(3000)], [f"{i * 7919}vile" for i in range(vocabulary)]  # made up for the test
+
+    def texts(n, bad):
+        return [" ".join(rng.choices(plain, k=60) + rng.choices(toxic, k=3 if bad else 0)) for _ in range(n)]
+
+    features = lambda rows: [np.array(sorted(text_features(t)), np.int32) for t in rows]
+    weights, bias = nonnegative_pu_fit(features(texts(1500, True)), features(texts(3800, False) + texts(200, True)), 0.05)
+    score = lambda text: bias + sum(weights.get(f, 0) for f in text_features(text))
+    assert sum(score(t) >= 0 for t in texts(300, True)) > 0.9 * 300
+    assert sum(score(t) >= 0 for t in texts(300, False)) < 0.02 * 300

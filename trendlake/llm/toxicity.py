@@ -27,15 +27,16 @@ def text_features(text: str | None) -> set[int]:
     return {f for word in set(WORD.findall((text or "").lower())) for f in word_features(word)}
 
 
-def nonnegative_pu_fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, max_features: int = 64,
+def nonnegative_pu_fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
                        steps: int = 300, rate: float = 0.1, decay: float = 1e-4) -> tuple[dict[int, float], float]:
     """Fit a logistic classifier; returns the weight of each feature and the bias.
 
     With class prior p, the risk of calling text clean is estimated from
     unlabelled rows minus p times that of the positives among them. When this
     difference falls below zero the model is overfitting, and the step goes the
-    other way (Kiryo et al., 2017). Only the features that set positives apart
-    most get a weight.
+    other way (Kiryo et al., 2017). Every feature gets a weight that positives hold
+    more often than chance explains, however many there are; decay keeps the
+    weights of rare ones small.
     """
     if not positive or not unlabelled or prior <= 0:
         return {}, -30.0
@@ -43,8 +44,8 @@ def nonnegative_pu_fit(positive: list[np.ndarray], unlabelled: list[np.ndarray],
     (pf, pr), (uf, ur), np_, nu = flat(positive), flat(unlabelled), len(positive), len(unlabelled)
     seen, usual = np.bincount(pf, minlength=BUCKETS), np.bincount(uf, minlength=BUCKETS)
     apart = seen * np.log((seen + 0.01) / np_ / ((usual + 1) / nu))
-    chosen = np.sort(np.argsort(-apart, kind="stable")[:max_features])
-    chosen = chosen[apart[chosen] > 0]
+    # Half the log-likelihood ratio. Among k features without a link to toxicity, about one at most passes log k.
+    chosen = np.flatnonzero(apart > np.log(max(np.count_nonzero(seen), 2)))
     place = np.full(BUCKETS, -1)
     place[chosen] = np.arange(k := len(chosen))
     pr, pf = pr[place[pf] >= 0], place[pf][place[pf] >= 0]
@@ -98,7 +99,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_positive: int = 4000, m
         weights, bias = nonnegative_pu_fit(list(rows.features[rows.positive]), list(rows.features[~rows.positive]), prior)
         return pd.DataFrame({"feature": [-1, *weights], "weight": [bias, *weights.values()]})
 
-    # One task gets the sample, which is bounded, and the driver gets at most max_features + 1 numbers.
+    # One task gets the sample, which is bounded, and the driver gets a number for each feature with a weight.
     rows = (sample.select("doc_id", "positive", features("text").alias("features"))
             .groupBy().applyInPandas(fit, "feature int, weight double").collect())
     weights = {r.feature: r.weight for r in rows}
