@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from trendlake.functions import utc_date
 from trendlake.operators import (analytics, categories, changes, cleaning, conform, gold, ingestion, quality,
                                   raw_reports)
-from trendlake.plans import categories_job, channel_totals, gold_job, gold_releases, io_jobs, silver_table, statistics_job
+from trendlake.plans import catch_up_job, categories_job, channel_totals, gold_job, gold_releases, io_jobs, silver_table, statistics_job
 from trendlake.schemas import CATEGORY_SILVER_COLUMNS, GOLD_TABLES
 from trendlake.session import new_run_folder
 from trendlake.sinks.writers import register_table, save_bucketed_table, write_partitioned
@@ -30,6 +30,9 @@ EARLIER_RUN_TS = dt.datetime(2024, 3, 21, tzinfo=dt.timezone.utc)
 # Time at which the quality gate judges freshness.
 GATE_NOW = dt.datetime(2024, 3, 23, tzinfo=dt.timezone.utc)
 
+# Time up to which the regional catch-up loads raw lines.
+CATCH_UP_TS = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+
 
 # ---------------------------------------------------------------- shared inputs
 
@@ -414,6 +417,14 @@ def silver_catalog_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_table.silver_table(spark, name)
 
 
+def region_catch_up_load(spark: SparkSession, data_dir: str, run_ts=CATCH_UP_TS) -> DataFrame:
+    """Load the raw lines landed since each region's last silver run and report them by region."""
+    folder = new_run_folder(spark, "silver")
+    name = silver_table.create_silver_table(spark, read_table(spark, data_dir, "silver_snapshots"), f"{folder}/loaded",
+                                            table=f"clean_statistics_{folder[-12:]}")
+    return catch_up_job.catch_up(spark, name, read_table(spark, data_dir, "trend_csv_rows"), folder, run_ts)
+
+
 def silver_replay_safe_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every landing day as a silver batch, replay the third, read back the latest rows."""
     folder = new_run_folder(spark, "silver-batches")
