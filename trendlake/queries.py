@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from trendlake.functions import utc_date
 from trendlake.operators import (analytics, categories, changes, cleaning, conform, gold, ingestion, quality,
                                   raw_reports)
-from trendlake.plans import catch_up_job, categories_job, channel_totals, gold_job, gold_releases, io_jobs, silver_table, statistics_job
+from trendlake.plans import catch_up_job, categories_job, channel_totals, gold_changes, gold_job, gold_releases, io_jobs, silver_table, statistics_job
 from trendlake.schemas import CATEGORY_SILVER_COLUMNS, GOLD_TABLES
 from trendlake.session import new_run_folder
 from trendlake.sinks.writers import register_table, save_bucketed_table, write_partitioned
@@ -512,6 +512,20 @@ def gold_release_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold_releases.release_report(spark, database, GOLD_TABLES, releases)
 
 
+def gold_refresh_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build gold from silver, carry a merge's changes into it and list the gold rows that these changed."""
+    name, folder = _silver_table(spark, data_dir)
+    database, dim = f"gold_{folder[-12:]}", dimension(spark, data_dir)
+    saved = gold_changes.create_saved_results(spark, f"{database}.saved_results", folder)
+    silver = silver_table.silver_table(spark, name)
+    everything = gold_changes.snapshot_changes(silver.limit(0), silver)
+    first = gold_changes.refresh_gold(spark, saved, everything, "first load", dim, folder, EARLIER_RUN_TS, database)
+    new_rows = silver_table.stored_silver_rows(spark, _new_silver_rows(spark, data_dir))
+    changed, merge_id = gold_changes.merge_and_note_changes(spark, name, new_rows, folder)
+    second = gold_changes.refresh_gold(spark, saved, changed, merge_id, dim, folder, RUN_TS, database)
+    return gold_changes.gold_row_changes(spark, database, first, second)
+
+
 def bucketed_silver_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver bucketed by video, build the three gold tables from it and return the daily summary."""
     folder = new_run_folder(spark, "bucketed")
