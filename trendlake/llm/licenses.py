@@ -1,4 +1,4 @@
-"""Find the licence of every file: from its own notice, or from the licence file of the nearest folder above."""
+"""Find the licence of every file: from its own text, or from the licence file of the nearest folder above."""
 
 from __future__ import annotations
 
@@ -12,70 +12,111 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.llm.common import stored
+from trendlake.llm.license_texts import RESERVED, licence_texts
 
-# Licence names and the notices that state them.
-TEMPLATES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "MIT": ["Released under the MIT License.", "Licensed under the MIT License."],
-    "MPL-2.0": ["This file is subject to the terms of the Mozilla Public License, version 2.0."],
-    "all rights reserved": ["All rights reserved."],
-}
-UNKNOWN = "unknown"  # the licence of a licence file that no notice fits
+UNKNOWN = "unknown"  # the licence of a licence file that no known text fits
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.].*)?$"
 TERM = re.compile(r"\w+(?:\.\d+)?")
+VERSION = re.compile(r"v?(\d(?:\.\d)?)")
+LIST_NUMBER = re.compile(r"^\W*\d+[.)]\s")
+COPYRIGHT_LINE = re.compile(r"^\W*(copyright|\(c\)|©)", re.IGNORECASE)
+# Words that tell licences of one family apart, with their abbreviations.
+ABBREVIATED = {"sa": "sharealike", "nc": "noncommercial", "nd": "noderivatives", "noderivs": "noderivatives"}
+TELLING = {"lesser", "library", "affero", "endorse", "advertising", *ABBREVIATED.values()}
 
 
 def terms_of(line: str) -> list[str]:
-    """The lower-case words and version numbers of a line."""
-    return TERM.findall(line.lower())
+    """The lower-case words and version numbers of a line; 'v2', '2' and '2.0' are one version."""
+    terms = []
+    for term in TERM.findall(LIST_NUMBER.sub("", line).lower()):
+        version = VERSION.fullmatch(term)
+        terms.append(version[1].removesuffix(".0") if version else ABBREVIATED.get(term, term))
+    return terms
 
 
-class NoticeMatcher:
-    """TF-IDF cosines of lines to notices, held as sparse vectors."""
+def telling(terms) -> frozenset[str]:
+    """The versions and telling words among some terms."""
+    return frozenset(t for t in terms if t in TELLING or VERSION.fullmatch(t))
 
-    def __init__(self, templates: dict[str, list[str]], lines: int, lines_with: dict[str, int]):
+
+def passages(text: str | None) -> Iterator[list[str]]:
+    """The terms of each line, of each block of lines and of the whole text.
+
+    Blocks end at empty lines, so a header in comment marks is one block. Blocks
+    and whole texts are taken without the lines that name the copyright holder.
+    """
+    whole, block, blocks, lines = [], [], 0, 0
+    for line in [*(text or "").split("\n"), ""]:
+        if line.strip():
+            terms = terms_of(line)
+            yield terms
+            if not COPYRIGHT_LINE.match(line):
+                block += terms
+                lines += 1
+        elif block:
+            if lines > 1:
+                yield block
+            whole += block
+            block, blocks, lines = [], blocks + 1, 0
+    if blocks > 1:
+        yield whole
+
+
+class LicenceMatcher:
+    """TF-IDF cosines of passages to licence texts, held as sparse vectors."""
+
+    def __init__(self, templates: dict[str, list[str]], lines: int, lines_with: dict[str, int], least: float):
         self.rarity = {t: log((1 + lines) / (1 + lines_with.get(t, 0))) + 1 for texts in templates.values() for x in texts for t in terms_of(x)}
-        self.other = log(1 + lines) + 1  # a word of no notice is taken to be as rare as can be
-        self.notices = []
+        self.other = log(1 + lines) + 1  # a word of no licence text is taken to be as rare as can be
+        self.least, self.with_key = least, {}
         for name, texts in sorted(templates.items()):
             for text in texts:
                 weights = {t: n * self.rarity[t] for t, n in Counter(terms_of(text)).items()}
-                self.notices.append((name, weights, sqrt(sum(w * w for w in weights.values()))))
-        # Each notice has a word that a line needs for a cosine worth computing.
-        self.keys = {max(w, key=lambda t: (w[t], t)) for _, w, _ in self.notices}
-
-    def best(self, text: str | None, least: float) -> tuple[str | None, float]:
-        """The notice nearest to any line of a whole text, and its cosine; none under ``least``."""
-        found = (0.0, None)
-        for line in (text or "").split("\n"):
-            terms = terms_of(line)
-            if self.keys.isdisjoint(terms):
+                square = sum(w * w for w in weights.values())
+                notice = (name, weights, sqrt(square), telling(weights))
+                # A passage without any of these heaviest words can't reach the least cosine.
+                left = square
+                for term in sorted(weights, key=lambda t: (-weights[t], t)):
+                    self.with_key.setdefault(term, []).append(notice)
+                    left -= weights[term] ** 2
+                    if left < least * least * square * (1 - 1e-9):
+                        break
+
+    def best(self, text: str | None) -> tuple[str | None, float | None]:
+        """The licence text nearest to any passage of a whole text, and its cosine; nulls if none is near."""
+        found = (False, 0.0, None)
+        for terms in passages(text):
+            keys = self.with_key.keys() & set(terms)
+            if not keys:
+                continue
+            told = telling(terms)
+            notices = {id(n): n for key in keys for n in self.with_key[key] if n[3] == told}
+            if not notices:
                 continue
             weights = {t: n * self.rarity.get(t, self.other) for t, n in Counter(terms).items()}
             length = sqrt(sum(w * w for w in weights.values()))
-            for name, notice, norm in self.notices:
-                cosine = sum(w * weights.get(t, 0.0) for t, w in notice.items()) / (norm * length)
-                if cosine >= least and cosine > found[0]:
-                    found = (cosine, name)
-        return found[1], found[0]
+            for name, notice, norm, _ in sorted(notices.values(), key=lambda n: n[0]):
+                cosine = min(1.0, sum(w * weights.get(t, 0.0) for t, w in notice.items()) / (norm * length))
+                # A named licence counts for more than the remark that rights are reserved.
+                if cosine >= self.least and (name != RESERVED, cosine) > found[:2]:
+                    found = (name != RESERVED, cosine, name)
+        return found[2], found[1] or None
 
 
 def scan_licences(files: DataFrame, templates: dict[str, list[str]] | None = None, least: float = 0.8) -> DataFrame:
     """Add ``licence``, ``similarity`` and ``licence_from`` to files with ``path`` and ``text``.
 
-    A line whose TF-IDF cosine to a notice is at least ``least`` states the
-    file's licence; the nearest notice wins, then the first by name. A file
-    without one takes the licence of the nearest folder at or above its own
-    that has a licence file (of several, the first by path that has a notice); ``licence_from`` is that file's path, or the
-    file's own. If no notice fits that folder's licence files, the licence is ``UNKNOWN``, as one from further up
+    Each line, block of lines and whole text is compared with the notices,
+    headers and texts of known licences. A TF-IDF cosine of at least ``least``
+    states the file's licence, if versions and words such as 'Lesser' or
+    'ShareAlike' are the same too; the nearest text wins, then the first by name.
+    A file without one takes the licence of the nearest folder at or above its own
+    that has a licence file (of several, the first by path with a known licence); ``licence_from`` is that file's path, or the
+    file's own. If no known text fits that folder's licence files, the licence is ``UNKNOWN``, as one from further up
     doesn't hold there. Other files, null texts and null paths outside any such folder
     get nulls.
     """
-    templates = templates or TEMPLATES
+    templates = templates or licence_texts()
     wanted = {t for texts in templates.values() for x in texts for t in terms_of(x)}
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -88,13 +129,13 @@ def scan_licences(files: DataFrame, templates: dict[str, list[str]] | None = Non
         if seen:
             yield pd.DataFrame({"term": list(seen), "n": list(seen.values())})
 
-    # One row for each word of the notices.
+    # One row for each word of the licence texts.
     counts = {r.term: r.n for r in files.select("text").mapInPandas(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()}
-    matcher = NoticeMatcher(templates, counts.pop("", 0), counts)
+    matcher = LicenceMatcher(templates, counts.pop("", 0), counts, least)
 
     @F.pandas_udf("struct<licence: string, similarity: double>")
     def match(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([matcher.best(t, least) for t in texts], columns=["licence", "similarity"])
+        return pd.DataFrame([matcher.best(t) for t in texts], columns=["licence", "similarity"])
 
     others = [c for c in files.columns if c.lower() not in ("licence", "similarity", "licence_from", "text")]
     folder = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
