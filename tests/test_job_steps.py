@@ -45,7 +45,7 @@ def test_failed_runs_raise_an_alert(spark):
                                 "fetch_id long, ingestion_id string, region string, feed string, ok boolean, "
                                 "error string")
     outcomes = ingestion.run_outcomes(log)
-    assert ingestion.alert_failed_runs(outcomes) == ["r1"]
+    assert ingestion.alert_failed_runs(outcomes) == 1
     with pytest.raises(RuntimeError):
         ingestion.alert_failed_runs(outcomes, raise_error=True)
 

@@ -16,17 +16,17 @@ from trendlake.functions import flag, iso_instant, region_key, trend_date, whole
 from trendlake.schemas import CONFORMED_COLUMNS, FLAGS, WHOLE_NUMBER_COLUMNS
 
 
-def conform_csv(lines: DataFrame, recency_column: str = "landed_at") -> DataFrame:
+def conform_csv(lines: DataFrame, recency_column: str = "landed_at", keep=()) -> DataFrame:
     """Type raw CSV lines: whole numbers, flags, the parsed date and the region key.
 
-    Text columns are copied unchanged and no line is dropped.
+    Text columns are copied unchanged and no line is dropped. ``keep`` names further columns to carry along.
     """
     typed = {c: whole_number(c) for c in WHOLE_NUMBER_COLUMNS}
     typed.update({c: flag(c) for c in FLAGS})
     typed["region"] = region_key("region")
     typed["trending_date_parsed"] = trend_date("trending_date")
     typed["recency_ts"] = F.col(recency_column).cast("timestamp")
-    return lines.withColumns(typed).select(*CONFORMED_COLUMNS)
+    return lines.withColumns(typed).select(*CONFORMED_COLUMNS, *keep)
 
 
 # Where each canonical column comes from in a fetched item, as a path of field names.
@@ -66,7 +66,7 @@ def _field(df: DataFrame, path) -> Column | None:
 
 
 def conform_api_items(items: DataFrame, region_col: str = "region", date_col: str = "date",
-                      ingested_col: str = "_ingested") -> DataFrame:
+                      ingested_col: str = "_ingested", keep=()) -> DataFrame:
     """Canonical rows from API items in any of the three spellings (nested,
     dotted or double-underscore names). ``id`` and the region are required;
     any other absent field is null (counters are zero-filled by cleaning)."""
@@ -98,10 +98,11 @@ def conform_api_items(items: DataFrame, region_col: str = "region", date_col: st
         region_key(region_col).alias("region"),
         day.alias("trending_date_parsed"),
         iso_instant(ingested_col).alias("recency_ts"),
+        *keep,
     )
 
 
-def conform_api(documents: DataFrame) -> DataFrame:
+def conform_api(documents: DataFrame, keep=()) -> DataFrame:
     """One canonical row per element of ``items`` of each fetched document.
 
     The snapshot date is the document's ``date`` partition, tags are joined
@@ -110,8 +111,8 @@ def conform_api(documents: DataFrame) -> DataFrame:
     items = documents.select(
         F.col("region"), F.col("date"),
         F.col("_pipeline_metadata.ingestion_timestamp").alias("_ingested"),
-        F.explode("items").alias("item"))
-    return conform_api_items(items.select("region", "date", "_ingested", "item.*"))
+        F.explode("items").alias("item"), *keep)
+    return conform_api_items(items.select("region", "date", "_ingested", "item.*", *keep), keep=keep)
 
 
 def conform_all(csv_lines: DataFrame | None, documents: DataFrame | None) -> DataFrame:
@@ -129,12 +130,12 @@ def conform_all(csv_lines: DataFrame | None, documents: DataFrame | None) -> Dat
     return out
 
 
-def conform_any(df: DataFrame) -> DataFrame:
+def conform_any(df: DataFrame, keep=()) -> DataFrame:
     """Conform raw statistics of either shape, chosen from the schema: fetched
     documents (an ``items`` list), flattened or nested API items (a snippet
     title in any spelling), or else CSV lines, whose columns must all exist."""
     if "items" in df.columns:
-        return conform_api(df)
+        return conform_api(df, keep)
     if _field(df, ("snippet", "title")) is not None:
-        return conform_api_items(df)
-    return conform_csv(df)
+        return conform_api_items(df, keep=keep)
+    return conform_csv(df, keep=keep)

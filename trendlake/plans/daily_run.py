@@ -35,7 +35,7 @@ def run_daily(spark: SparkSession, fetch_log: DataFrame, documents: DataFrame, c
     outcomes = run_outcomes(fetch_log)
     failed_runs = alert_failed_runs(outcomes)
     runs = outcomes.count()
-    steps.append(("ingest", len(failed_runs) < runs, runs, f"{len(failed_runs)} runs failed in every region"))
+    steps.append(("ingest", failed_runs < runs, runs, f"{failed_runs} runs failed in every region"))
 
     raw_root = f"{root}/raw/statistics"
     landed = io_jobs.land_documents(documents, raw_root)

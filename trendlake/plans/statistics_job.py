@@ -53,8 +53,13 @@ def run_statistics_to_silver(spark: SparkSession, csv_lines: DataFrame | None, d
     registered with its partitions when ``database`` is given. Returns the
     counts and warnings.
     """
+    return load_conformed(spark, conform_all(csv_lines, documents), silver_path, regions, run_ts, job_name, database, table)
+
+
+def load_conformed(spark: SparkSession, conformed: DataFrame, silver_path: str, regions=DEFAULT_REGIONS, run_ts=None,
+                   job_name: str = DEFAULT_JOB_NAME, database: str | None = "cleansed", table: str = "clean_statistics") -> dict:
+    """``run_statistics_to_silver`` for rows that are conformed already."""
     regions = [r.strip().lower() for r in regions]
-    conformed = conform_all(csv_lines, documents)
     in_scope = F.col("region").isin(regions)
     read_obs = Observation("silver_read")
     counted = conformed.observe(

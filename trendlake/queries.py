@@ -286,8 +286,7 @@ def partition_discovery_summary(spark: SparkSession, data_dir: str) -> DataFrame
 def ingestion_run_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ingestion run: regions fetched, regions with both feeds ok, and failures.
 
-    Runs in which no region succeeded are logged as an alert (only their ids
-    are collected).
+    Runs in which no region succeeded are logged as one alert.
     """
     outcomes = ingestion.run_outcomes(read_table(spark, data_dir, "fetch_log"))
     ingestion.alert_failed_runs(outcomes)
