@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.functions import utc_date
-from trendlake.operators import (analytics, categories, changes, cleaning, conform, gold, ingestion, quality,
+from trendlake.operators import (analytics, categories, changes, cleaning, conform, forecast, gold, ingestion, quality,
                                   raw_reports)
 from trendlake.plans import catch_up_job, categories_job, channel_totals, gold_changes, gold_job, gold_releases, io_jobs, silver_table, statistics_job
 from trendlake.schemas import CATEGORY_SILVER_COLUMNS, GOLD_TABLES
@@ -106,6 +106,12 @@ def category_view_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- trend analytics
 
+def next_day_view_forecast(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2024, 3, 15)) -> DataFrame:
+    """Each trending video's views to expect on the day after ``as_of``, from how videos have grown until then."""
+    days = forecast.daily_views(conform_csv_records(spark, data_dir), as_of)
+    return forecast.forecast_views(days, forecast.fit_growth(days), as_of)
+
+
 def _dated(spark, data_dir):
     return cleaning.dated(latest_silver(spark, data_dir))
 
