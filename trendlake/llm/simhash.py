@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.llm.common import sheltered, stored
@@ -112,9 +112,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
 def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the smallest doc_id.
 
-    Of rows that share this doc_id, one stays. Rows without a doc_id can't be
-    told apart and all stay.
+    Of rows that share this doc_id, one stays, the same in every run. Rows
+    without a doc_id can't be told apart and all stay.
     """
     groups = near_duplicate_groups(docs.select("doc_id", "text"), shingle_words, max_bits)
     first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.filter("doc_id is null"))
+    rows, restore = sheltered(docs, "doc_id", "text")
+    others = [F.xxhash64(F.to_json("_others"))] if "_others" in rows.columns else []
+    versions = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"), *others)
+    one = restore(rows.join(first, "doc_id", "left_semi").withColumn("_version", F.row_number().over(versions)).filter("_version = 1"))
+    return one.unionByName(docs.filter("doc_id is null"))
