@@ -1,11 +1,13 @@
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from odd_rows import documents, empty
 from pyspark.sql import functions as F
 
-from trendlake.llm.collocations import collocations, frequent_phrases
+from trendlake.llm.collocations import FOLDED, NEVER, collocations, count_part, due_phrases, frequent_phrases, split_words
 from trendlake.llm.queries import phrase_collocations
 from trendlake.sources.tables import read_table
 
@@ -65,5 +67,15 @@ def test_phrases_that_share_slots_keep_their_counts(spark):
     assert rows["x"] == 160 and rows["x w1 x"] == 40 and rows["end"] == 80
 
 
+def test_rare_phrases_of_frequent_words_are_not_passed_on_as_text():
+    text = "\n".join([f"w{i} w{j}" for i in range(30) for j in range(30)] + ["w0  W1"] * 10).encode().translate(FOLDED)
+    starts = np.full(1 << 20, NEVER, np.uint8)
+    for size, hashes, since in due_phrases(split_words(text)[2], "en", 2, np.zeros(1 << 20, np.uint8)):
+        found, n = np.unique(hashes[since != NEVER], return_counts=True)
+        starts[found[n >= 10] >> np.uint64(20)] = size
+    rows = {p: n for batch in count_part(text, "en", 3, starts) for p, n in zip(*map(pa.Array.to_pylist, (batch["phrase"], batch["n"])))}
+    assert rows.pop("w0 w1") == 11 and len(rows) == 30 and all(" " not in word for word in rows)
+
+
 def test_an_empty_table(spark):
     assert collocations(empty(spark).withColumn("lang", F.lit("en"))).collect() == []

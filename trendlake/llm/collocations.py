@@ -6,6 +6,10 @@ from the first scan on. A longer phrase joins in at the next shard as soon as th
 phrases it starts and ends with have been seen often enough, and leaves when it has
 been counted in every shard once. So phrases of all lengths are counted together,
 and long ones only where they can be frequent.
+
+These scans read and count hashes, which take a fraction of the room of the texts.
+Phrases that share a hash are counted together, so none is missed. A last scan
+counts the phrases found by their words, which gives the exact numbers.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -26,8 +31,13 @@ from trendlake.session import new_run_folder, remove_own_folder
 # A-Z in lower case, the characters that end a piece as line breaks, tabs as spaces.
 FOLDED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" ")
 NEVER = 255
-STEP = 1_000_003
-COUNTS = "lang string, phrase string, words int, start int, n long"
+MIXER = np.uint64(0x9E3779B97F4A7C15)
+KEY_BITS = 40   # of a phrase's hash; the first 8 of them choose its part of the counts
+LOW = np.uint64(0xFFFFFFFF)
+CODED = "lang string, shard int, n long, codes binary"
+TALLIES = "start int, part int, counts binary"
+MERGED = TALLIES + ", often binary"
+COUNTS = "lang string, phrase string, words int, n long"
 
 
 def _parts(text: bytes, size: int) -> Iterator[bytes]:
@@ -40,122 +50,218 @@ def _parts(text: bytes, size: int) -> Iterator[bytes]:
     yield text[at:]
 
 
-def count_part(text: bytes, lang: str, step: int, shards: int, longest: int, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Count the phrases of one language that are due in this step; ``starts`` holds the step from which
-    a frequent phrase lets longer ones be counted, by the phrase's slot."""
-    pieces = pc.list_flatten(pc.split_pattern(pa.array([text], pa.string()), "\n"))
-    split = pc.split_pattern(pieces, " ")
-    found, piece = pc.list_flatten(split), pc.list_parent_indices(split)
-    real = pc.greater(pc.binary_length(found), 0)
-    coded, piece = found.filter(real).dictionary_encode(), piece.filter(real).to_numpy()
-    ids, known = coded.indices.to_numpy(), coded.dictionary
-
-    def counted(phrases, words: int, start, n) -> pa.RecordBatch:
-        size = len(phrases)
-        start = np.broadcast_to(np.asarray(start, np.int32), size)
-        return pa.RecordBatch.from_arrays([pa.repeat(lang, size), phrases, pa.repeat(pa.scalar(words, pa.int32()), size), pa.array(start), pa.array(n)],
-                                          ["lang", "phrase", "words", "start", "n"])
-
-    if step < shards:
-        yield counted(known, 1, 0, np.bincount(ids, minlength=len(known)))
-    if step == 0 or len(ids) < 2:
-        return
-    codes = np.array([crc32(w) for w in known.cast(pa.binary()).to_pylist()], np.uint64)[ids]
-    low = np.uint64(0xFFFFFFFF)
-    code = (np.uint64(crc32(lang.encode()) * STEP) + codes) & low  # of the phrase of words - 1 words at each place
-    for words in range(2, min(longest, len(ids)) + 1):
-        size = len(ids) - words + 1
-        since = starts[code % np.uint64(len(starts))]
-        start = np.maximum(since[:size], since[1:size + 1])
-        at = np.flatnonzero((start <= step) & (step < start.astype(np.int32) + shards) & (piece[:size] == piece[words - 1:]))
-        if len(at):
-            key, span = ids[at].astype(np.int64), len(known)
+def _folded_parts(batches: Iterator[pa.RecordBatch], part_bytes: int) -> Iterator[tuple[str, bytes]]:
+    """The texts of each language, folded and joined to parts of about ``part_bytes``."""
+    held, size = {}, 0
+
+    def flush():
+        for lang in sorted(held):
+            for part in _parts(b"\n".join(held[lang]).translate(FOLDED), part_bytes):
+                yield lang, part
+        held.clear()
+
+    for batch in batches:
+        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
+            held.setdefault(lang, []).append(text)
+            size += len(text)
+            if size >= part_bytes:
+                yield from flush()
+                size = 0
+    yield from flush()
+
+
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    """A hash of 32 bits for each word, none of them empty."""
+    if not len(words):
+        return np.zeros(0, np.uint32)
+    offsets = np.frombuffer(words.buffers()[1], np.int32)[words.offset:][:len(words) + 1]
+    chars, sizes = np.frombuffer(words.buffers()[2], np.uint8)[offsets[0]:offsets[-1]], np.diff(offsets)
+    powers = np.cumprod(np.full(sizes.max(), MIXER))
+    first = offsets[:-1] - offsets[0]
+    code = np.add.reduceat(chars * powers[np.arange(len(chars)) - np.repeat(first, sizes)], first) * MIXER
+    return ((code ^ (code >> np.uint64(29))) * MIXER >> np.uint64(32)).astype(np.uint32)
+
+
+def split_words(text: bytes) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The words of a folded text: the number of each in the list of different words, that list,
+    and a code for each that holds its hash and, in the lowest bit, whether it starts a piece."""
+    chars = np.frombuffer(text, np.uint8)
+    inside = (chars != 32) & (chars != 10)
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
+    offsets = np.zeros(len(starts) + 1, np.int32)
+    np.cumsum(ends - starts, out=offsets[1:])
+    found = pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(chars[inside])]).dictionary_encode()
+    ids, known = found.indices.to_numpy(), found.dictionary
+    codes = _word_hashes(known)[ids] & np.uint32(0xFFFFFFFE)
+    first = np.searchsorted(starts, np.flatnonzero(chars == 10))
+    codes[first[first < len(codes)]] |= np.uint32(1)
+    codes[:1] |= np.uint32(1)
+    return ids, known, codes
+
+
+def due_phrases(codes: np.ndarray, lang: str, longest: int, starts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each number of words, the hashes of the phrases at each place and the steps from which they are counted.
+
+    ``starts`` holds the step from which a frequent phrase lets longer ones be counted, by the first bits of its hash.
+    """
+    slot = np.uint64(KEY_BITS - (len(starts).bit_length() - 1))
+    joined = (codes & np.uint32(1)) == 0   # to the word before
+    words = (codes >> np.uint32(1)).astype(np.uint64)
+
+    def mixed(before, word):
+        code = (before ^ word) * MIXER
+        return (code ^ (code >> np.uint64(32))) * MIXER
+
+    code = mixed(np.uint64(crc32(lang.encode()) << 31), words)
+    start = np.zeros(len(codes), np.uint8)
+    for size in range(1, min(longest, len(codes)) + 1):
+        if size > 1:
+            since = starts[key >> slot]
+            since[start == NEVER] = NEVER
+            start = np.maximum(since[:-1], since[1:])
+            if size == 2:  # longer phrases hold such pairs
+                start[~joined[1:]] = NEVER
+            code = mixed(code[:-1], words[size - 1:])
+        key = code >> np.uint64(64 - KEY_BITS)
+        yield size, key, start
+
+
+def _summed(keys: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Different ones of sorted ``keys``, with their number or the sum of ``n``."""
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first], np.diff(first, append=len(keys)) if n is None else np.add.reduceat(n, first)
+
+
+def _encode(shards: int, part_bytes: int):
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = TaskContext.get().partitionId()
+        for lang, text in _folded_parts(batches, part_bytes):
+            codes = split_words(text)[2]
+            yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([shard % shards], pa.int32()), pa.array([len(codes)]),
+                                              pa.array([codes.tobytes()], pa.binary())], ["lang", "shard", "n", "codes"])
+            shard += 1
+    return encode
+
+
+def _tally(step: int, shards: int, longest: int, min_count: int, table):
+    """Count the hashes that are due in this step: a row for each start and part, with sorted hashes and their numbers."""
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, codes in zip(batch["lang"], batch["codes"]):
+                due = []
+                for _, key, start in due_phrases(np.frombuffer(codes.as_buffer(), np.uint32), lang.as_py(), longest, table.value):
+                    now = (start <= step) & (step < start.astype(np.int32) + shards)
+                    due.append(key[now] | (start[now].astype(np.uint64) << np.uint64(KEY_BITS)))
+                keys = np.concatenate(due) if due else np.zeros(0, np.uint64)
+                if not len(keys):
+                    continue
+                keys.sort()
+                keys, n = _summed(keys)
+                packed = (keys << np.uint64(32)) | np.minimum(n, min_count).astype(np.uint64)
+                group = (keys >> np.uint64(32)).astype(np.int32)
+                first = np.flatnonzero(np.diff(group, prepend=-1))
+                offsets = (np.append(first, len(keys)) * 8).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(group[first] >> 8), pa.array(group[first] & 255),
+                     pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(packed)])], ["start", "part", "counts"])
+    return tally
+
+
+def _merge(min_count: int, slots: int):
+    """Add up the counts of one part of the hashes, and mark the slots of those seen ``min_count`` times."""
+    size = max(slots >> 8, 1)
+    slot = np.uint64(32 - (size.bit_length() - 1))
+
+    def merge(rows: pa.Table) -> pa.Table:
+        starts, out, often = rows["start"].to_numpy(), [], np.zeros(size, bool)
+        for start in np.unique(starts):
+            packed = np.concatenate([np.frombuffer(c.as_buffer(), np.uint64) for c in rows["counts"].filter(pa.array(starts == start))])
+            packed.sort()
+            keys, n = _summed(packed >> np.uint64(32), packed & LOW)
+            often[keys[n >= min_count] >> slot] = True
+            out.append((start, ((keys << np.uint64(32)) | np.minimum(n, np.uint64(min_count))).tobytes()))
+        marks = [np.packbits(often).tobytes()] + [None] * (len(out) - 1)
+        return pa.table({"start": pa.array([s for s, _ in out], pa.int32()), "part": pa.array([rows["part"][0].as_py()] * len(out), pa.int32()),
+                         "counts": pa.array([c for _, c in out], pa.binary()), "often": pa.array(marks, pa.binary())})
+    return merge
+
+
+def count_part(text: bytes, lang: str, longest: int, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Count the phrases of a folded text that ``starts`` marks as frequent, by their words."""
+    ids, known, codes = split_words(text)
+    slot = np.uint64(KEY_BITS - (len(starts).bit_length() - 1))
+    for words, key, start in due_phrases(codes, lang, longest, starts):
+        at = np.flatnonzero((start != NEVER) & (starts[key >> slot] != NEVER))
+        if not len(at):
+            continue
+        if words == 1:
+            n = np.bincount(ids[at], minlength=len(known))
+            found = np.flatnonzero(n)
+            n, phrases = n[found], known.take(pa.array(found))
+        else:
+            exact, span = ids[at].astype(np.int64), len(known)
             for i in range(1, words):
                 if span * len(known) >= 1 << 62:
-                    key, span = np.unique(key, return_inverse=True)[1], len(at)
-                key, span = key * len(known) + ids[at + i], span * len(known)
-            _, first, n = np.unique(key, return_index=True, return_counts=True)
-            first = at[first]
-            yield counted(pc.binary_join_element_wise(*[known.take(pa.array(ids[first + i])) for i in range(words)], " "), words, start[first], n)
-        code = (code[:-1] * np.uint64(STEP) + codes[words - 1:]) & low
+                    exact, span = np.unique(exact, return_inverse=True)[1], len(at)
+                exact, span = exact * len(known) + ids[at + i], span * len(known)
+            _, first, n = np.unique(exact, return_index=True, return_counts=True)
+            phrases = pc.binary_join_element_wise(*[known.take(pa.array(ids[at[first] + i])) for i in range(words)], " ")
+        yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(n)), phrases, pa.repeat(pa.scalar(words, pa.int32()), len(n)), pa.array(n)],
+                                         ["lang", "phrase", "words", "n"])
 
 
-def phrase_slot(lang: Column, phrase: Column, slots: int) -> Column:
-    """The slot of a phrase in a table of starts, as ``count_part`` computes it."""
-    crc = lambda x: F.crc32(x.cast("binary"))
-    return F.aggregate(F.split(phrase, " "), crc(lang), lambda code, word: (code * STEP + crc(word)) % (1 << 32)) % slots
+def _count(longest: int, part_bytes: int, table):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, text in _folded_parts(batches, part_bytes):
+            yield from count_part(text, lang, longest, table.value)
+    return count
 
 
-def frequent_phrases(docs: DataFrame, longest: int = 3, min_count: int = 10, shards: int = 3, slots: int = 1 << 24,
+def frequent_phrases(docs: DataFrame, longest: int = 3, min_count: int = 10, shards: int = 3, slots: int = 1 << 26,
                      part_bytes: int = 1 << 24) -> tuple[DataFrame, DataFrame]:
     """Every phrase of up to ``longest`` words that occurs ``min_count`` times in a language, and the words of each language.
 
-    Frequent phrases are looked up in a table of ``slots`` bytes. Where two share a
-    slot, some phrases are counted that can't be frequent; no count changes. A task
-    counts about ``part_bytes`` of text at a time, which bounds its memory.
+    Frequent phrases are looked up in a table of ``slots`` bytes, a power of two. Where
+    two share a slot, some phrases are counted that can't be frequent; no count
+    changes. A task counts about ``part_bytes`` of text at a time, which bounds its memory.
     """
     if longest * shards >= NEVER:
         raise ValueError("too many shards")
+    if slots < 1 or slots & (slots - 1) or slots > 1 << KEY_BITS:
+        raise ValueError("slots must be a power of two")
     spark = docs.sparkSession
+    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     dealt = new_run_folder(spark, "phrase-shards")
-    (docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"),
-                 F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int").alias("shard"))
-     .write.partitionBy("shard").parquet(dealt))
-    texts = spark.read.schema("lang string, text binary, shard int").parquet(dealt)
-
-    starts, last, step, finished, totals, counts, folder = np.full(slots, NEVER, np.uint8), 0, 0, [], None, None, None
-    while step < last + shards:
-        found = texts.filter(F.col("shard") == step % shards).select("lang", "text").mapInArrow(_scan(spark, step, shards, longest, starts, part_bytes), COUNTS)
+    texts.mapInArrow(_encode(shards, part_bytes), CODED).write.option("parquet.page.size.row.check.min", 1).partitionBy("shard").parquet(dealt)
+    coded = spark.read.schema(CODED).parquet(dealt)
+    totals = stored(coded.groupBy("lang").agg(F.sum("n").alias("n")).filter("n > 0"), "word-totals")
+
+    starts, last, step, counts, folder = np.full(slots, NEVER, np.uint8), 0, 0, None, None
+    while step < min(last, (longest - 1) * shards) + shards:
+        table = spark.sparkContext.broadcast(starts)
+        found = coded.filter(F.col("shard") == step % shards).select("lang", "codes").mapInArrow(_tally(step, shards, longest, min_count, table), TALLIES)
         if counts is not None:
-            found = found.unionByName(counts.filter(F.col("start") > step - shards))
+            found = found.unionByName(counts.filter(F.col("start") > step - shards).drop("often"))
         written, old = new_run_folder(spark, "phrase-counts"), folder
-        found.groupBy("lang", "phrase", "words", "start").agg(F.sum("n").alias("n")).write.parquet(written)
-        counts, folder = spark.read.schema(COUNTS).parquet(written), written
+        found.groupBy("part").applyInArrow(_merge(min_count, slots), MERGED).write.parquet(written)
+        table.destroy()
+        counts, folder = spark.read.schema(MERGED).parquet(written), written
         if old:
             remove_own_folder(spark, old)
-        if step == shards - 1:
-            totals = stored(counts.filter("words = 1").groupBy("lang").agg(F.sum("n").alias("n")), "word-totals")
-        often = counts.filter(F.col("n") >= min_count)
-        if step >= shards - 1:
-            finished.append(stored(often.filter(F.col("start") == step - shards + 1), "frequent-phrases"))
-        slot = phrase_slot(F.col("lang"), F.col("phrase"), slots) + 1  # bitmaps count from 1
-        bits = (often.filter(F.col("words") < longest).groupBy(F.bitmap_bucket_number(slot).alias("part"))
-                .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")))
         step += 1
-        for row in bits.collect():  # one bit for each slot
-            part = starts[(row["part"] - 1) * 32768:][:32768]
-            new = (np.unpackbits(np.frombuffer(row["bits"], np.uint8), bitorder="little")[:len(part)] == 1) & (part == NEVER)
+        for row in counts.filter("often is not null").select("part", "often").collect():  # one bit for each slot
+            part = starts[row["part"] * slots >> 8:][:max(slots >> 8, 1)]
+            new = (np.unpackbits(np.frombuffer(row["often"], np.uint8))[:len(part)] == 1) & (part == NEVER)
             part[new] = step
             last = step if new.any() else last
     remove_own_folder(spark, folder)
     remove_own_folder(spark, dealt)
-    phrases = finished[0]
-    for more in finished[1:]:
-        phrases = phrases.unionByName(more)
-    return phrases.drop("start"), totals
-
-
-def _scan(spark, step: int, shards: int, longest: int, starts: np.ndarray, part_bytes: int):
-    shared = spark.sparkContext.broadcast(starts)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = {}, 0
-
-        def flush():
-            for lang in sorted(held):
-                for part in _parts(b"\n".join(held[lang]).translate(FOLDED), part_bytes):
-                    yield from count_part(part, lang, step, shards, longest, shared.value)
-            held.clear()
-
-        for batch in batches:
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-                held.setdefault(lang, []).append(text)
-                size += len(text)
-                if size >= part_bytes:
-                    yield from flush()
-                    size = 0
-        yield from flush()
-    return scan
+    table = spark.sparkContext.broadcast(starts)
+    exact = texts.mapInArrow(_count(longest, part_bytes, table), COUNTS).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    phrases = stored(exact.filter(F.col("n") >= min_count), "frequent-phrases")
+    table.destroy()
+    return phrases, totals
 
 
 def collocations(docs: DataFrame, longest: int = 3, min_count: int = 10, contained_percent: int = 50, top: int = 2000, shards: int = 3) -> DataFrame:
