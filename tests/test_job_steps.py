@@ -121,6 +121,25 @@ def test_backfill_resumes_at_the_first_unfinished_day(spark, sf001):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_a_backfill_writes_the_partitions_once_and_shows_each_day(spark, sf001, monkeypatch):
+    lines = read_table(spark, sf001, "trend_csv_rows")
+    days = [r[0] for r in lines.select(utc_date("landed_at").alias("d")).distinct().orderBy("d").limit(3).collect()]
+    lines, path = lines.where(utc_date("landed_at").isin(days)), new_run_folder(spark, "test-backfill-silver")
+    silver = latest_snapshots(read_table(spark, sf001, "silver_snapshots"))
+    name = silver_table.create_silver_table(spark, silver, f"{path}/loaded", "test_cleansed", f"silver_{path[-12:]}")
+    written, write, seen = [], silver_table.write_silver, []
+    monkeypatch.setattr(silver_table, "write_silver", lambda *a, **k: written.append(a[1]) or write(*a, **k))
+
+    def merged_rows(day, touched, run_ts):
+        now = silver_table.silver_table(spark, name)
+        seen.append(now.where(F.col("_processed_at") == F.lit(run_ts)).count())
+        assert now.count() == now.select("video_id", "region", "trending_date_parsed").distinct().count()
+
+    silver_table.backfill_days(spark, lines, name, path, new_run_folder(spark, "test-backfill-state"), after_day=merged_rows)
+    assert len(written) == 1 and len(seen) == 3 and min(seen) > 0
+    assert spark.table(name).count() == silver_table.silver_table(spark, name).count() > silver.count()
+
+
 def test_corrupt_category_file_is_isolated(spark):
     import json
     import os
