@@ -1,13 +1,17 @@
+import inspect
 import re
+import tracemalloc
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from odd_rows import documents, empty
 from pyspark.sql import functions as F
 
-from trendlake.llm.collocations import FOLDED, NEVER, collocations, count_part, due_phrases, frequent_phrases, split_words
+from trendlake.llm.collocations import FOLDED, NEVER, _count, collocations, count_part, due_phrases, frequent_phrases, split_words
 from trendlake.llm.queries import phrase_collocations
 from trendlake.sources.tables import read_table
 
@@ -77,5 +81,27 @@ def test_rare_phrases_of_frequent_words_are_not_passed_on_as_text():
     assert rows.pop("w0 w1") == 11 and len(rows) == 30 and all(" " not in word for word in rows)
 
 
+def test_a_phrase_is_not_due_before_its_parts_where_another_marked_their_slot():
+    codes, starts = split_words(b"x y z")[2], np.full(1 << 20, NEVER, np.uint8)
+    hashes = {size: found >> np.uint64(20) for size, found, _ in due_phrases(codes, "en", 3, np.zeros(1 << 20, np.uint8))}
+    starts[hashes[1]] = 2  # the words are frequent from this step on
+    starts[hashes[2]] = 1  # marked by other phrases, when x y and y z weren't counted yet
+    assert [since.tolist() for _, _, since in due_phrases(codes, "en", 3, starts)] == [[0, 0, 0], [2, 2], [2]]
+
+
+def test_counting_much_text_takes_little_memory():
+    texts = pa.array([" ".join(f"w{(i * j) % 9973}" for j in range(1, 2001)).encode() for i in range(2000)])  # 11 million characters of each language
+    batches = [pa.RecordBatch.from_arrays([pa.repeat(lang, len(texts)), texts], ["lang", "text"]) for lang in ("de", "en")]
+    part_bytes = inspect.signature(frequent_phrases).parameters["part_bytes"].default
+    count = _count(2, part_bytes, SimpleNamespace(value=np.zeros(1 << 20, np.uint8)))
+    tracemalloc.start()
+    try:
+        words = sum(pc.sum(batch["n"].filter(pc.equal(batch["words"], 1))).as_py() or 0 for batch in count(iter(batches)))
+        assert words == 2 * 2000 * 2000
+        assert tracemalloc.get_traced_memory()[1] < 120e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_an_empty_table(spark):
     assert collocations(empty(spark).withColumn("lang", F.lit("en"))).collect() == []

@@ -14,6 +14,7 @@ counts the phrases found by their words, which gives the exact numbers.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -34,6 +35,7 @@ NEVER = 255
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 KEY_BITS = 40   # of a phrase's hash; the first 8 of them choose its part of the counts
 LOW = np.uint64(0xFFFFFFFF)
+ROWS = 1 << 15  # of phrases and their counts that are passed on at a time
 CODED = "lang string, shard int, n long, codes binary"
 TALLIES = "start int, part int, counts binary"
 MERGED = TALLIES + ", often binary"
@@ -51,23 +53,28 @@ def _parts(text: bytes, size: int) -> Iterator[bytes]:
 
 
 def _folded_parts(batches: Iterator[pa.RecordBatch], part_bytes: int) -> Iterator[tuple[str, bytes]]:
-    """The texts of each language, folded and joined to parts of about ``part_bytes``."""
-    held, size = {}, 0
+    """The texts of each language, folded and joined to parts of at most about ``part_bytes``.
 
-    def flush():
-        for lang in sorted(held):
-            for part in _parts(b"\n".join(held[lang]).translate(FOLDED), part_bytes):
-                yield lang, part
-        held.clear()
+    Texts wait for others of their language while all that wait fill less than four parts.
+    """
+    held, sizes = {}, Counter()
+
+    def flush(lang):
+        del sizes[lang]
+        for part in _parts(b"\n".join(held.pop(lang)).translate(FOLDED), part_bytes):
+            yield lang, part
 
     for batch in batches:
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
+        for lang, text in zip(batch["lang"], batch["text"]):
+            lang, text = lang.as_py(), text.as_py()
+            if lang in held and sizes[lang] + len(text) >= part_bytes:
+                yield from flush(lang)
             held.setdefault(lang, []).append(text)
-            size += len(text)
-            if size >= part_bytes:
-                yield from flush()
-                size = 0
-    yield from flush()
+            sizes[lang] += len(text) + 1
+            if sizes.total() >= 4 * part_bytes:
+                yield from flush(max(sizes, key=sizes.get))
+    for lang in sorted(held):
+        yield from flush(lang)
 
 
 def _word_hashes(words: pa.Array) -> np.ndarray:
@@ -117,8 +124,7 @@ def due_phrases(codes: np.ndarray, lang: str, longest: int, starts: np.ndarray)
     start = np.zeros(len(codes), np.uint8)
     for size in range(1, min(longest, len(codes)) + 1):
         if size > 1:
-            since = starts[key >> slot]
-            since[start == NEVER] = NEVER
+            since = np.maximum(starts[key >> slot], start)  # another phrase may have marked the slot before this one was counted
             start = np.maximum(since[:-1], since[1:])
             if size == 2:  # longer phrases hold such pairs
                 start[~joined[1:]] = NEVER
@@ -207,8 +213,10 @@ def count_part(text: bytes, lang: str, longest: int, starts: np.ndarray) -> Iter
                 exact, span = exact * len(known) + ids[at + i], span * len(known)
             _, first, n = np.unique(exact, return_index=True, return_counts=True)
             phrases = pc.binary_join_element_wise(*[known.take(pa.array(ids[at[first] + i])) for i in range(words)], " ")
-        yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(n)), phrases, pa.repeat(pa.scalar(words, pa.int32()), len(n)), pa.array(n)],
-                                         ["lang", "phrase", "words", "n"])
+        for first in range(0, len(n), ROWS):
+            some = n[first:first + ROWS]
+            yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(some)), phrases[first:first + ROWS], pa.repeat(pa.scalar(words, pa.int32()), len(some)),
+                                              pa.array(some)], ["lang", "phrase", "words", "n"])
 
 
 def _count(longest: int, part_bytes: int, table):
@@ -219,7 +227,7 @@ def _count(longest: int, part_bytes: int, table):
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 3, min_count: int = 10, shards: int = 3, slots: int = 1 << 26,
-                     part_bytes: int = 1 << 24) -> tuple[DataFrame, DataFrame]:
+                     part_bytes: int = 1 << 22) -> tuple[DataFrame, DataFrame]:
     """Every phrase of up to ``longest`` words that occurs ``min_count`` times in a language, and the words of each language.
 
     Frequent phrases are looked up in a table of ``slots`` bytes, a power of two. Where
@@ -258,7 +266,9 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, min_count: int = 10, sha
     remove_own_folder(spark, folder)
     remove_own_folder(spark, dealt)
     table = spark.sparkContext.broadcast(starts)
-    exact = texts.mapInArrow(_count(longest, part_bytes, table), COUNTS).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    # Each task has added up most of its counts. Dealing them out first spares it a table of all its phrases.
+    found = texts.mapInArrow(_count(longest, part_bytes, table), COUNTS).repartition("lang", "phrase")
+    exact = found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
     phrases = stored(exact.filter(F.col("n") >= min_count), "frequent-phrases")
     table.destroy()
     return phrases, totals
