@@ -1,5 +1,6 @@
 import inspect
 import re
+import time
 import tracemalloc
 from collections import Counter, defaultdict
 from types import SimpleNamespace
@@ -11,7 +12,7 @@ import pytest
 from odd_rows import documents, empty
 from pyspark.sql import functions as F
 
-from trendlake.llm.collocations import FOLDED, NEVER, _count, collocations, count_part, due_phrases, frequent_phrases, split_words
+from trendlake.llm.collocations import FOLDED, NEVER, _count, _list, _packed, _unpacked, collocations, count_part, due_phrases, frequent_phrases, split_words
 from trendlake.llm.queries import phrase_collocations
 from trendlake.sources.tables import read_table
 
@@ -103,5 +104,35 @@ def test_counting_much_text_takes_little_memory():
         tracemalloc.stop()
 
 
+def test_counting_leaves_no_shuffle_files_on_the_disk(spark):
+    def shuffled():
+        blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks()
+        return {name for name in blocks.mkString(" ").split() if name.startswith("shuffle_")}
+
+    before = shuffled()
+    collocations(documents(spark, *["a b c d"] * 20).withColumn("lang", F.lit("en")))  # counts at once, only the ranking waits
+    until = time.time() + 10
+    while shuffled() - before and time.time() < until:
+        time.sleep(0.2)
+    assert not shuffled() - before
+
+
+def test_counts_are_passed_on_in_little_room():
+    rng = np.random.default_rng(1)
+    hashes = np.unique(rng.integers(0, 1 << 32, 8000, np.uint64))
+    packed = _packed(hashes, np.full(len(hashes), 3))
+    assert (_unpacked(pa.scalar(packed)) == (hashes << np.uint64(32)) + np.uint64(3)).all()
+    assert len(pa.compress(packed, "lz4", asbytes=True)) < 4 * len(hashes)
+
+    text = " ".join(f"w{i}" for i in rng.zipf(1.3, 300_000) % 5000).encode()
+    batch, table = pa.RecordBatch.from_arrays([pa.array(["en"]), pa.array([text])], ["lang", "text"]), SimpleNamespace(value=np.zeros(1 << 20, np.uint8))
+    counts = {p: n for found in _count(3, 1 << 22, table)(iter([batch])) for p, n in zip(found["phrase"].to_pylist(), found["n"].to_pylist())}
+    lists = list(_list(3, 1 << 22, table)(iter([batch])))
+    assert {p: n for found in lists for some, ns in zip(found["phrase"].to_pylist(), found["n"].to_pylist())
+            for p, n in zip(some.split("\n"), ns, strict=True)} == counts
+    room = sum(len(pa.compress("\n".join(found["phrase"].to_pylist()).encode(), "lz4", asbytes=True)) for found in lists)
+    assert room < 10 * len(counts)
+
+
 def test_an_empty_table(spark):
     assert collocations(empty(spark).withColumn("lang", F.lit("en"))).collect() == []

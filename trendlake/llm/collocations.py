@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from trendlake.llm.common import stored
-from trendlake.session import new_run_folder, remove_own_folder
+from trendlake.session import new_run_folder, remove_own_folder, shuffle_files_removed
 
 # A-Z in lower case, the characters that end a piece as line breaks, tabs as spaces.
 FOLDED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" ")
@@ -35,11 +35,12 @@ NEVER = 255
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 KEY_BITS = 40   # of a phrase's hash; the first 8 of them choose its part of the counts
 LOW = np.uint64(0xFFFFFFFF)
-ROWS = 1 << 15  # of phrases and their counts that are passed on at a time
+PART_BITS = 10  # of a hash; they choose the list in which a phrase is passed on with others
 CODED = "lang string, shard int, n long, codes binary"
 TALLIES = "start int, part int, counts binary"
 MERGED = TALLIES + ", often binary"
 COUNTS = "lang string, phrase string, words int, n long"
+LISTS = "lang string, part int, words int, phrase string, n array<int>"
 
 
 def _parts(text: bytes, size: int) -> Iterator[bytes]:
@@ -139,6 +140,19 @@ def _summed(keys: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray,
     return keys[first], np.diff(first, append=len(keys)) if n is None else np.add.reduceat(n, first)
 
 
+def _packed(keys: np.ndarray, n: np.ndarray) -> bytes:
+    """Sorted hashes of 32 bits and their counts, in a form that compresses well: as the steps
+    from one hash to the next, which are small, with the highest bytes of all numbers side by side."""
+    numbers = np.stack([np.diff(keys, prepend=keys.dtype.type(0)), n]).astype(np.uint32)
+    return numbers.view(np.uint8).reshape(2, -1, 4).swapaxes(1, 2).tobytes()
+
+
+def _unpacked(packed: pa.Scalar) -> np.ndarray:
+    """Numbers that hold a hash in their upper half and its count in the lower one."""
+    steps, n = np.frombuffer(packed.as_buffer(), np.uint8).reshape(2, 4, -1).swapaxes(1, 2).copy().view(np.uint32)[:, :, 0]
+    return (np.cumsum(steps, dtype=np.uint64) << np.uint64(32)) | n
+
+
 def _encode(shards: int, part_bytes: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId()
@@ -164,13 +178,11 @@ def _tally(step: int, shards: int, longest: int, min_count: int, table):
                     continue
                 keys.sort()
                 keys, n = _summed(keys)
-                packed = (keys << np.uint64(32)) | np.minimum(n, min_count).astype(np.uint64)
                 group = (keys >> np.uint64(32)).astype(np.int32)
                 first = np.flatnonzero(np.diff(group, prepend=-1))
-                offsets = (np.append(first, len(keys)) * 8).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(group[first] >> 8), pa.array(group[first] & 255),
-                     pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(packed)])], ["start", "part", "counts"])
+                counts = [_packed(*some) for some in zip(np.split(keys & LOW, first[1:]), np.split(np.minimum(n, min_count), first[1:]))]
+                yield pa.RecordBatch.from_arrays([pa.array(group[first] >> 8), pa.array(group[first] & 255), pa.array(counts, pa.binary())],
+                                                 ["start", "part", "counts"])
     return tally
 
 
@@ -182,11 +194,11 @@ def _merge(min_count: int, slots: int):
     def merge(rows: pa.Table) -> pa.Table:
         starts, out, often = rows["start"].to_numpy(), [], np.zeros(size, bool)
         for start in np.unique(starts):
-            packed = np.concatenate([np.frombuffer(c.as_buffer(), np.uint64) for c in rows["counts"].filter(pa.array(starts == start))])
+            packed = np.concatenate([_unpacked(c) for c in rows["counts"].filter(pa.array(starts == start))])
             packed.sort()
             keys, n = _summed(packed >> np.uint64(32), packed & LOW)
             often[keys[n >= min_count] >> slot] = True
-            out.append((start, ((keys << np.uint64(32)) | np.minimum(n, np.uint64(min_count))).tobytes()))
+            out.append((start, _packed(keys, np.minimum(n, np.uint64(min_count)))))
         marks = [np.packbits(often).tobytes()] + [None] * (len(out) - 1)
         return pa.table({"start": pa.array([s for s, _ in out], pa.int32()), "part": pa.array([rows["part"][0].as_py()] * len(out), pa.int32()),
                          "counts": pa.array([c for _, c in out], pa.binary()), "often": pa.array(marks, pa.binary())})
@@ -194,29 +206,25 @@ def _merge(min_count: int, slots: int):
 
 
 def count_part(text: bytes, lang: str, longest: int, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Count the phrases of a folded text that ``starts`` marks as frequent, by their words."""
+    """Count the phrases of a folded text that ``starts`` marks as frequent, by their words. Phrases of one length come in order."""
     ids, known, codes = split_words(text)
+    order = pc.sort_indices(known)
+    known, ids = known.take(order), np.argsort(order)[ids]
     slot = np.uint64(KEY_BITS - (len(starts).bit_length() - 1))
     for words, key, start in due_phrases(codes, lang, longest, starts):
         at = np.flatnonzero((start != NEVER) & (starts[key >> slot] != NEVER))
         if not len(at):
             continue
-        if words == 1:
-            n = np.bincount(ids[at], minlength=len(known))
-            found = np.flatnonzero(n)
-            n, phrases = n[found], known.take(pa.array(found))
-        else:
-            exact, span = ids[at].astype(np.int64), len(known)
-            for i in range(1, words):
-                if span * len(known) >= 1 << 62:
-                    exact, span = np.unique(exact, return_inverse=True)[1], len(at)
-                exact, span = exact * len(known) + ids[at + i], span * len(known)
-            _, first, n = np.unique(exact, return_index=True, return_counts=True)
-            phrases = pc.binary_join_element_wise(*[known.take(pa.array(ids[at[first] + i])) for i in range(words)], " ")
-        for first in range(0, len(n), ROWS):
-            some = n[first:first + ROWS]
-            yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(some)), phrases[first:first + ROWS], pa.repeat(pa.scalar(words, pa.int32()), len(some)),
-                                              pa.array(some)], ["lang", "phrase", "words", "n"])
+        exact, span = ids[at].astype(np.int64), len(known)
+        for i in range(1, words):
+            if span * len(known) >= 1 << 62:
+                exact, span = np.unique(exact, return_inverse=True)[1], len(at)
+            exact, span = exact * len(known) + ids[at + i], span * len(known)
+        _, first, n = np.unique(exact, return_index=True, return_counts=True)
+        phrases = pc.binary_join_element_wise(*[known.take(pa.array(ids[at[first] + i])) for i in range(words)], " ")
+        part = (key[at[first]] >> np.uint64(KEY_BITS - PART_BITS)).astype(np.int16)
+        yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(n)), phrases, pa.repeat(pa.scalar(words, pa.int32()), len(n)), pa.array(n), pa.array(part)],
+                                         ["lang", "phrase", "words", "n", "part"])
 
 
 def _count(longest: int, part_bytes: int, table):
@@ -226,6 +234,25 @@ def _count(longest: int, part_bytes: int, table):
     return count
 
 
+def _list(longest: int, part_bytes: int, table):
+    """Count phrases and gather them in lists: a row for each part, with a phrase a line, and their counts.
+
+    Phrases stay in order, so neighbours begin alike and take little room once compressed.
+    """
+    count = _count(longest, part_bytes, table)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in count(batches):
+            part = found["part"].to_numpy()
+            order = np.argsort(part, kind="stable")
+            first = np.flatnonzero(np.diff(part[order], prepend=-1))
+            offsets = pa.array(np.append(first, len(part)), pa.int32())
+            phrases, n = (pa.ListArray.from_arrays(offsets, column.take(pa.array(order))) for column in (found["phrase"], found["n"].cast("int32")))
+            yield pa.RecordBatch.from_arrays([found["lang"][:len(first)], pa.array(part[order[first]]).cast("int32"), found["words"][:len(first)],
+                                              pc.binary_join(phrases, "\n"), n], ["lang", "part", "words", "phrase", "n"])
+    return gather
+
+
 def frequent_phrases(docs: DataFrame, longest: int = 3, min_count: int = 10, shards: int = 3, slots: int = 1 << 26,
                      part_bytes: int = 1 << 22) -> tuple[DataFrame, DataFrame]:
     """Every phrase of up to ``longest`` words that occurs ``min_count`` times in a language, and the words of each language.
@@ -266,10 +293,16 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, min_count: int = 10, sha
     remove_own_folder(spark, folder)
     remove_own_folder(spark, dealt)
     table = spark.sparkContext.broadcast(starts)
-    # Each task has added up most of its counts. Dealing them out first spares it a table of all its phrases.
-    found = texts.mapInArrow(_count(longest, part_bytes, table), COUNTS).repartition("lang", "phrase")
-    exact = found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    # Texts are counted in turns, so that the disk holds the lists of one turn at a time and the sums of those before.
+    folder = new_run_folder(spark, "phrase-sums")
+    for turn in range(shards):
+        some = texts.filter(F.pmod(F.xxhash64("text"), F.lit(shards)) == turn)
+        lists = some.mapInArrow(_list(longest, part_bytes, table), LISTS).repartition("part").withColumn("phrase", F.split("phrase", "\n"))
+        found = lists.select("lang", "part", "words", F.inline(F.arrays_zip("phrase", "n")))  # all counts of a phrase are in lists of one part
+        found.groupBy("part", "lang", "phrase", "words").agg(F.sum("n").alias("n")).drop("part").write.mode("append").parquet(folder)
+    exact = spark.read.schema(COUNTS).parquet(folder).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
     phrases = stored(exact.filter(F.col("n") >= min_count), "frequent-phrases")
+    remove_own_folder(spark, folder)
     table.destroy()
     return phrases, totals
 
@@ -288,7 +321,8 @@ def collocations(docs: DataFrame, longest: int = 3, min_count: int = 10, contain
     each time; ids only deal texts into shards. A language without frequent
     phrases has no rows, and neither has an empty table.
     """
-    phrases, totals = frequent_phrases(docs, longest, min_count, shards)
+    with shuffle_files_removed(docs.sparkSession):
+        phrases, totals = frequent_phrases(docs, longest, min_count, shards)
     longer = phrases.filter("words > 1")
     words = F.split("phrase", " ")
 
