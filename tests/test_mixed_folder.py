@@ -5,9 +5,10 @@ import os
 
 import pytest
 
-from trendlake.plans.mixed_folder_job import load_mixed_folder
+from trendlake.plans import mixed_folder_job
+from trendlake.plans.mixed_folder_job import file_shapes, load_mixed_folder
 from trendlake.schemas import CSV_COLUMNS
-from trendlake.session import new_run_folder
+from trendlake.session import new_run_folder, setting
 
 ITEM = {"id": "v1", "snippet": {"title": "a, \"b\"", "tags": ["x", "y"]}, "statistics": {"viewCount": "12"}}
 HEADER = ",".join(CSV_COLUMNS) + "\n"
@@ -62,3 +63,26 @@ def test_a_folder_of_damaged_files_fails(spark):
     root = land(spark, {"region=us/date=2024-03-01/a.json": "{", "region=us/date=2024-03-01/b.json": ""})
     with pytest.raises(ValueError, match="all 2 files"):
         load_mixed_folder(spark, root, new_run_folder(spark, "test-silver"), database=None)
+
+
+def test_shapes_are_told_where_files_are_read(spark):
+    flat, document = '{"id": "v1", "snippet.title": "t"}', '{"items": []}'
+    wanted = {
+        "a": (f" \n\n  {flat}\n \n\n{flat} \n  \n", "flat"), "b": (f"\n \n{flat}\n  \n{flat[:9]}\n", "damaged"), "c": (f"\n{document}\n \n", "document"),
+        "d": (f"{document}\n\n{document}", "damaged"), "e": (f"{flat} trailing", "flat"), "f": (" \n \n", "damaged"), "g": ("", "damaged"),
+        "h": (HEADER + csv_line("v1", "1"), "csv"), "i": (HEADER + csv_line("v1", "1", '"open'), "damaged"), "j": ("{\n" + flat[1:], "flat"),
+    }
+    shapes = file_shapes(spark, land(spark, {path: text for path, (text, _) in wanted.items()}))
+    plan = shapes._jdf.queryExecution().executedPlan().toString()
+    assert "_text" in plan and plan.rindex("Exchange") < plan.index("_text")  # contents are never shuffled
+    assert {r.path: r.shape for r in shapes.collect()} == {path: shape for path, (_, shape) in wanted.items()}
+
+
+def test_rows_of_many_small_files_are_gathered_in_few(spark, monkeypatch):
+    given = []
+    monkeypatch.setattr(mixed_folder_job, "load_conformed", lambda spark, rows, path, **options: given.append(len(rows.inputFiles())))
+    line = HEADER + csv_line("v1", "1")
+    # So each file is read by a task of its own.
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1k"):
+        rows = load_mixed_folder(spark, land(spark, {f"region=us/date=2024-03-01/{i}.csv": line for i in range(40)}), new_run_folder(spark, "test-silver")).collect()
+    assert given[0] < 10 and len(rows) == 40 and all((r.shape, r.rows, r.videos, r.max_views) == ("csv", 1, 1, 1) for r in rows)

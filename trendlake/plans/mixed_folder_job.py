@@ -14,13 +14,15 @@ from trendlake.functions import path_segment_value
 from trendlake.operators.conform import API_FIELDS, conform_any
 from trendlake.plans.statistics_job import load_conformed
 from trendlake.schemas import API_DOCUMENT, CSV_TEXT_SCHEMA
-from trendlake.session import new_run_folder
+from trendlake.session import new_run_folder, setting
 from trendlake.sources.files import CSV_OPTIONS, NULL_MARKER
 
 log = logging.getLogger(__name__)
 
 CSV, DOCUMENT, FLAT, DAMAGED = "csv", "document", "flat", "damaged"
+EMPTY = "the file is empty"
 NAMED_IN_ALERT = 100
+FILES_IN_LISTING_TASK = 100
 # One item for each line, with names such as 'snippet.title'.
 FLAT_ITEM = T.StructType([T.StructField(".".join(path), T.ArrayType(T.StringType()) if name == "tags" else T.StringType())
                           for name, path in API_FIELDS.items()])
@@ -42,26 +44,33 @@ def file_shapes(spark: SparkSession, root: str) -> DataFrame:
     text = F.make_valid_utf8(F.col("content").cast("string"))
     contents = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
     read = contents.select(F.col("path").alias("location"), _below(root, F.col("path")).alias("path"), text.alias("_text"))
-    # Scans skip files without content, so these come from Spark's listing of the folder.
-    listed = spark.createDataFrame([(unquote(f),) for f in contents.inputFiles()], "location string").select(_below(root, F.col("location")).alias("path"))
-    files = listed.join(read, "path", "left").withColumn("_text", F.coalesce("_text", F.lit("")))
-    is_json = F.col("_text").rlike(r"^\s*\{")
-    keys = F.when(F.try_parse_json("_text").isNotNull(), F.json_object_keys("_text"))
+    # Each step is a projection of its own, so that no text is parsed again for every use of the result.
+    is_json = F.col("_is_json")
+    text_parts = read.withColumn("_is_json", F.col("_text").rlike(r"^\s*\{")).withColumns({
+        "_keys": F.when(is_json & F.try_parse_json("_text").isNotNull(), F.json_object_keys("_text")),
+        # Blank lines are left out by pattern, as a function called for each line is compiled anew in every task.
+        "_lines": F.when(is_json, F.split(F.regexp_replace("_text", r"\A[ \n]*\n|\n[ \n]*\z", ""), r"\n([ \n]*\n)?")),
+        "_header": F.split_part("_text", F.lit("\n"), F.lit(1)),
+        "_unquoted": F.when(~is_json, F.rtrim(F.regexp_replace("_text", '"[^"]*"', ""), F.lit("\r\n")))})
+    keys, lines, header, unquoted = (F.col(c) for c in ("_keys", "_lines", "_header", "_unquoted"))
     is_document = F.arrays_overlap(keys, F.array(F.lit("items"), F.lit("_pipeline_metadata")))
-    lines = F.filter(F.split("_text", "\n"), lambda line: F.trim(line) != "")
     # The parser stops at the end of the first object, so a file with one on its first line is checked by line.
     by_line = F.try_parse_json(F.get(lines, F.lit(0))).isNotNull()
     sound = F.when(by_line, F.forall(lines, lambda line: F.try_parse_json(line).isNotNull())).otherwise(keys.isNotNull())
-    header = F.split_part("_text", F.lit("\n"), F.lit(1))
-    unquoted = F.rtrim(F.regexp_replace("_text", '"[^"]*"', ""), F.lit("\r\n"))
     commas = lambda line: F.length(line) - F.length(F.replace(line, F.lit(","), F.lit("")))
-    error = (F.when(F.col("_text").rlike(r"^\s*$"), "the file is empty")
+    error = (F.when(F.col("_text").rlike(r"^\s*$"), EMPTY)
              .when(is_json, F.when(~sound, "its JSON is cut off or invalid").when(by_line & is_document & (F.size(lines) > 1), "it holds several documents"))
              .when(~(header.contains("video_id") & header.contains("trending_date")), "it is neither JSON nor a CSV file with a header")
              .when(unquoted.contains('"') | (commas(F.substring_index(unquoted, "\n", -1)) != commas(header)), "its last line is cut off"))
-    shape = (F.when(error.isNotNull(), DAMAGED).when(~is_json, CSV)
+    shape = (F.when(F.col("error").isNotNull(), DAMAGED).when(~is_json, CSV)
              .when(is_document, DOCUMENT).otherwise(FLAT))
-    return files.select("path", "location", shape.alias("shape"), error.alias("error"))
+    # Texts are judged where they are read, so that only their shapes are joined.
+    judged = text_parts.withColumn("error", error).select("path", "location", shape.alias("shape"), "error")
+    # Scans skip files without content, so these come from Spark's listing of the folder.
+    listed = spark.createDataFrame([(unquote(f),) for f in contents.inputFiles()], "location string").select(_below(root, F.col("location")).alias("path"))
+    unread = F.col("shape").isNull()
+    return listed.join(judged, "path", "left").select(
+        "path", "location", F.when(unread, DAMAGED).otherwise(F.col("shape")).alias("shape"), F.when(unread, EMPTY).otherwise(F.col("error")).alias("error"))
 
 
 def _rows_of(spark: SparkSession, root: str, shape: str, locations: list[str]) -> DataFrame:
@@ -101,18 +110,22 @@ def load_mixed_folder(spark: SparkSession, root: str, silver_path: str, **option
     if bad:
         some = "; ".join(f"{r['path']}: {r['error']}" for r in damaged.orderBy("path").limit(NAMED_IN_ALERT).collect())
         log.warning("%d damaged files left out of the load: %s%s", bad, some, "; and more" if bad > NAMED_IN_ALERT else "")
+    # Spark lists the files that it reads on the driver in any case.
+    sound = files.where(F.col("shape") != DAMAGED).select("shape", "location").collect()
     parts = []
     for shape in (CSV, DOCUMENT, FLAT):
-        # Spark lists the files that it reads on the driver in any case.
-        locations = [r[0] for r in files.where(F.col("shape") == shape).select("location").collect()]
+        locations = [r["location"] for r in sound if r["shape"] == shape]
         if locations:
-            parts.append(_rows_of(spark, root, shape, locations))
+            # Left to itself, Spark starts a task for each file only to look it up.
+            with setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", len(locations) // FILES_IN_LISTING_TASK + 1):
+                parts.append(_rows_of(spark, root, shape, locations))
     if not parts:
         if bad:
             raise ValueError(f"all {bad} files below {root} are damaged")
         return files.select("path", "shape", F.lit(0).cast("bigint").alias("rows"), F.lit(0).cast("bigint").alias("videos"), F.lit(None).cast("bigint").alias("max_views"), "error")
     rows = functools.reduce(DataFrame.unionByName, parts)
-    rows.write.parquet(f"{scratch}/rows")
+    # Raw files are small and many; their rows are read twice from here, so they are gathered in few files.
+    rows.hint("rebalance", "path").write.parquet(f"{scratch}/rows")
     rows = spark.read.schema(rows.schema).parquet(f"{scratch}/rows")
     load_conformed(spark, rows, silver_path, **options)
     given = rows.groupBy("path").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("video_id").alias("videos"), F.max("views").alias("max_views"))

mixed_raw_folder_load: judge files where they are read, and keep their rows in few files

Symptom: Loading a folder of many small files took over 3000 CPU seconds a GB, mostly for starting tasks and reading the same data again.
Evidence: Whole file texts were shuffled to learn their shapes and parsed once for each use. Every CSV file had a task of its own only to be looked up. Parsed rows were saved in one tiny file for each task, and later steps opened all of these again.
Fix: Tell the shape in the scan and join only the result; look up 100 files in a task; collect the list of sound files once; rebalance the rows before they are saved.
Effect: at 1 GB of input CPU 1716 -> 990 s, shuffle 3.38 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 5.68 -> 5.59 GB, longest task 32 -> 8 s, peak JVM execution memory of a task 210 -> 105 MB; at 6 GB of input CPU 4455 -> 2905 s, shuffle 20.25 -> 21.36 GB, spill 0.00 -> 0.00 GB, read 33.93 -> 33.59 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 352 -> 269 MB; with hot keys, at 1 GB of input CPU 1433 -> 966 s, shuffle 3.36 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 5.69 -> 5.60 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 210 -> 138 MB.

@@ -94,6 +94,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a session setting in this block only."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 @contextmanager
 def shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
     """Have Spark remove the shuffle files of each query in this block when the query ends.
@@ -101,13 +115,5 @@ def shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
     Otherwise they stay until the driver collects its garbage, and a job of many
     steps fills the disk with the files of all of them.
     """
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting, None)
-    spark.conf.set(setting, "true")
-    try:
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         yield
-    finally:
-        if before is None:
-            spark.conf.unset(setting)
-        else:
-            spark.conf.set(setting, before)
