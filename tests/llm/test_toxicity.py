@@ -1,10 +1,13 @@
 import os
 import random
+import re
+from zlib import crc32
 
 import numpy as np
 import pytest
 from odd_rows import documents, empty
 
+from trendlake.llm import toxicity
 from trendlake.llm.toxicity import nonnegative_pu_fit, score_toxicity, text_features
 from trendlake.sources.tables import read_table
 
@@ -52,3 +55,16 @@ def test_toxic_texts_are_found_however_many_words_mark_them(vocabulary):
     score = lambda text: bias + sum(weights.get(f, 0) for f in text_features(text))
     assert sum(score(t) >= 0 for t in texts(300, True)) > 0.9 * 300
     assert sum(score(t) >= 0 for t in texts(300, False)) < 0.02 * 300
+
+
+def test_each_part_of_a_text_is_hashed_once(monkeypatch):
+    hashed = []
+    monkeypatch.setattr(toxicity, "crc32", lambda part: hashed.append(part) or crc32(part))
+    text_features("Paint, painted painting. Ox ox")
+    assert sorted(hashed) == [b"ox", b"pain", b"paint", b"painted", b"painting"]
+
+
+@pytest.mark.parametrize("text", [None, "", " .,", "Straße ΑΣ Σ İstanbul", "\ud800abc x\udfff", "日本語 テキスト漢字かな", "a\x85b\xa0c\u2003d x_y __ ١٢٣", "\x1ca\x1db"])
+def test_features_of_odd_texts_are_those_of_their_words(text):
+    parts = {part for word in re.findall(r"\w+", (text or "").lower()) for part in (word, word[:4], word[:5])}
+    assert text_features(text) == {crc32(part.encode("utf-8", "replace")) % toxicity.BUCKETS for part in parts}

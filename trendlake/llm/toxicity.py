op3_toxicity: hash each part of a text once

Symptom: Scoring toxicity took 445 CPU seconds a GB, 414 of them in Python.
Evidence: 191 of about 230 task seconds went into scoring, and timing its parts showed that most of it is hashing. Each word was hashed three times, also where its stem had occurred in the text, and texts with many rare words overran the cache of words.
Fix: Collect the distinct words and stems of a text and hash them in one go, without a cache. Convert row numbers once before the model is fitted, not in each of its steps. Scores are exactly the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 386 -> 313 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 80 -> 80 MB; at 6 GB of input CPU 2560 -> 1834 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 12.13 -> 12.13 GB, longest task 56 -> 39 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 0.6 GB of input CPU 203 -> 187 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 80 -> 80 MB.

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -16,15 +15,16 @@ WORD = re.compile(r"\w+")
 BUCKETS = 1 << 20
 
 
-@lru_cache(maxsize=1 << 16)
-def word_features(word: str) -> tuple[int, ...]:
-    """Hashes of a lower-case word and of its first four and five letters, which stand for its stem."""
-    return tuple({crc32(part.encode("utf-8", "replace")) % BUCKETS for part in (word, word[:4], word[:5])})
+def word_features(words: set[str]) -> set[int]:
+    """Hashes of lower-case words and of their first four and five letters, which stand for their stems."""
+    parts = words.union([word[:4] for word in words], [word[:5] for word in words])
+    # Words hold no white space, so all of them are encoded at once.
+    return {crc % BUCKETS for crc in map(crc32, " ".join(parts).encode("utf-8", "replace").split())}
 
 
 def text_features(text: str | None) -> set[int]:
     """The features found in a text; a null or empty text has none."""
-    return {f for word in set(WORD.findall((text or "").lower())) for f in word_features(word)}
+    return word_features(set(WORD.findall((text or "").lower())))
 
 
 def nonnegative_pu_fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
@@ -48,8 +48,9 @@ def nonnegative_pu_fit(positive: list[np.ndarray], unlabelled: list[np.ndarray],
     chosen = np.flatnonzero(apart > np.log(max(np.count_nonzero(seen), 2)))
     place = np.full(BUCKETS, -1)
     place[chosen] = np.arange(k := len(chosen))
-    pr, pf = pr[place[pf] >= 0], place[pf][place[pf] >= 0]
-    ur, uf = ur[place[uf] >= 0], place[uf][place[uf] >= 0]
+    # Counting takes row numbers of this type; others would be converted in each step.
+    pr, pf = pr[place[pf] >= 0].astype(np.intp), place[pf][place[pf] >= 0]
+    ur, uf = ur[place[uf] >= 0].astype(np.intp), place[uf][place[uf] >= 0]
 
     sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -30, 30)))
     model, mean, spread = np.zeros(k + 1), np.zeros(k + 1), np.zeros(k + 1)  # the bias comes last
@@ -109,11 +110,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_positive: int = 4000, m
 def toxicity_score(text: Column, model: tuple[dict[int, float], float]) -> Column:
     """The probability that a text is toxic, from 0 to 1, over the whole text; null counts as empty."""
     weights, bias = model
+    weighted = frozenset(weights)
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            z = np.array([bias + sum(weights[f] for f in sorted(text_features(t) & weights.keys())) for t in texts], dtype=float)
+            z = np.array([bias + sum(map(weights.__getitem__, sorted(text_features(t) & weighted))) for t in texts], dtype=float)
             yield pd.Series(1 / (1 + np.exp(-np.clip(z, -30, 30))))
     return score(text)
 
