@@ -12,7 +12,7 @@ import pytest
 from odd_rows import documents, empty
 from pyspark.sql import functions as F
 
-from trendlake.llm.collocations import FOLDED, NEVER, _count, _list, _packed, _unpacked, collocations, count_part, due_phrases, frequent_phrases, split_words
+from trendlake.llm.collocations import FOLDED, NEVER, _count, _list, _merge, _packed, _tally, _unpacked, collocations, count_part, due_phrases, frequent_phrases, split_words
 from trendlake.llm.queries import phrase_collocations
 from trendlake.sources.tables import read_table
 
@@ -134,5 +134,21 @@ def test_counts_are_passed_on_in_little_room():
     assert room < 10 * len(counts)
 
 
+def test_phrases_known_to_be_frequent_are_not_counted_again():
+    codes, starts = split_words(b"x y\nx z")[2], np.full(1 << 20, NEVER, np.uint8)
+    key = next(due_phrases(codes, "en", 1, starts))[1]
+    starts[key[0] >> np.uint64(20)] = 1  # x was found in the first step
+    batch = pa.RecordBatch.from_arrays([pa.array(["en"]), pa.array([codes.tobytes()], pa.binary())], ["lang", "codes"])
+    found = pa.Table.from_batches(_tally(1, 3, 1, 10, SimpleNamespace(value=starts))(iter([batch])))
+    hashes = {(part.as_py() << 32) | int(n) >> 32 for part, counts in zip(found["part"], found["counts"]) for n in _unpacked(counts)}
+    assert hashes == set(key[[1, 3]].tolist())
+
+    counts = pa.table({"start": pa.array([0, 0], pa.int32()), "part": pa.array([5, 5], pa.int32()),
+                       "counts": pa.array([_packed(np.array([7, 9], np.uint64), np.array([6, 2])), _packed(np.array([7, 8], np.uint64), np.array([4, 1]))], pa.binary())})
+    merged = _merge(10, 1 << 20)(counts)
+    assert [(int(n) >> 32, int(n) & 0xFFFFFFFF) for n in _unpacked(merged["counts"][0])] == [(8, 1), (9, 2)]
+    assert np.unpackbits(np.frombuffer(merged["often"][0].as_py(), np.uint8)).sum() == 1
+
+
 def test_an_empty_table(spark):
     assert collocations(empty(spark).withColumn("lang", F.lit("en"))).collect() == []

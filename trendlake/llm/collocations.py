@@ -136,7 +136,7 @@ def due_phrases(codes: np.ndarray, lang: str, longest: int, starts: np.ndarray)
 
 def _summed(keys: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Different ones of sorted ``keys``, with their number or the sum of ``n``."""
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
     return keys[first], np.diff(first, append=len(keys)) if n is None else np.add.reduceat(n, first)
 
 
@@ -149,7 +149,8 @@ def _packed(keys: np.ndarray, n: np.ndarray) -> bytes:
 
 def _unpacked(packed: pa.Scalar) -> np.ndarray:
     """Numbers that hold a hash in their upper half and its count in the lower one."""
-    steps, n = np.frombuffer(packed.as_buffer(), np.uint8).reshape(2, 4, -1).swapaxes(1, 2).copy().view(np.uint32)[:, :, 0]
+    chars = np.frombuffer(packed.as_buffer(), np.uint8)
+    steps, n = chars.reshape(2, 4, len(chars) // 8).swapaxes(1, 2).copy().view(np.uint32)[:, :, 0]
     return (np.cumsum(steps, dtype=np.uint64) << np.uint64(32)) | n
 
 
@@ -165,14 +166,20 @@ def _encode(shards: int, part_bytes: int):
 
 
 def _tally(step: int, shards: int, longest: int, min_count: int, table):
-    """Count the hashes that are due in this step: a row for each start and part, with sorted hashes and their numbers."""
+    """Count the hashes that are due in this step: a row for each start and part, with sorted hashes and their numbers.
+
+    Hashes whose slot is marked as frequent are left out, as more counts of them change nothing.
+    """
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slot = np.uint64(KEY_BITS - (len(table.value).bit_length() - 1))
         for batch in batches:
             for lang, codes in zip(batch["lang"], batch["codes"]):
                 due = []
                 for _, key, start in due_phrases(np.frombuffer(codes.as_buffer(), np.uint32), lang.as_py(), longest, table.value):
                     now = (start <= step) & (step < start.astype(np.int32) + shards)
-                    due.append(key[now] | (start[now].astype(np.uint64) << np.uint64(KEY_BITS)))
+                    key, start = key[now], start[now]
+                    rare = table.value[key >> slot] == NEVER
+                    due.append(key[rare] | (start[rare].astype(np.uint64) << np.uint64(KEY_BITS)))
                 keys = np.concatenate(due) if due else np.zeros(0, np.uint64)
                 if not len(keys):
                     continue
@@ -187,7 +194,10 @@ def _tally(step: int, shards: int, longest: int, min_count: int, table):
 
 
 def _merge(min_count: int, slots: int):
-    """Add up the counts of one part of the hashes, and mark the slots of those seen ``min_count`` times."""
+    """Add up the counts of one part of the hashes, and mark the slots of those seen ``min_count`` times.
+
+    Only the others are passed on, as they may still become frequent.
+    """
     size = max(slots >> 8, 1)
     slot = np.uint64(32 - (size.bit_length() - 1))
 
@@ -198,7 +208,7 @@ def _merge(min_count: int, slots: int):
             packed.sort()
             keys, n = _summed(packed >> np.uint64(32), packed & LOW)
             often[keys[n >= min_count] >> slot] = True
-            out.append((start, _packed(keys, np.minimum(n, np.uint64(min_count)))))
+            out.append((start, _packed(keys[n < min_count], n[n < min_count])))
         marks = [np.packbits(often).tobytes()] + [None] * (len(out) - 1)
         return pa.table({"start": pa.array([s for s, _ in out], pa.int32()), "part": pa.array([rows["part"][0].as_py()] * len(out), pa.int32()),
                          "counts": pa.array([c for _, c in out], pa.binary()), "often": pa.array(marks, pa.binary())})
